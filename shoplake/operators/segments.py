@@ -1,0 +1,50 @@
+"""Ordered segments (visits, bursts) of a key's rows, computed per time bucket.
+
+A segment starts at a row flagged as a start and runs to the next start of its
+key. Rows are grouped per key and time bucket; rows before a bucket's first
+start continue a segment begun in an earlier bucket. Each segment's pieces are
+aggregated within their bucket and then handed to the owning segment using a
+small per-bucket summary, so no key is ever processed whole in one task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def lookback_rows(timed: DataFrame, reach_us: int, bucket_us: int) -> DataFrame:
+    """Rows plus copies of each bucket's last `reach_us` rows placed in the next bucket (_ghost)."""
+    edge = F.col("_us") >= (F.col("_b") + 1) * F.lit(bucket_us) - F.lit(reach_us)
+    ghosts = timed.where(edge).withColumn("_b", F.col("_b") + 1).withColumn("_ghost", F.lit(True))
+    return timed.withColumn("_ghost", F.lit(False)).unionByName(ghosts)
+
+
+def bucket_by_time(df: DataFrame, time: str, bucket_us: int) -> DataFrame:
+    return df.withColumn("_us", F.unix_micros(F.col(time))).withColumn(
+        "_b", F.floor(F.col("_us") / F.lit(bucket_us)))
+
+
+def segment_pieces(flagged: DataFrame, keys: list[str], order: list[Column], start: str,
+                   aggs: list[Column]) -> DataFrame:
+    """Aggregate each bucket's rows by local segment number _k (0: continues an earlier bucket)."""
+    w = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = flagged.withColumn("_k", F.sum(F.col(start).cast("int")).over(w))
+    return numbered.groupBy(*keys, "_b", "_k").agg(*aggs)
+
+
+def assign_owners(pieces: DataFrame, keys: list[str]) -> DataFrame:
+    """Give every piece its owning segment (_ob, _ok): itself, or for _k = 0 the last
+    segment of the nearest earlier bucket that has a start."""
+    per_bucket = pieces.groupBy(*keys, "_b").agg(F.max("_k").alias("_kmax"))
+    kw = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    owners = per_bucket.withColumn(
+        "_owner", F.last(F.when(F.col("_kmax") > 0, F.struct(F.col("_b").alias("b"), F.col("_kmax").alias("k"))),
+                         ignorenulls=True).over(kw)).select(*keys, "_b", "_owner")
+    cont = pieces.where(F.col("_k") == 0).alias("p").join(
+        owners.alias("o"), [F.col(f"p.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys]
+        + [F.col("p._b") == F.col("o._b")])
+    cont = cont.select(*[F.col(f"p.{c}") for c in pieces.columns], F.col("o._owner.b").alias("_ob"),
+                       F.col("o._owner.k").alias("_ok"))
+    own = pieces.where(F.col("_k") > 0).withColumn("_ob", F.col("_b")).withColumn("_ok", F.col("_k"))
+    return own.unionByName(cont)

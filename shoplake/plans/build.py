@@ -234,26 +234,35 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how)
 
 
-def merge_month(wh: Warehouse, month: str, new_rows: DataFrame, catalog: DataFrame) -> None:
-    """Merge one month table's rows into the enriched `customers` table.
-
-    All rows seen so far are kept in `customers_raw` (one folder per month, so a
-    rerun of a month overwrites rather than duplicates). Only keys the new month
-    touches are recomputed: their raw rows are deduplicated again, so a late row
-    can turn a stored row into a repeat; other keys keep their stored rows.
+def merge_new_rows(wh: Warehouse, label: str, new_rows: DataFrame, catalog: DataFrame | None = None,
+                   raw_table: str = "customers_raw", kept_table: str = "customers") -> DataFrame:
+    """Merge new event rows into the kept (optionally enriched) table.
+
+    Every row seen so far stays in `raw_table`, one folder per `label`, so
+    merging the same label again overwrites rather than duplicates. Only keys
+    the new rows touch are recomputed: their raw rows are deduplicated again,
+    so a late row can turn a stored row into a repeat and remove it; rows of
+    other keys are kept as stored. Returns the touched keys.
     """
-    new_rows.write.mode("overwrite").parquet(wh.path(f"customers_raw/source_table={month}"))
-    raw = wh.spark.read.parquet(wh.path("customers_raw")).select(*EVENT_COLUMNS)
+    new_rows.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(wh.path(f"{raw_table}/part={label}"))
+    raw = wh.spark.read.parquet(wh.path(raw_table)).select(*EVENT_COLUMNS)
     touched = new_rows.select(*EVENT_KEY).distinct()
     affected = _null_safe_join(raw, touched, EVENT_KEY, "left_semi")
-    rebuilt = enrich.fuse_customers(dedup.remove_repeat_events(affected, ties=["price"]), catalog)
-    if wh.exists("customers"):
-        old = wh.read("customers")
-        kept_old = _null_safe_join(old, touched, EVENT_KEY, "left_anti")
+    rebuilt = dedup.remove_repeat_events(affected, ties=["price"])
+    if catalog is not None:
+        rebuilt = enrich.fuse_customers(rebuilt, catalog)
+    if wh.exists(kept_table):
+        kept_old = _null_safe_join(wh.read(kept_table), touched, EVENT_KEY, "left_anti")
         result = kept_old.unionByName(rebuilt)
     else:
         result = rebuilt
-    wh.replace("customers", result)
+    wh.replace(kept_table, result)
+    return touched
+
+
+def merge_month(wh: Warehouse, month: str, new_rows: DataFrame, catalog: DataFrame) -> None:
+    """Merge one month table into the enriched customers table and record it as done."""
+    merge_new_rows(wh, month, new_rows, catalog)
     wh.append("merge_progress", wh.spark.createDataFrame([(month,)], "month string"))
 
 

@@ -38,6 +38,12 @@ def discover_event_files(spark: SparkSession, folder: str) -> DataFrame:
     return found
 
 
+def landed_record_schema() -> str:
+    """Schema of loaded month-file records, as a DDL string."""
+    return ("table_name string, path string, line_no long, event_time timestamp, event_type string, "
+            "product_id int, price decimal(8,2), user_id long, user_session string")
+
+
 def stage_event_records(wh: Warehouse, lines: DataFrame) -> DataFrame:
     """Parse every valid event file once and stage the typed records by path."""
     if not wh.exists("staged_event_records"):
@@ -201,7 +207,7 @@ def build_customers(spark: SparkSession, folder: str) -> DataFrame:
     staged = stage_event_records(wh, lines)
     load_staged_files(wh, staged)
     load_items_table(wh, lines)
-    month_tables = [t for t in wh.tables() if _matches_month(spark, t)]
+    month_tables = [t for t in wh.tables() if matches_month_pattern(spark, t)]
     wh.create("customers", EVENT)
     if month_tables:
         union = reduce(DataFrame.unionAll, [wh.read(t).select(*EVENT_COLUMNS) for t in month_tables])
@@ -217,6 +223,6 @@ def build_customers(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("customers")
 
 
-def _matches_month(spark: SparkSession, name: str) -> bool:
+def matches_month_pattern(spark: SparkSession, name: str) -> bool:
     """Whether a stored table's name enters the customers union (checked by Spark's regex)."""
     return bool(spark.range(1).select(in_month_union(F.lit(name))).first()[0])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs need for correct answers (UTC wall clock, ANSI casts) and
@@ -49,6 +51,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     found = sc.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not found and sc.master.startswith("local"):
+        # A local-mode session runs every task in this one process, so a folder
+        # of this machine is shared by all of them.
+        found = tempfile.mkdtemp(prefix="shoplake-")
+        sc.setCheckpointDir(found)
+        found = sc.getCheckpointDir() or found
     if not found:
         raise RuntimeError(
             "No checkpoint folder is set: set spark.checkpoint.dir (or call "

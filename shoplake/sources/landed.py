@@ -134,7 +134,7 @@ def check_records(records: DataFrame, fields: list[tuple[str, str]]) -> DataFram
     n = len(fields)
     shaped = data.withColumn("_raw", F.when(well_formed, raw)).withColumn(
         "_count_ok", F.coalesce(F.size("_raw") == n, F.lit(False)))
-    decoded = [csvtext.field_value(F.col("_raw")[i]).alias(f"_t{i}") for i in range(n)]
+    decoded = [csvtext.field_value(F.try_element_at(F.col("_raw"), F.lit(i + 1))).alias(f"_t{i}") for i in range(n)]
     shaped = shaped.select("*", *decoded)
     reason = F.when(F.col("text") == "", F.lit("blank")).when(~F.col("_count_ok"), F.lit("field_count"))
     for i, (name, kind) in enumerate(fields):
