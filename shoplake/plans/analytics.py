@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators import segments
-from shoplake.plans.build import fused_events, kept_events
+from shoplake.plans.build import KEPT_AND_FUSED_CTES_SQL, fused_events, kept_events
 from shoplake.schemas import MONEY_TYPE
 
 VISIT_GAP_US = 30 * 60 * 1_000_000
@@ -260,3 +260,158 @@ def purchase_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     j = um.join(cohort, "user_id")
     offset = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
     return j.groupBy("cohort", offset.cast("int").alias("month_offset")).agg(F.count(F.lit(1)).alias("buyers"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Over the raw tables as views; `kept` and `fused` are the CTEs of the build module.
+
+_K = KEPT_AND_FUSED_CTES_SQL
+_UTC = "timezone('UTC', event_time)"
+
+HOURLY_ACTIVE_USERS_SQL = _K + f"""
+SELECT timezone('UTC', date_trunc('hour', {_UTC})) AS hour, count(*) AS events,
+       count(DISTINCT user_id) AS users, count(DISTINCT user_session) AS sessions
+FROM kept WHERE event_time IS NOT NULL GROUP BY 1"""
+
+CONVERSION_BY_HOUR_OF_DAY_SQL = _K + f"""
+SELECT hour({_UTC})::INT AS hour_of_day, count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       CASE WHEN count(*) FILTER (WHERE event_type = 'view') > 0 THEN
+         (count(*) FILTER (WHERE event_type = 'purchase'))::DOUBLE / count(*) FILTER (WHERE event_type = 'view') END
+         AS purchase_rate
+FROM kept WHERE event_time IS NOT NULL GROUP BY 1"""
+
+PRODUCT_DAILY_ACTIVITY_SQL = _K + f"""
+SELECT product_id, {_UTC}::DATE AS day,
+       count(*) FILTER (WHERE event_type = 'view') AS views, count(*) FILTER (WHERE event_type = 'cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases, count(*) AS events,
+       min(price) AS min_price, max(price) AS max_price
+FROM kept WHERE event_time IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2"""
+
+CO_CARTED_PAIRS_SQL = _K + """
+, carts AS (SELECT DISTINCT user_session, product_id FROM kept
+            WHERE event_type = 'cart' AND user_session IS NOT NULL AND product_id IS NOT NULL)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS sessions
+FROM carts a JOIN carts b ON a.user_session = b.user_session AND a.product_id < b.product_id
+GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+REVENUE_BY_CATEGORY_LEVEL_SQL = _K + """
+, p AS (SELECT category_code, price, string_split(category_code, '.') AS parts FROM fused WHERE event_type = 'purchase')
+SELECT k::INT AS level, array_to_string(parts[1:k], '.') AS category_path, count(*) AS purchases,
+       coalesce(sum(price), 0)::DECIMAL(18,2) AS revenue
+FROM p, range(1, len(parts) + 1) AS r(k) WHERE category_code IS NOT NULL GROUP BY 1, 2
+UNION ALL
+SELECT 0, NULL, count(*), coalesce(sum(price), 0)::DECIMAL(18,2) FROM p WHERE category_code IS NULL
+HAVING count(*) > 0"""
+
+BRAND_SHARE_IN_CATEGORY_SQL = _K + """
+, c AS (SELECT category_code, brand, count(*) AS purchases FROM fused
+        WHERE event_type = 'purchase' AND category_code IS NOT NULL GROUP BY 1, 2)
+SELECT category_code, brand, purchases, purchases::DOUBLE / sum(purchases) OVER (PARTITION BY category_code) AS share
+FROM c"""
+
+_FIRST_VIEW = """
+, v AS (SELECT user_session, product_id, min(event_time) AS first_view FROM {src}
+        WHERE event_type = 'view' AND event_time IS NOT NULL GROUP BY 1, 2)
+, b AS (SELECT p.*, CASE WHEN v.first_view <= p.event_time THEN v.first_view END AS first_view
+        FROM {src} p LEFT JOIN v ON p.user_session = v.user_session AND p.product_id = v.product_id
+        WHERE p.event_type = 'purchase' AND p.event_time IS NOT NULL AND p.user_session IS NOT NULL
+          AND p.product_id IS NOT NULL)
+"""
+
+VIEW_TO_PURCHASE_SECONDS_SQL = _K + _FIRST_VIEW.format(src="fused") + """
+SELECT category_code, count(*) AS purchases,
+       avg((epoch_us(event_time) - epoch_us(first_view)) / 1e6) AS avg_seconds,
+       max((epoch_us(event_time) - epoch_us(first_view)) / 1e6) AS max_seconds
+FROM b WHERE first_view IS NOT NULL GROUP BY 1"""
+
+PURCHASES_WITHOUT_VIEW_SQL = _K + _FIRST_VIEW.format(src="kept") + """
+SELECT user_session, product_id, event_time, user_id, price FROM b WHERE first_view IS NULL"""
+
+INACTIVITY_VISITS_SQL = _K + """
+, r AS (SELECT user_id, user_session, event_time,
+          lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS prev
+        FROM kept WHERE user_id IS NOT NULL AND event_time IS NOT NULL)
+, s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_time > prev + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+          OVER (PARTITION BY user_id ORDER BY event_time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
+        FROM r)
+, v AS (SELECT user_id, visit, (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1e6 AS span
+        FROM s GROUP BY 1, 2)
+SELECT u.user_id, u.visits, e.events, e.sessions, u.longest_visit_seconds::DOUBLE AS longest_visit_seconds
+FROM (SELECT user_id, count(*) AS visits, max(span) AS longest_visit_seconds FROM v GROUP BY 1) u
+JOIN (SELECT user_id, count(*) AS events, count(DISTINCT user_session) AS sessions FROM r GROUP BY 1) e USING (user_id)"""
+
+DAILY_EVENTS_BY_TYPE_SQL = _K + f"""
+SELECT {_UTC}::DATE AS day, event_type, count(*) AS events, count(DISTINCT user_id) AS users,
+       count(DISTINCT user_session) AS sessions
+FROM kept WHERE event_time IS NOT NULL GROUP BY 1, 2"""
+
+MONTHLY_REVENUE_SQL = _K + f"""
+SELECT date_trunc('month', {_UTC})::DATE AS month, count(*) AS purchases,
+       coalesce(sum(price), 0)::DECIMAL(18,2) AS revenue, count(DISTINCT user_id) AS buyers
+FROM kept WHERE event_type = 'purchase' AND event_time IS NOT NULL GROUP BY 1"""
+
+CATEGORY_FUNNEL_SQL = _K + """
+SELECT category_code, count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'remove_from_cart') AS removals,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       CASE WHEN count(*) FILTER (WHERE event_type = 'view') > 0 THEN
+         (count(*) FILTER (WHERE event_type = 'purchase'))::DOUBLE / count(*) FILTER (WHERE event_type = 'view') END
+         AS purchase_rate
+FROM fused GROUP BY 1"""
+
+TOP_BRANDS_BY_MONTH_SQL = _K + f"""
+, a AS (SELECT date_trunc('month', {_UTC})::DATE AS month, brand, coalesce(sum(price), 0)::DECIMAL(18,2) AS revenue,
+               count(*) AS purchases
+        FROM fused WHERE event_type = 'purchase' AND event_time IS NOT NULL AND brand IS NOT NULL GROUP BY 1, 2)
+SELECT month, rank, brand, revenue, purchases FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY revenue DESC, brand COLLATE "binary")::INT AS rank FROM a)
+WHERE rank <= 10"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = _K + """
+, a AS (SELECT category_code, product_id, count(*) AS purchases, coalesce(sum(price), 0)::DECIMAL(18,2) AS revenue
+        FROM fused WHERE event_type = 'purchase' AND product_id IS NOT NULL AND category_code IS NOT NULL
+        GROUP BY 1, 2)
+SELECT category_code, rank, product_id, purchases, revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY category_code ORDER BY purchases DESC, product_id)::INT AS rank FROM a)
+WHERE rank <= 5"""
+
+SESSION_SUMMARY_SQL = _K + """
+SELECT user_session, min(user_id) AS user_id, min(event_time) AS started_at, max(event_time) AS ended_at,
+       count(*) AS events, count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       coalesce(sum(price) FILTER (WHERE event_type = 'purchase'), 0)::DECIMAL(18,2) AS revenue
+FROM kept WHERE user_session IS NOT NULL GROUP BY 1"""
+
+USER_SUMMARY_SQL = _K + """
+SELECT user_id, min(event_time) AS first_time, max(event_time) AS last_time,
+       count(DISTINCT user_session) AS sessions, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       coalesce(sum(price) FILTER (WHERE event_type = 'purchase'), 0)::DECIMAL(18,2) AS revenue,
+       max(event_time) FILTER (WHERE event_type = 'purchase') AS last_purchase
+FROM kept WHERE user_id IS NOT NULL GROUP BY 1"""
+
+ABANDONED_CARTS_SQL = _K + """
+SELECT user_session, min(user_id) AS user_id, count(*) FILTER (WHERE event_type = 'cart') AS carts,
+       coalesce(sum(price) FILTER (WHERE event_type = 'cart'), 0)::DECIMAL(18,2) AS cart_value,
+       max(event_time) FILTER (WHERE event_type = 'cart') AS last_cart
+FROM kept WHERE user_session IS NOT NULL GROUP BY 1
+HAVING count(*) FILTER (WHERE event_type = 'cart') > 0 AND count(*) FILTER (WHERE event_type = 'purchase') = 0"""
+
+MONTHLY_ACTIVE_USERS_SQL = _K + f"""
+, um AS (SELECT DISTINCT user_id, date_trunc('month', {_UTC})::DATE AS month FROM kept
+         WHERE event_time IS NOT NULL AND user_id IS NOT NULL)
+, f AS (SELECT user_id, min(month) AS first FROM um GROUP BY 1)
+SELECT month, count(*) AS active_users, count(*) FILTER (WHERE month = first) AS new_users,
+       count(*) - count(*) FILTER (WHERE month = first) AS returning_users
+FROM um JOIN f USING (user_id) GROUP BY 1"""
+
+PURCHASE_COHORT_RETENTION_SQL = _K + f"""
+, um AS (SELECT DISTINCT user_id, date_trunc('month', {_UTC})::DATE AS month FROM kept
+         WHERE event_type = 'purchase' AND event_time IS NOT NULL AND user_id IS NOT NULL)
+, c AS (SELECT user_id, min(month) AS cohort FROM um GROUP BY 1)
+SELECT cohort, ((year(month) - year(cohort)) * 12 + month(month) - month(cohort))::INT AS month_offset,
+       count(*) AS buyers
+FROM um JOIN c USING (user_id) GROUP BY 1, 2"""

@@ -288,3 +288,136 @@ def incremental_month_merge(spark: SparkSession, folder: str) -> DataFrame:
 def fuse_frames(shop_events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Kept events of given month-table rows, enriched from given catalogue rows."""
     return enrich.fuse_customers(kept_events_of(shop_events), catalog)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the jobs return, over the raw tables registered
+# as views under their names. Times are compared as instants; tied rows at one
+# key and instant keep the lowest price, NULL last.
+
+_UUID_RE = r"(\{[0-9a-fA-F]{8}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{12}\}|[0-9a-fA-F]{8}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{12})"
+SESSION_CANONICAL_SQL = (
+    "CASE WHEN regexp_full_match(user_session, '" + _UUID_RE + "') THEN "
+    "substr(lower(regexp_replace(user_session, '[{}-]', '', 'g')), 1, 8) || '-' || "
+    "substr(lower(regexp_replace(user_session, '[{}-]', '', 'g')), 9, 4) || '-' || "
+    "substr(lower(regexp_replace(user_session, '[{}-]', '', 'g')), 13, 4) || '-' || "
+    "substr(lower(regexp_replace(user_session, '[{}-]', '', 'g')), 17, 4) || '-' || "
+    "substr(lower(regexp_replace(user_session, '[{}-]', '', 'g')), 21, 12) ELSE user_session END"
+)
+
+# CTEs: union_rows (the customers union), flagged (with is_repeat), kept (E),
+# best (best catalogue row per product) and fused (F).
+KEPT_AND_FUSED_CTES_SQL = f"""
+WITH union_rows AS (
+  SELECT source_table, event_time, event_type, product_id, price, user_id, {SESSION_CANONICAL_SQL} AS user_session
+  FROM shop_events WHERE regexp_full_match(source_table, '(?s)data_202._...')
+), ordered AS (
+  SELECT *, lag(event_time) OVER (
+    PARTITION BY user_id, user_session, event_type, product_id
+    ORDER BY event_time NULLS LAST, price NULLS LAST, source_table) AS prev_time
+  FROM union_rows
+), flagged AS (
+  SELECT *, coalesce(event_time IS NOT NULL AND event_time <= prev_time + INTERVAL 1 SECOND, false) AS is_repeat
+  FROM ordered
+), kept AS (
+  SELECT event_time, event_type, product_id, price, user_id, user_session FROM flagged WHERE NOT is_repeat
+), best AS (
+  SELECT product_id, category_id, category_code, brand, load_seq FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY product_id
+      ORDER BY (category_id IS NOT NULL)::INT + (category_code IS NOT NULL)::INT + (brand IS NOT NULL)::INT DESC,
+               load_seq) AS rn
+    FROM catalog_rows WHERE product_id IS NOT NULL) WHERE rn = 1
+), fused AS (
+  SELECT k.*, b.category_id, b.category_code, b.brand FROM kept k LEFT JOIN best b ON k.product_id = b.product_id
+)
+"""
+
+BUILD_CUSTOMERS_TABLE_SQL = KEPT_AND_FUSED_CTES_SQL + """
+SELECT event_time, event_type, product_id, price, user_id, user_session FROM union_rows"""
+
+REMOVE_REPEAT_EVENTS_SQL = KEPT_AND_FUSED_CTES_SQL + "SELECT * FROM kept"
+
+FLAG_REPEAT_EVENTS_SQL = KEPT_AND_FUSED_CTES_SQL + """
+SELECT event_time, event_type, product_id, price, user_id, user_session, is_repeat FROM flagged"""
+
+REMOVED_REPEAT_EVENTS_SQL = KEPT_AND_FUSED_CTES_SQL + """
+SELECT source_table, event_time, event_type, product_id, price, user_id, user_session FROM flagged WHERE is_repeat"""
+
+FUSE_CUSTOMERS_SQL = KEPT_AND_FUSED_CTES_SQL + "SELECT * FROM fused"
+
+COMPLETENESS_SCORE_SQL = """
+SELECT load_seq, product_id,
+  ((category_id IS NOT NULL)::INT + (category_code IS NOT NULL)::INT + (brand IS NOT NULL)::INT)::INT AS score
+FROM catalog_rows"""
+
+BEST_ITEM_PER_PRODUCT_SQL = KEPT_AND_FUSED_CTES_SQL + "SELECT * FROM best"
+
+ENRICH_EVENTS_SQL = KEPT_AND_FUSED_CTES_SQL + """
+SELECT e.source_table, e.event_time, e.event_type, e.product_id, e.price, e.user_id, e.user_session,
+       b.category_id, b.category_code, b.brand
+FROM shop_events e LEFT JOIN best b ON e.product_id = b.product_id"""
+
+APPEND_EVENTS_TO_FUSED_TABLE_SQL = KEPT_AND_FUSED_CTES_SQL + """
+SELECT * FROM fused
+UNION ALL
+SELECT event_time, event_type, product_id, price, user_id, user_session,
+       NULL::BIGINT, NULL::VARCHAR, NULL::VARCHAR FROM union_rows"""
+
+NUMBER_CATALOG_ROWS_SQL = "SELECT load_seq, row_number() OVER (ORDER BY load_seq)::BIGINT AS row_id FROM catalog_rows"
+
+CATALOG_ID_SLICE_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY load_seq)::BIGINT AS row_id, load_seq, product_id, category_id, category_code, brand
+  FROM catalog_rows) WHERE row_id >= 1 AND row_id < 100001"""
+
+MAX_CATALOG_ROW_ID_SQL = "SELECT (CASE WHEN count(*) = 0 THEN NULL ELSE count(*) END)::BIGINT AS max_id FROM catalog_rows"
+
+NEXT_CATALOG_ROW_SQL = """
+SELECT load_seq, product_id,
+  lead(load_seq) OVER (PARTITION BY product_id ORDER BY load_seq) AS next_load_seq
+FROM catalog_rows"""
+
+PREVIOUS_EVENT_TIME_SQL = KEPT_AND_FUSED_CTES_SQL + """
+SELECT event_time, event_type, product_id, price, user_id, user_session, prev_time FROM ordered"""
+
+REPEAT_SHARE_BY_TABLE_SQL = f"""
+WITH t AS (
+  SELECT source_table, event_time, lag(event_time) OVER (
+    PARTITION BY source_table, user_id, {SESSION_CANONICAL_SQL}, event_type, product_id
+    ORDER BY event_time NULLS LAST, price NULLS LAST) AS prev_time
+  FROM shop_events
+)
+SELECT source_table AS table_name, count(*) AS rows,
+  count(*) FILTER (WHERE event_time IS NOT NULL AND event_time <= prev_time + INTERVAL 1 SECOND) AS repeats,
+  count(*) FILTER (WHERE NOT coalesce(event_time IS NOT NULL AND event_time <= prev_time + INTERVAL 1 SECOND, false))
+    AS kept
+FROM t GROUP BY source_table"""
+
+BEST_ROW_COVERAGE_SQL = KEPT_AND_FUSED_CTES_SQL + """
+, anyr AS (
+  SELECT product_id, max((category_id IS NOT NULL)::INT) AS a1, max((category_code IS NOT NULL)::INT) AS a2,
+         max((brand IS NOT NULL)::INT) AS a3
+  FROM catalog_rows WHERE product_id IS NOT NULL GROUP BY product_id
+), j AS (
+  SELECT a.*, (b.category_id IS NOT NULL)::INT AS b1, (b.category_code IS NOT NULL)::INT AS b2,
+         (b.brand IS NOT NULL)::INT AS b3
+  FROM anyr a JOIN best b USING (product_id)
+)
+SELECT 'category_id' AS attribute, count(*)::BIGINT AS products, sum(b1)::BIGINT AS in_best, sum(a1)::BIGINT AS in_any FROM j
+UNION ALL SELECT 'category_code', count(*), sum(b2), sum(a2) FROM j
+UNION ALL SELECT 'brand', count(*), sum(b3), sum(a3) FROM j"""
+
+REPEAT_BURST_SIZES_SQL = KEPT_AND_FUSED_CTES_SQL + """
+, numbered AS (
+  SELECT *, sum(CASE WHEN is_repeat THEN 0 ELSE 1 END) OVER (
+    PARTITION BY user_id, user_session, event_type, product_id
+    ORDER BY event_time NULLS LAST, price NULLS LAST, source_table
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst
+  FROM flagged WHERE event_time IS NOT NULL
+), sizes AS (
+  SELECT count(*)::BIGINT AS burst_rows FROM numbered
+  GROUP BY user_id, user_session, event_type, product_id, burst
+  UNION ALL SELECT 1::BIGINT FROM flagged WHERE event_time IS NULL
+)
+SELECT burst_rows, count(*)::BIGINT AS bursts FROM sizes GROUP BY burst_rows"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.names import in_month_union, month_start_of_table
 from shoplake.functions.uuid import canonical_uuid_or_text, session_text_form
-from shoplake.plans.build import kept_events
+from shoplake.plans.build import KEPT_AND_FUSED_CTES_SQL, SESSION_CANONICAL_SQL, kept_events
 from shoplake.schemas import EVENT_COLUMNS, ITEM_ATTRS, KNOWN_EVENT_TYPES
 from shoplake.sources import tables
 
@@ -121,3 +121,85 @@ def top_users_by_events(spark: SparkSession, folder: str, top: int = 10) -> Data
     w = Window.orderBy(F.col("rows").desc(), F.col("user_id").asc())
     return best.withColumn("rank", F.row_number().over(w).cast("int")).select(
         "rank", "user_id", "rows", "sessions", (F.col("rows") / F.lit(max(total, 1))).alias("share"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+MATCHING_MONTH_TABLES_SQL = """
+SELECT source_table AS table_name, count(*) AS rows,
+       coalesce(regexp_full_match(source_table, '(?s)data_202._...'), false) AS in_union
+FROM shop_events GROUP BY 1"""
+
+LATE_ROWS_BY_TABLE_SQL = """
+WITH t AS (
+  SELECT source_table, event_time,
+    make_timestamptz(regexp_extract(source_table, '^data_([0-9]{4})_', 1)::INT,
+      list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
+                    regexp_extract(source_table, '_([a-z]{3})$', 1)), 1, 0, 0, 0, 'UTC') AS first
+  FROM shop_events WHERE regexp_full_match(source_table, 'data_[0-9]{4}_(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)')
+)
+SELECT source_table AS table_name, count(*) AS rows,
+  count(*) FILTER (WHERE event_time < first) AS earlier,
+  count(*) FILTER (WHERE event_time >= first + INTERVAL 1 MONTH) AS later,
+  count(*) FILTER (WHERE event_time IS NULL) AS null_time,
+  count(*) FILTER (WHERE event_time >= first AND event_time < first + INTERVAL 1 MONTH) AS in_month
+FROM t GROUP BY 1"""
+
+EVENT_COLUMN_PROFILE_SQL = """
+SELECT source_table AS table_name, count(*) AS rows,
+  count(*) FILTER (WHERE event_time IS NULL) AS null_event_time,
+  count(*) FILTER (WHERE event_type IS NULL) AS null_event_type,
+  count(*) FILTER (WHERE product_id IS NULL) AS null_product_id,
+  count(*) FILTER (WHERE price IS NULL) AS null_price,
+  count(*) FILTER (WHERE user_id IS NULL) AS null_user_id,
+  count(*) FILTER (WHERE user_session IS NULL) AS null_user_session,
+  count(*) FILTER (WHERE price = 0) AS zero_price, count(*) FILTER (WHERE price < 0) AS negative_price,
+  min(event_time) AS min_time, max(event_time) AS max_time
+FROM shop_events GROUP BY 1"""
+
+CATALOG_CONFLICTS_SQL = """
+SELECT product_id, count(*) AS rows, count(DISTINCT category_id) AS category_ids,
+  count(DISTINCT category_code) AS category_codes, count(DISTINCT brand) AS brands,
+  count(DISTINCT category_id) > 1 OR count(DISTINCT category_code) > 1 OR count(DISTINCT brand) > 1 AS conflicting
+FROM catalog_rows WHERE product_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"""
+
+CATEGORY_CODE_CONFLICTS_SQL = """
+SELECT category_id, count(DISTINCT category_code) AS codes, count(*) AS rows
+FROM catalog_rows WHERE category_id IS NOT NULL AND category_code IS NOT NULL GROUP BY 1
+HAVING count(DISTINCT category_code) >= 2"""
+
+UNMATCHED_EVENT_PRODUCTS_SQL = KEPT_AND_FUSED_CTES_SQL + """
+SELECT product_id, count(*) AS events, count(DISTINCT user_id) AS users,
+       min(event_time) AS first_time, max(event_time) AS last_time
+FROM kept WHERE product_id IS NOT NULL
+  AND product_id NOT IN (SELECT product_id FROM catalog_rows WHERE product_id IS NOT NULL)
+GROUP BY 1"""
+
+SESSION_TEXT_FORMS_SQL = """
+SELECT source_table AS table_name,
+  CASE WHEN user_session IS NULL THEN 'null'
+       WHEN regexp_full_match(user_session, '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}') THEN 'canonical'
+       WHEN regexp_full_match(user_session, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}') THEN 'upper'
+       WHEN regexp_full_match(user_session, '\\{[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\\}') THEN 'braces'
+       WHEN regexp_full_match(user_session, '[0-9a-fA-F]{32}') THEN 'bare'
+       ELSE 'other' END AS form,
+  count(*) AS rows
+FROM shop_events GROUP BY 1, 2"""
+
+DIRTY_EVENT_TYPES_SQL = """
+SELECT event_type, count(*) AS rows, count(DISTINCT source_table) AS tables FROM shop_events
+WHERE event_type IS NULL OR event_type NOT IN ('view', 'cart', 'remove_from_cart', 'purchase') GROUP BY 1"""
+
+SHARED_SESSIONS_SQL = f"""
+SELECT {SESSION_CANONICAL_SQL} AS user_session, count(DISTINCT user_id) AS users, count(*) AS rows
+FROM shop_events WHERE user_session IS NOT NULL GROUP BY 1 HAVING count(DISTINCT user_id) >= 2"""
+
+TOP_USERS_BY_EVENTS_SQL = f"""
+WITH u AS (
+  SELECT user_id, count(*) AS rows, count(DISTINCT {SESSION_CANONICAL_SQL}) AS sessions
+  FROM shop_events WHERE user_id IS NOT NULL GROUP BY 1
+)
+SELECT rank, user_id, rows, sessions, share FROM (
+  SELECT row_number() OVER (ORDER BY rows DESC, user_id)::INT AS rank, user_id, rows, sessions,
+         rows::DOUBLE / (SELECT count(*) FROM shop_events) AS share FROM u)
+WHERE rank <= 10"""
