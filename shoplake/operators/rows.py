@@ -22,11 +22,12 @@ def number_rows(df: DataFrame, order_cols: list[str], blocks: list[Column], name
         "_offset",
         F.coalesce(F.sum("_size").over(Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)),
-    ).drop("_size")
+    ).select(*[F.col(n).alias(f"_o{n}") for n in names], "_offset")
     local = Window.partitionBy(*names).orderBy(*order_cols)
+    numbered = keyed.withColumn("_local", F.row_number().over(local))
+    same_block = [numbered[n].eqNullSafe(offsets[f"_o{n}"]) for n in names]
     return (
-        keyed.withColumn("_local", F.row_number().over(local))
-        .join(offsets, names)
+        numbered.join(offsets, same_block)
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
         .select(*df.columns, name)
     )

@@ -53,16 +53,25 @@ def stage_event_records(wh: Warehouse, lines: DataFrame) -> DataFrame:
     return wh.read("staged_event_records")
 
 
-def file_verdicts(staged: DataFrame) -> list:
-    """Per file: path, table_name, records and bad records (one small row per file)."""
+def file_verdicts(staged: DataFrame, files: DataFrame) -> list:
+    """Per valid file: path, table_name, records and bad records (one small row per file).
+
+    Files come from discovery, so a header-only file appears with no records.
+    """
+    counts = staged.groupBy("path").agg(F.count(F.lit(1)).alias("records"), F.count("reason").alias("bad"))
     return (
-        staged.groupBy("path", "table_name")
-        .agg(F.count(F.lit(1)).alias("records"), F.count("reason").alias("bad"))
+        files.select("path", "table_name").join(counts, "path", "left")
+        .select("path", "table_name", F.coalesce("records", F.lit(0)).alias("records"),
+                F.coalesce("bad", F.lit(0)).alias("bad"))
         .orderBy("path").collect()
     )
 
 
-def load_staged_files(wh: Warehouse, staged: DataFrame, skip: set[str] | None = None,
+def valid_event_files(lines: DataFrame) -> DataFrame:
+    return landed.discover_event_files(lines).where("valid").select("path", "table_name")
+
+
+def load_staged_files(wh: Warehouse, staged: DataFrame, files: DataFrame, skip: set[str] | None = None,
                       on_attempt=None) -> list[tuple[str, str, str, int]]:
     """Append each accepted, not-skipped file to its table, one write per file.
 
@@ -70,7 +79,7 @@ def load_staged_files(wh: Warehouse, staged: DataFrame, skip: set[str] | None =
     """
     skip = skip or set()
     report = []
-    verdicts = {r.path: r for r in file_verdicts(staged)}
+    verdicts = {r.path: r for r in file_verdicts(staged, files)}
     for path in sorted(verdicts):
         v = verdicts[path]
         if path in skip:
@@ -103,7 +112,7 @@ def load_month_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load every valid month file into its table; a file with a bad record loads nothing."""
     wh = Warehouse.for_run(spark, "load_month_files")
     staged = stage_event_records(wh, tables.csv_lines(spark, folder))
-    report = load_staged_files(wh, staged)
+    report = load_staged_files(wh, staged, valid_event_files(tables.csv_lines(spark, folder)))
     return _accepted_records(staged, report)
 
 
@@ -196,7 +205,8 @@ def resume_month_load(spark: SparkSession, folder: str) -> DataFrame:
         ).withColumn("started_at", F.current_timestamp()).withColumn("finished_at", F.current_timestamp())
         wh.append("load_log", entry.select(*prior.columns))
 
-    report = load_staged_files(wh, staged, skip=done, on_attempt=record)
+    files = valid_event_files(tables.csv_lines(spark, folder))
+    report = load_staged_files(wh, staged, files, skip=done, on_attempt=record)
     return spark.createDataFrame(report, "path string, table_name string, state string, rows long")
 
 
@@ -205,7 +215,7 @@ def build_customers(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "build_customers")
     lines = tables.csv_lines(spark, folder)
     staged = stage_event_records(wh, lines)
-    load_staged_files(wh, staged)
+    load_staged_files(wh, staged, valid_event_files(lines))
     load_items_table(wh, lines)
     month_tables = [t for t in wh.tables() if matches_month_pattern(spark, t)]
     wh.create("customers", EVENT)

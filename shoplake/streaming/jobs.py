@@ -155,7 +155,7 @@ def _load_batch_files(wh: Warehouse, batch: DataFrame, batch_id: int) -> list[tu
     staged = wh.read(f"staged_event_records/batch={batch_id}")
     skip = _handled(wh, batch_id)
     report = []
-    for v in loading.file_verdicts(staged):  # one row per file of the batch
+    for v in loading.file_verdicts(staged, loading.valid_event_files(batch)):  # one row per file of the batch
         if v.path in skip:
             continue
         if v.bad:
