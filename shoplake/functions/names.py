@@ -12,8 +12,13 @@ MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "
 
 
 def in_month_union(name: Column) -> Column:
-    """True when a table name matches data_202?_??? (each ? one arbitrary character)."""
-    return F.coalesce(name.rlike(MONTH_TABLE_REGEX), F.lit(False))
+    """True when a table name matches data_202?_??? (each ? one arbitrary character).
+
+    Same test as MONTH_TABLE_REGEX, written with plain string functions so the
+    per-row cost stays low on large scans.
+    """
+    match = (F.char_length(name) == 13) & name.startswith("data_202") & (F.substring(name, 10, 1) == "_")
+    return F.coalesce(match, F.lit(False))
 
 
 def month_start_of_table(name: Column) -> Column:

@@ -16,22 +16,30 @@ def is_uuid_text(col: Column) -> Column:
     return col.rlike(UUID_TEXT_REGEX)
 
 
+_GROUPS = rf"^\{{?({_HEX}{{8}})-?({_HEX}{{4}})-?({_HEX}{{4}})-?({_HEX}{{4}})-?({_HEX}{{12}})\}}?$"
+
+
 def _canonical(col: Column) -> Column:
-    h = F.lower(F.regexp_replace(col, r"[{}\-]", ""))
-    return F.concat_ws(
-        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-        F.substring(h, 17, 4), F.substring(h, 21, 12),
-    )
+    """Lower-case 8-4-4-4-12 text of an accepted UUID spelling (one regex rewrite)."""
+    return F.lower(F.regexp_replace(col, _GROUPS, "$1-$2-$3-$4-$5"))
+
+
+CANONICAL_UUID_REGEX = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+
+
+def _is_canonical(col: Column) -> Column:
+    """Text already in lower-case 8-4-4-4-12 form: the common case, kept without rewriting."""
+    return col.rlike(CANONICAL_UUID_REGEX)
 
 
 def canonical_uuid(col: Column) -> Column:
     """Lower-case 8-4-4-4-12 form of a UUID spelling; NULL when the text is not a UUID."""
-    return F.when(is_uuid_text(col), _canonical(col))
+    return F.when(_is_canonical(col), col).when(is_uuid_text(col), _canonical(col))
 
 
 def canonical_uuid_or_text(col: Column) -> Column:
     """Canonical UUID when the text is one, otherwise the text unchanged."""
-    return F.when(is_uuid_text(col), _canonical(col)).otherwise(col)
+    return F.when(_is_canonical(col), col).when(is_uuid_text(col), _canonical(col)).otherwise(col)
 
 
 def session_text_form(col: Column) -> Column:

@@ -23,6 +23,8 @@ from shoplake.schemas import EVENT_COLUMNS, EVENT_KEY
 TOLERANCE_US = 1_000_000
 # Width of the time buckets that split a key's rows across tasks.
 BUCKET_US = 300_000_000
+# Number of groups rows with a NULL time are spread over.
+NULL_TIME_SPREAD = 4096
 
 
 def canonical_sessions(df: DataFrame, col: str = "user_session") -> DataFrame:
@@ -57,21 +59,27 @@ def flag_repeat_events(df: DataFrame, keys: list[str] = EVENT_KEY, time: str = "
 
     Rows tied at one key and instant are ordered by `ties` (default: the other
     columns, ascending, NULLs last), so the first of them is the one kept.
+    The input is read once: each row is placed in its time bucket, and rows in
+    the last `tolerance` of a bucket also as a look-back copy in the next one.
     """
     if bucket_us < tolerance_us:
         raise ValueError("bucket width must be at least the tolerance")
     order = _tie_order(df, keys, time, ties)
-    untimed = df.where(F.col(time).isNull()).withColumn("is_repeat", F.lit(False))
-    timed = _bucketed(df.where(F.col(time).isNotNull()), time, bucket_us)
+    us = F.unix_micros(F.col(time))
+    b = F.floor(us / F.lit(bucket_us))
+    edge = us >= (b + 1) * F.lit(bucket_us) - F.lit(tolerance_us)
+    # NULL times are never repeats and never precede a timed row, so which group
+    # they land in does not matter: spread them so a hot key cannot pile them up.
+    spread = -1 - F.floor(F.rand(17) * F.lit(NULL_TIME_SPREAD))
+    buckets = F.when(us.isNull(), F.array(spread)).when(edge, F.array(b, b + 1)).otherwise(F.array(b))
+    placed = df.select("*", us.alias("_us"), F.posexplode(buckets).alias("_copy", "_b"))
     w = Window.partitionBy(*keys, "_b").orderBy(F.col("_us"), *order)
     prev = F.lag("_us").over(w)
-    flagged = (
-        _with_lookback(timed, tolerance_us, bucket_us)
-        .withColumn("is_repeat", F.coalesce((F.col("_us") - prev) <= F.lit(tolerance_us), F.lit(False)))
-        .where(~F.col("_ghost"))
+    return (
+        placed.withColumn("is_repeat", F.coalesce((F.col("_us") - prev) <= F.lit(tolerance_us), F.lit(False)))
+        .where(F.col("_copy") == 0)
         .select(*df.columns, "is_repeat")
     )
-    return flagged.unionByName(untimed)
 
 
 def remove_repeat_events(df: DataFrame, keys: list[str] = EVENT_KEY, time: str = "event_time",
@@ -85,10 +93,11 @@ def remove_repeat_events(df: DataFrame, keys: list[str] = EVENT_KEY, time: str =
 def kept_events(customers: DataFrame) -> DataFrame:
     """The six event columns of `customers` after repeat removal.
 
-    Ties at one key and instant keep the lowest price (NULL last).
+    Session ids are expected in canonical form already (the union and the
+    loaders write them so). Ties at one key and instant keep the lowest price
+    (NULL last).
     """
-    events = canonical_sessions(customers.select(*EVENT_COLUMNS))
-    return remove_repeat_events(events, ties=["price"])
+    return remove_repeat_events(customers.select(*EVENT_COLUMNS), ties=["price"])
 
 
 def previous_event_time(df: DataFrame, keys: list[str] = EVENT_KEY, time: str = "event_time",

@@ -241,3 +241,12 @@ def stream_build_customers(spark: SparkSession, folder: str) -> DataFrame:
     if not wh.exists("customers"):
         return spark.createDataFrame([], build.FUSED)
     return wh.read("customers").select(*FUSED_COLUMNS)
+
+
+# Reference statement (DuckDB) of what the per-minute stream ends with.
+EVENTS_PER_MINUTE_SQL = """
+SELECT timezone('UTC', date_trunc('minute', timezone('UTC', event_time))) AS window_start, event_type,
+       count(*) AS events
+FROM shop_events
+WHERE regexp_full_match(source_table, '(?s)data_202._...') AND event_time IS NOT NULL
+GROUP BY 1, 2"""

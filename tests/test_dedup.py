@@ -145,5 +145,5 @@ def test_burst_sizes_sum_to_rows(spark):
 def test_session_spellings_share_a_key(spark):
     spellings = [A, A.upper(), "{" + A + "}", A.replace("-", "")]
     rows = [(T0, "view", 1, Decimal("1.00"), 1, s) for s in spellings]
-    kept = dedup.kept_events(spark.createDataFrame(rows, EVENT)).collect()
+    kept = dedup.kept_events(dedup.canonical_sessions(spark.createDataFrame(rows, EVENT))).collect()
     assert len(kept) == 1 and kept[0].user_session == A
