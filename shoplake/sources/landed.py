@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import csvtext
 from shoplake.functions.names import is_plain_identifier
+from shoplake.session import checkpoint_dir
 
 # Lines per scan block: bounds the rows any one task sorts when splitting records.
 LINES_PER_BLOCK = 1 << 16
@@ -82,6 +83,10 @@ def split_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> D
         .withColumn("_last0", F.max(F.when(F.col("_x") == 0, F.col("line_no"))).over(upto))
         .withColumn("_last1", F.max(F.when(F.col("_x") == 1, F.col("line_no"))).over(upto))
     )
+    # The scanned lines feed the block summary and both record branches; write
+    # them once to the shared checkpoint folder instead of re-running the scan.
+    checkpoint_dir(lines.sparkSession)
+    scanned = scanned.checkpoint(eager=True)
     # One summary row per block: its quote parity and, for either parity entering
     # the block, the last line in it that would start a record.
     blocks = scanned.groupBy("path", "_blk").agg(
@@ -143,7 +148,10 @@ def check_records(records: DataFrame, fields: list[tuple[str, str]]) -> DataFram
         F.when(F.col("_count_ok"), csvtext.typed_value(F.col(f"_t{i}"), kind)).alias(name)
         for i, (name, kind) in enumerate(fields)
     ]
-    return shaped.select(*[c for c in records.columns], *typed, reason.alias("reason"))
+    checked = shaped.select(*[c for c in records.columns], *typed, reason.alias("reason"))
+    # A filter on `reason` would otherwise be pushed below these projections and
+    # repeat the whole parse inside it; cut the lineage once so filters stay cheap.
+    return checked.checkpoint(eager=True)
 
 
 def event_file_records(lines: DataFrame) -> DataFrame:
