@@ -150,7 +150,9 @@ def repeat_burst_sizes(df: DataFrame, keys: list[str] = EVENT_KEY, time: str = "
         .withColumn("_rep", F.coalesce((F.col("_us") - prev) <= F.lit(tolerance_us), F.lit(False)))
         .where(~F.col("_ghost"))
     )
-    w2 = Window.partitionBy(*keys, "_b").orderBy(F.col("_us"), *order).rowsBetween(Window.unboundedPreceding, 0)
+    # A range frame over time: rows at one instant share their count, so they
+    # always fall in the same burst whatever order ties are sorted in.
+    w2 = Window.partitionBy(*keys, "_b").orderBy(F.col("_us")).rangeBetween(Window.unboundedPreceding, 0)
     numbered = marked.withColumn("_k", F.sum(F.when(~F.col("_rep"), 1).otherwise(0)).over(w2))
     pieces = numbered.groupBy(*keys, "_b", "_k").agg(F.count(F.lit(1)).alias("_n"))
     per_bucket = pieces.groupBy(*keys, "_b").agg(

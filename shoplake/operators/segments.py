@@ -28,7 +28,9 @@ def bucket_by_time(df: DataFrame, time: str, bucket_us: int) -> DataFrame:
 def segment_pieces(flagged: DataFrame, keys: list[str], order: list[Column], start: str,
                    aggs: list[Column]) -> DataFrame:
     """Aggregate each bucket's rows by local segment number _k (0: continues an earlier bucket)."""
-    w = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Range frame: rows tied in `order` share their count, so they never split
+    # across segments, however ties happen to be sorted.
+    w = Window.partitionBy(*keys, "_b").orderBy(*order).rangeBetween(Window.unboundedPreceding, 0)
     numbered = flagged.withColumn("_k", F.sum(F.col(start).cast("int")).over(w))
     return numbered.groupBy(*keys, "_b", "_k").agg(*aggs)
 

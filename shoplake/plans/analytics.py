@@ -333,7 +333,7 @@ INACTIVITY_VISITS_SQL = _K + """
           lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS prev
         FROM kept WHERE user_id IS NOT NULL AND event_time IS NOT NULL)
 , s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_time > prev + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
-          OVER (PARTITION BY user_id ORDER BY event_time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
+          OVER (PARTITION BY user_id ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
         FROM r)
 , v AS (SELECT user_id, visit, (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1e6 AS span
         FROM s GROUP BY 1, 2)

@@ -412,8 +412,7 @@ REPEAT_BURST_SIZES_SQL = KEPT_AND_FUSED_CTES_SQL + """
 , numbered AS (
   SELECT *, sum(CASE WHEN is_repeat THEN 0 ELSE 1 END) OVER (
     PARTITION BY user_id, user_session, event_type, product_id
-    ORDER BY event_time NULLS LAST, price NULLS LAST, source_table
-    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst
+    ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst
   FROM flagged WHERE event_time IS NOT NULL
 ), sizes AS (
   SELECT count(*)::BIGINT AS burst_rows FROM numbered
