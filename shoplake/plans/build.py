@@ -190,11 +190,13 @@ def _progress(wh: Warehouse, name: str) -> DataFrame | None:
     return wh.read(name) if wh.exists(name) else None
 
 
-def paged_fuse(wh: Warehouse, events: DataFrame, best_items: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def paged_fuse(wh: Warehouse, events: DataFrame, best_items: DataFrame, page_size: int = PAGE_SIZE,
+               max_pages: int | None = None) -> DataFrame:
     """Enrich `events` page by page over row ids, resuming after the last finished page.
 
     Events are numbered once and stored sorted by id, so each page is a range
     scan; every finished page is appended and recorded in `fuse_progress`.
+    `max_pages` stops after that many pages in this call; a later call resumes.
     """
     spark = wh.spark
     if not wh.exists("events_numbered"):
@@ -207,22 +209,28 @@ def paged_fuse(wh: Warehouse, events: DataFrame, best_items: DataFrame, page_siz
     last = done.agg(F.max("page")).first()[0] if done is not None else None
     page = 0 if last is None else last + 1
     items_best = best_items.cache()
-    while page * page_size < max_id:
+    done_now = 0
+    while page * page_size < max_id and (max_pages is None or done_now < max_pages):
         lo = page * page_size + 1
         batch = rows.slice_by_id_range(numbered, lo, page_size, "event_row_id").select(*EVENT_COLUMNS)
         wh.append("customers", enrich.enrich_events(batch, items_best).select(*FUSED_COLUMNS), FUSED)
         wh.append("fuse_progress", spark.createDataFrame([(page,)], "page long"))
         page += 1
+        done_now += 1
     items_best.unpersist()
     wh.create("customers", FUSED)
     return wh.read("customers")
 
 
-def paged_fuse_customers(spark: SparkSession, folder: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Enrich the kept events in pages of row ids, recording finished pages."""
-    wh = Warehouse.for_run(spark, "paged_fuse_customers")
+def paged_fuse_customers(spark: SparkSession, folder: str, page_size: int = PAGE_SIZE, root: str | None = None,
+                         max_pages: int | None = None) -> DataFrame:
+    """Enrich the kept events in pages of row ids, recording finished pages.
+
+    Pass the `root` of an earlier run to resume after its last finished page.
+    """
+    wh = Warehouse.for_run(spark, "paged_fuse_customers", root)
     best = items.best_item_per_product(tables.catalog_rows(spark, folder))
-    return paged_fuse(wh, kept_events(spark, folder), best, page_size)
+    return paged_fuse(wh, kept_events(spark, folder), best, page_size, max_pages)
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -266,9 +274,14 @@ def merge_month(wh: Warehouse, month: str, new_rows: DataFrame, catalog: DataFra
     wh.append("merge_progress", wh.spark.createDataFrame([(month,)], "month string"))
 
 
-def incremental_month_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the enriched customers table one month table at a time, in name order."""
-    wh = Warehouse.for_run(spark, "incremental_month_merge")
+def incremental_month_merge(spark: SparkSession, folder: str, root: str | None = None,
+                            max_months: int | None = None) -> DataFrame:
+    """Build the enriched customers table one month table at a time, in name order.
+
+    Pass the `root` of an earlier run to resume after its last committed month;
+    `max_months` stops after that many months in this call.
+    """
+    wh = Warehouse.for_run(spark, "incremental_month_merge", root)
     ev = tables.shop_events(spark, folder)
     catalog = tables.catalog_rows(spark, folder)
     months = [r[0] for r in ev.where(in_month_union(F.col("source_table")))
@@ -276,9 +289,13 @@ def incremental_month_merge(spark: SparkSession, folder: str) -> DataFrame:
     done = set()
     if wh.exists("merge_progress"):
         done = {r[0] for r in wh.read("merge_progress").collect()}
+    merged = 0
     for month in months:
         if month in done:
             continue
+        if max_months is not None and merged >= max_months:
+            break
+        merged += 1
         rows_of_month = dedup.canonical_sessions(ev.where(F.col("source_table") == month).select(*EVENT_COLUMNS))
         merge_month(wh, month, rows_of_month, catalog)
     wh.create("customers", FUSED)

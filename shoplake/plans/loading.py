@@ -187,11 +187,16 @@ def csv_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def resume_month_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Restart a stopped month load from the load log; report every valid file's state."""
-    wh = Warehouse.for_run(spark, "resume_month_load")
-    prior = tables.load_log(spark, folder)
-    wh.write_new("load_log", prior)
+def resume_month_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Restart a stopped month load from the load log; report every valid file's state.
+
+    The first run copies the given load log into the warehouse; passing the
+    `root` of that run again continues from the log as it now stands.
+    """
+    wh = Warehouse.for_run(spark, "resume_month_load", root)
+    if not wh.exists("load_log"):
+        wh.write_new("load_log", tables.load_log(spark, folder))
+    prior = wh.read("load_log")
     done = {r.path for r in prior.where(F.col("status") == "loaded").select("path").distinct().collect()}
     staged = stage_event_records(wh, tables.csv_lines(spark, folder))
     ids = prior.agg(F.max("attempt_id"), F.max("run_id")).first()

@@ -30,8 +30,11 @@ class Warehouse:
         self._fs = self._Path(self.root).getFileSystem(self._conf)
 
     @classmethod
-    def for_run(cls, spark: SparkSession, job: str) -> "Warehouse":
-        """A fresh warehouse for one run of `job`, inside the shared checkpoint folder."""
+    def for_run(cls, spark: SparkSession, job: str, root: str | None = None) -> "Warehouse":
+        """The warehouse at `root` (to resume a run), or a fresh one for one run of `job`
+        inside the shared checkpoint folder."""
+        if root:
+            return cls(spark, root)
         return cls(spark, f"{checkpoint_dir(spark)}/shoplake/{job}-{uuid.uuid4().hex[:12]}")
 
     def path(self, name: str) -> str:

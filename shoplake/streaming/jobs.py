@@ -64,13 +64,13 @@ def _month_rows(stream: DataFrame) -> DataFrame:
         stream.where(in_month_union(F.col("source_table"))).select(*EVENT_COLUMNS))
 
 
-def stream_events_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+def stream_events_per_minute(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Raw month-table events per one-minute window and event type, however late.
 
     Each batch writes its own partial counts; the result sums them, so no
     aggregation state grows in the stream.
     """
-    wh = Warehouse.for_run(spark, "stream_events_per_minute")
+    wh = Warehouse.for_run(spark, "stream_events_per_minute", root)
     src = table_stream(spark, folder, "shop_events")
     timed = src.where(in_month_union(F.col("source_table")) & F.col("event_time").isNotNull())
 
@@ -87,8 +87,8 @@ def stream_events_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merge_stream(spark: SparkSession, folder: str, job: str, catalog: DataFrame | None,
-                  with_sessions: bool = False) -> Warehouse:
-    wh = Warehouse.for_run(spark, job)
+                  with_sessions: bool = False, root: str | None = None) -> Warehouse:
+    wh = Warehouse.for_run(spark, job, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -111,24 +111,27 @@ def _update_session_totals(wh: Warehouse, batch: DataFrame) -> None:
     wh.replace("session_totals", fresh)
 
 
-def stream_remove_repeat_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept month-table events, maintained as rows stream in (late rows included)."""
-    wh = _merge_stream(spark, folder, "stream_remove_repeat_events", None)
+def stream_remove_repeat_events(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Kept month-table events, maintained as rows stream in (late rows included).
+
+    Pass the `root` of an earlier run to restart from its stream checkpoint.
+    """
+    wh = _merge_stream(spark, folder, "stream_remove_repeat_events", None, root=root)
     return wh.read("customers").select(*EVENT_COLUMNS) if wh.exists("customers") else \
         spark.createDataFrame([], build.EVENT)
 
 
-def stream_fuse_events(spark: SparkSession, folder: str) -> DataFrame:
+def stream_fuse_events(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Kept events with catalogue attributes, upserted as events stream in."""
     catalog = tables.catalog_rows(spark, folder)
-    wh = _merge_stream(spark, folder, "stream_fuse_events", catalog)
+    wh = _merge_stream(spark, folder, "stream_fuse_events", catalog, root=root)
     return wh.read("customers").select(*FUSED_COLUMNS) if wh.exists("customers") else \
         spark.createDataFrame([], build.FUSED)
 
 
-def stream_session_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_session_totals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Per-session totals, updated when a session's kept rows change."""
-    wh = _merge_stream(spark, folder, "stream_session_totals", None, with_sessions=True)
+    wh = _merge_stream(spark, folder, "stream_session_totals", None, with_sessions=True, root=root)
     if wh.exists("session_totals"):
         return wh.read("session_totals")
     return analytics.session_summary_of(spark.createDataFrame([], build.EVENT))
@@ -174,9 +177,9 @@ def _load_batch_files(wh: Warehouse, batch: DataFrame, batch_id: int) -> list[tu
     return report
 
 
-def stream_load_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_load_landed_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load month files as they land; restarts never load a file twice."""
-    wh = Warehouse.for_run(spark, "stream_load_landed_files")
+    wh = Warehouse.for_run(spark, "stream_load_landed_files", root)
     run_to_end(table_stream(spark, folder, "csv_lines"), wh, "load",
                lambda batch, batch_id: _load_batch_files(wh, batch, batch_id))
     cols = ["table_name", "path", "line_no", *EVENT_COLUMNS]
@@ -185,9 +188,9 @@ def stream_load_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("loaded_records").select(*cols)
 
 
-def stream_quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quarantine_bad_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Quarantine bad landed records as files arrive."""
-    wh = Warehouse.for_run(spark, "stream_quarantine_bad_lines")
+    wh = Warehouse.for_run(spark, "stream_quarantine_bad_lines", root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         loading.bad_records(batch).write.mode("overwrite").parquet(wh.path(f"quarantine/batch={batch_id}"))
@@ -198,9 +201,9 @@ def stream_quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("quarantine").select("path", "line_no", "line", "reason")
 
 
-def stream_build_customers(spark: SparkSession, folder: str) -> DataFrame:
+def stream_build_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep the enriched customers table current as month and item files land."""
-    wh = Warehouse.for_run(spark, "stream_build_customers")
+    wh = Warehouse.for_run(spark, "stream_build_customers", root)
 
     def best_items() -> DataFrame | None:
         if not wh.exists("item_records"):
