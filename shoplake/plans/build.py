@@ -94,6 +94,23 @@ def repeat_share_by_table(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cross_table_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that only the union's repeat removal catches: kept when their month table
+    is deduplicated alone, removed once the tables are unioned, because the event
+    they repeat sits in another month table (late rows and resends).
+
+    A repeat within its own table is also a repeat in the union (its nearest
+    predecessor can only come closer), so the result is the bag difference of
+    the union's repeats and the per-table repeats.
+    """
+    rows_ = month_rows(tables.shop_events(spark, folder), with_table=True)
+    ties = ["price", "source_table"]
+    cols = ["source_table", *EVENT_COLUMNS]
+    in_union = dedup.flag_repeat_events(rows_, ties=ties).where("is_repeat").select(*cols)
+    alone = dedup.flag_repeat_events(rows_, keys=["source_table"] + EVENT_KEY, ties=ties)
+    return in_union.exceptAll(alone.where("is_repeat").select(*cols))
+
+
 # ---------------------------------------------------------------- catalogue
 
 def completeness_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -437,3 +454,23 @@ REPEAT_BURST_SIZES_SQL = KEPT_AND_FUSED_CTES_SQL + """
   UNION ALL SELECT 1::BIGINT FROM flagged WHERE event_time IS NULL
 )
 SELECT burst_rows, count(*)::BIGINT AS bursts FROM sizes GROUP BY burst_rows"""
+
+CROSS_TABLE_REPEATS_SQL = f"""
+WITH u AS (
+  SELECT source_table, event_time, event_type, product_id, price, user_id, {SESSION_CANONICAL_SQL} AS user_session
+  FROM shop_events WHERE regexp_full_match(source_table, '(?s)data_202._...')
+), f AS (
+  SELECT *,
+    lag(event_time) OVER (PARTITION BY user_id, user_session, event_type, product_id
+                          ORDER BY event_time NULLS LAST, price NULLS LAST, source_table) AS prev_union,
+    lag(event_time) OVER (PARTITION BY source_table, user_id, user_session, event_type, product_id
+                          ORDER BY event_time NULLS LAST, price NULLS LAST) AS prev_alone
+  FROM u
+), c AS (
+  SELECT source_table, event_time, event_type, product_id, price, user_id, user_session,
+    count(*) FILTER (WHERE event_time <= prev_union + INTERVAL 1 SECOND) AS union_repeats,
+    count(*) FILTER (WHERE event_time <= prev_alone + INTERVAL 1 SECOND) AS alone_repeats
+  FROM f GROUP BY ALL
+)
+SELECT source_table, event_time, event_type, product_id, price, user_id, user_session
+FROM c, range(union_repeats - alone_repeats)"""
