@@ -8,6 +8,8 @@ checkpoint folder and return the table as stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -260,29 +262,52 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def merge_new_rows(wh: Warehouse, label: str, new_rows: DataFrame, catalog: DataFrame | None = None,
-                   raw_table: str = "customers_raw", kept_table: str = "customers") -> DataFrame:
-    """Merge new event rows into the kept (optionally enriched) table.
-
-    Every row seen so far stays in `raw_table`, one folder per `label`, so
-    merging the same label again overwrites rather than duplicates. Only keys
-    the new rows touch are recomputed: their raw rows are deduplicated again,
-    so a late row can turn a stored row into a repeat and remove it; rows of
-    other keys are kept as stored. Returns the touched keys.
+                   raw_table: str = "customers_raw", kept_table: str = "customers") -> None:
+    """Merge new event rows into the kept (optionally enriched) table, rewriting only what can change.
+
+    A row's repeat flag depends only on the row just before it in its key, so
+    inserting a row can change only its own flag and those of its key's rows at
+    most the tolerance after it. Both the raw rows and the kept table are
+    partitioned by UTC event day: only the days of the new rows (and the next
+    day when a new row lies within the tolerance of midnight) are recomputed,
+    from the raw rows of the touched keys in those days plus the day before as
+    context, and swapped in partition by partition. Raw rows are stored per
+    day and `label`, so merging the same label again overwrites rather than
+    duplicates. NULL-time rows live in their own partition and are always kept.
     """
-    new_rows.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(wh.path(f"{raw_table}/part={label}"))
-    raw = wh.spark.read.parquet(wh.path(raw_table)).select(*EVENT_COLUMNS)
-    touched = new_rows.select(*EVENT_KEY).distinct()
+    spark = wh.spark
+    tol = F.expr(f"INTERVAL {dedup.TOLERANCE_US} MICROSECONDS")
+    new = new_rows.select(*EVENT_COLUMNS)
+    (new.withColumn("day", F.to_date("event_time")).withColumn("part", F.lit(str(label)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "part").parquet(wh.path(raw_table)))
+    t = F.col("event_time")
+    days_col = F.array_distinct(F.array(F.to_date(t), F.to_date(t + tol)))
+    days = sorted({r.d for r in new.select(F.explode_outer(days_col).alias("d")).distinct().collect()},
+                  key=lambda d: (d is None, d))  # at most one row per calendar day, plus NULL
+    if not days:
+        return
+    dated = [d for d in days if d is not None]
+    context = sorted(set(dated) | {d - dt.timedelta(days=1) for d in dated})
+    wanted = F.col("day").isin(*context) if context else F.lit(False)
+    if None in days:
+        wanted = wanted | F.col("day").isNull()
+    raw = spark.read.parquet(wh.path(raw_table)).where(wanted).select(*EVENT_COLUMNS)
+    touched = new.select(*EVENT_KEY).distinct()
     affected = _null_safe_join(raw, touched, EVENT_KEY, "left_semi")
     rebuilt = dedup.remove_repeat_events(affected, ties=["price"])
     if catalog is not None:
         rebuilt = enrich.fuse_customers(rebuilt, catalog)
+    in_days = F.col("day").isin(*dated) if dated else F.lit(False)
+    if None in days:
+        in_days = in_days | F.col("day").isNull()
+    rebuilt = rebuilt.withColumn("day", F.to_date("event_time")).where(in_days)
     if wh.exists(kept_table):
-        kept_old = _null_safe_join(wh.read(kept_table), touched, EVENT_KEY, "left_anti")
-        result = kept_old.unionByName(rebuilt)
+        old = wh.read(kept_table).where(in_days)
+        result = _null_safe_join(old, touched, EVENT_KEY, "left_anti").unionByName(rebuilt)
     else:
         result = rebuilt
-    wh.replace(kept_table, result)
-    return touched
+    wh.replace_partitions(kept_table, result, "day", days)
 
 
 def merge_month(wh: Warehouse, month: str, new_rows: DataFrame, catalog: DataFrame) -> None:
@@ -315,8 +340,9 @@ def incremental_month_merge(spark: SparkSession, folder: str, root: str | None =
         merged += 1
         rows_of_month = dedup.canonical_sessions(ev.where(F.col("source_table") == month).select(*EVENT_COLUMNS))
         merge_month(wh, month, rows_of_month, catalog)
-    wh.create("customers", FUSED)
-    return wh.read("customers")
+    if not wh.exists("customers"):
+        return wh.spark.createDataFrame([], FUSED)
+    return wh.read("customers").select(*FUSED_COLUMNS)
 
 
 def fuse_frames(shop_events: DataFrame, catalog: DataFrame) -> DataFrame:

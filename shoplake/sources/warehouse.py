@@ -108,6 +108,41 @@ class Warehouse:
         if had_old:
             self._delete(backup)
 
+    def replace_partitions(self, name: str, df: DataFrame, column: str, values: list) -> None:
+        """Replace the partitions `column` = each of `values` of table `name` with the rows of `df`.
+
+        `df` holds exactly the new rows of those partitions (it may read the
+        table itself). It is written to a staging table first; then each listed
+        partition is swapped in (the old one moved aside, and restored if a move
+        fails), and listed partitions without new rows are removed. Other
+        partitions are not touched.
+        """
+        staging, backup = f"_staging_{name}", f"_backup_{name}"
+        self._delete(staging)
+        self._delete(backup)
+        df.write.mode("errorifexists").partitionBy(column).parquet(self.path(staging))
+        self._mkdirs(name)
+        self._mkdirs(backup)
+        moved: list[str] = []
+        try:
+            for v in values:
+                part = f"{column}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
+                if self._fs.exists(self._Path(self.path(f"{name}/{part}"))):
+                    self._rename(f"{name}/{part}", f"{backup}/{part}")
+                    moved.append(part)
+                if self._fs.exists(self._Path(self.path(f"{staging}/{part}"))):
+                    self._rename(f"{staging}/{part}", f"{name}/{part}")
+        except Exception:
+            for part in moved:
+                self._delete(f"{name}/{part}")
+                self._rename(f"{backup}/{part}", f"{name}/{part}")
+            raise
+        self._delete(backup)
+        self._delete(staging)
+
+    def _mkdirs(self, name: str) -> None:
+        self._fs.mkdirs(self._Path(self.path(name)))
+
     def drop(self, name: str) -> None:
         """Drop a table of this warehouse."""
         self._delete(name)
