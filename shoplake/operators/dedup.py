@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.uuid import canonical_uuid_or_text
+from shoplake.operators import segments
 from shoplake.schemas import EVENT_COLUMNS, EVENT_KEY
 
 TOLERANCE_US = 1_000_000
@@ -47,9 +48,7 @@ def _bucketed(df: DataFrame, time: str, bucket_us: int) -> DataFrame:
 
 def _with_lookback(timed: DataFrame, tolerance_us: int, bucket_us: int) -> DataFrame:
     """Add copies of each bucket's last `tolerance` rows to the next bucket, flagged _ghost."""
-    edge = F.col("_us") >= (F.col("_b") + 1) * F.lit(bucket_us) - F.lit(tolerance_us)
-    ghosts = timed.where(edge).withColumn("_b", F.col("_b") + 1).withColumn("_ghost", F.lit(True))
-    return timed.withColumn("_ghost", F.lit(False)).unionByName(ghosts)
+    return segments.lookback_rows(timed, tolerance_us, bucket_us)
 
 
 def flag_repeat_events(df: DataFrame, keys: list[str] = EVENT_KEY, time: str = "event_time",

@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 
 
 def lookback_rows(timed: DataFrame, reach_us: int, bucket_us: int) -> DataFrame:
-    """Rows plus copies of each bucket's last `reach_us` rows placed in the next bucket (_ghost)."""
-    edge = F.col("_us") >= (F.col("_b") + 1) * F.lit(bucket_us) - F.lit(reach_us)
-    ghosts = timed.where(edge).withColumn("_b", F.col("_b") + 1).withColumn("_ghost", F.lit(True))
-    return timed.withColumn("_ghost", F.lit(False)).unionByName(ghosts)
+    """Rows plus copies of each bucket's last `reach_us` rows placed in the next bucket (_ghost).
+
+    Built in one pass over the input: each row is exploded into its own bucket
+    and, near a bucket's end, the next one.
+    """
+    own = timed.withColumnRenamed("_b", "_own_b")
+    b = F.col("_own_b")
+    edge = F.col("_us") >= (b + 1) * F.lit(bucket_us) - F.lit(reach_us)
+    buckets = F.when(edge, F.array(b, b + 1)).otherwise(F.array(b))
+    placed = own.select("*", F.posexplode(buckets).alias("_copy", "_b"))
+    return placed.withColumn("_ghost", F.col("_copy") == 1).drop("_copy", "_own_b")
 
 
 def bucket_by_time(df: DataFrame, time: str, bucket_us: int) -> DataFrame:

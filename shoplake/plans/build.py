@@ -307,7 +307,10 @@ def merge_new_rows(wh: Warehouse, label: str, new_rows: DataFrame, catalog: Data
         result = _null_safe_join(old, touched, EVENT_KEY, "left_anti").unionByName(rebuilt)
     else:
         result = rebuilt
-    wh.replace_partitions(kept_table, result, "day", days)
+    # Range-partitioning by time makes each task write one or two day folders of
+    # the kept table (read again by every later merge), while a large day still
+    # spreads over many tasks.
+    wh.replace_partitions(kept_table, result.repartitionByRange("day", "event_time"), "day", days)
 
 
 def merge_month(wh: Warehouse, month: str, new_rows: DataFrame, catalog: DataFrame) -> None:
