@@ -47,7 +47,8 @@ def landed_record_schema() -> str:
 def stage_event_records(wh: Warehouse, lines: DataFrame) -> DataFrame:
     """Parse every valid event file once and stage the typed records by path."""
     if not wh.exists("staged_event_records"):
-        recs = landed.event_file_records(lines).select(
+        # The staged write materialises the checked records; filters then read the table.
+        recs = landed.event_file_records(lines, materialize=False).select(
             "table_name", "path", "line_no", "text", "reason", *EVENT_COLUMNS)
         recs.write.partitionBy("path").parquet(wh.path("staged_event_records"))
     return wh.read("staged_event_records")

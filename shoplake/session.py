@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs need for correct answers (UTC wall clock, ANSI casts) and
 # for good plans at scale (adaptive execution with skew splitting).
@@ -63,3 +64,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "SparkContext.setCheckpointDir) to a folder every executor can reach."
         )
     return found.rstrip("/")
+
+
+def cut_lineage(df: DataFrame, tag: str) -> DataFrame:
+    """Write `df` once as Parquet under the shared checkpoint folder and read it back.
+
+    Later steps start from the written files: the plan above is computed once
+    (a reliable RDD checkpoint would compute it twice without a cache), lost
+    executors do not trigger recomputation, and filters cannot be pushed back
+    into the expensive expressions that produced the columns.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/shoplake-cuts/{tag}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import csvtext
 from shoplake.functions.names import is_plain_identifier
-from shoplake.session import checkpoint_dir
+from shoplake.session import cut_lineage
 
 # Lines per scan block: bounds the rows any one task sorts when splitting records.
 LINES_PER_BLOCK = 1 << 16
@@ -85,8 +85,7 @@ def split_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> D
     )
     # The scanned lines feed the block summary and both record branches; write
     # them once to the shared checkpoint folder instead of re-running the scan.
-    checkpoint_dir(lines.sparkSession)
-    scanned = scanned.checkpoint(eager=True)
+    scanned = cut_lineage(scanned, "scanned-lines")
     # One summary row per block: its quote parity and, for either parity entering
     # the block, the last line in it that would start a record.
     blocks = scanned.groupBy("path", "_blk").agg(
@@ -127,11 +126,13 @@ def split_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> D
     return single.unionByName(multi)
 
 
-def check_records(records: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
+def check_records(records: DataFrame, fields: list[tuple[str, str]], materialize: bool = True) -> DataFrame:
     """Decode and type-check data records (the header record at line 1 is dropped).
 
     Adds one typed column per field and `reason`: NULL for a good record, else
     'blank', 'field_count', or the first column whose value fails its type.
+    With `materialize` the result is written once and read back, so later filters on `reason`
+    do not re-run the parse; callers that write the result right away skip it.
     """
     data = records.where(F.col("line_no") != 1)
     well_formed = F.col("closed") & F.col("text").rlike(csvtext.RECORD_REGEX)
@@ -149,16 +150,18 @@ def check_records(records: DataFrame, fields: list[tuple[str, str]]) -> DataFram
         for i, (name, kind) in enumerate(fields)
     ]
     checked = shaped.select(*[c for c in records.columns], *typed, reason.alias("reason"))
+    if not materialize:
+        return checked
     # A filter on `reason` would otherwise be pushed below these projections and
     # repeat the whole parse inside it; cut the lineage once so filters stay cheap.
-    return checked.checkpoint(eager=True)
+    return cut_lineage(checked, "checked-records")
 
 
-def event_file_records(lines: DataFrame) -> DataFrame:
+def event_file_records(lines: DataFrame, materialize: bool = True) -> DataFrame:
     """Typed records of every valid event file, with table_name and reason."""
     files = discover_event_files(lines).where("valid").select("path", "table_name")
     chosen = lines.join(files.select("path"), "path", "left_semi")
-    recs = check_records(split_records(chosen), EVENT_FIELDS)
+    recs = check_records(split_records(chosen), EVENT_FIELDS, materialize)
     return recs.join(files, "path")
 
 

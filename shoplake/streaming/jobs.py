@@ -152,7 +152,7 @@ def _handled(wh: Warehouse, batch_id: int) -> set[str]:
 
 def _load_batch_files(wh: Warehouse, batch: DataFrame, batch_id: int) -> list[tuple[str, str, str, int]]:
     """Parse and load the event files of one batch; files seen in earlier batches are skipped."""
-    recs = landed.event_file_records(batch).select(
+    recs = landed.event_file_records(batch, materialize=False).select(
         "table_name", "path", "line_no", "text", "reason", *EVENT_COLUMNS)
     recs.write.mode("overwrite").parquet(wh.path(f"staged_event_records/batch={batch_id}"))
     staged = wh.read(f"staged_event_records/batch={batch_id}")
