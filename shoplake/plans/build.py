@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.names import in_month_union
 from shoplake.operators import dedup, enrich, items, rows
-from shoplake.schemas import EVENT, EVENT_COLUMNS, EVENT_KEY, FUSED, FUSED_COLUMNS, ITEM_ATTRS
+from shoplake.schemas import CATALOG_ROW, EVENT, EVENT_COLUMNS, EVENT_KEY, FUSED, FUSED_COLUMNS, ITEM_ATTRS
 from shoplake.sources import tables
 from shoplake.sources.warehouse import Warehouse
 

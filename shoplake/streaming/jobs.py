@@ -202,10 +202,17 @@ def stream_quarantine_bad_lines(spark: SparkSession, folder: str, root: str | No
 
 
 def stream_build_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Keep the enriched customers table current as month and item files land."""
+    """Keep the enriched customers table current as month and item files land.
+
+    Event files are loaded once each; their kept rows are merged into
+    `customers` day partition by day partition with the current catalogue.
+    When an item file lands, every event's attributes may change, so the
+    stored events are enriched again from the new catalogue.
+    """
     wh = Warehouse.for_run(spark, "stream_build_customers", root)
 
-    def best_items() -> DataFrame | None:
+    def catalogue() -> DataFrame | None:
+        """Accepted item records numbered in load order, as catalogue rows."""
         if not wh.exists("item_records"):
             return None
         recs = wh.read("item_records")
@@ -213,7 +220,7 @@ def stream_build_customers(spark: SparkSession, folder: str, root: str | None =
         numbered = rows.number_rows(
             good, ["path", "line_no"], [F.col("path"), F.floor(F.col("line_no") / F.lit(rows.ROWS_PER_BLOCK))],
             "load_seq")
-        return items.best_item_per_product(numbered)
+        return numbered.select("load_seq", "product_id", "category_id", "category_code", "brand")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -222,22 +229,21 @@ def stream_build_customers(spark: SparkSession, folder: str, root: str | None =
         has_items = not new_items.isEmpty()
         if has_items:
             new_items.write.mode("overwrite").parquet(wh.path(f"item_records/batch={batch_id}"))
+        catalog = catalogue()
+        if catalog is None:
+            catalog = spark.createDataFrame([], build.CATALOG_ROW)
         loaded_tables = {t for _, t, s, _ in report if s == loading.LOADED}
         month_tables = [t for t in loaded_tables if loading.matches_month_pattern(spark, t)]
+        if has_items and wh.exists("customers"):
+            stored = wh.read("customers")
+            wh.replace_partitions("customers", enrich.fuse_customers(stored, catalog).withColumn(
+                "day", F.to_date("event_time")), "day",
+                [r.day for r in stored.select("day").distinct().collect()])  # one row per stored day
         if month_tables:
             new_rows = dedup.canonical_sessions(
                 wh.read("loaded_records").where((F.col("batch") == batch_id) & F.col("table_name").isin(*month_tables))
                 .select(*EVENT_COLUMNS))
-            build.merge_new_rows(wh, str(batch_id), new_rows, None, kept_table="kept")
-        if wh.exists("kept") and (has_items or month_tables):
-            best = best_items()
-            kept = wh.read("kept").select(*EVENT_COLUMNS)
-            if best is None:
-                fused = kept.select(*EVENT_COLUMNS, *[F.lit(None).cast(f.dataType).alias(f.name)
-                                                      for f in build.FUSED.fields[6:]])
-            else:
-                fused = enrich.enrich_events(kept, best).select(*FUSED_COLUMNS)
-            wh.replace("customers", fused)
+            build.merge_new_rows(wh, str(batch_id), new_rows, catalog)
         batch.unpersist()
 
     run_to_end(table_stream(spark, folder, "csv_lines"), wh, "build", handle)

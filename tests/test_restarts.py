@@ -63,3 +63,20 @@ def test_month_merge_resumes_after_last_month(spark, data_root):
     build.incremental_month_merge(spark, source, root=root, max_months=2)
     final = rowset(build.incremental_month_merge(spark, source, root=root))
     assert final == rowset(build.fuse_customers(spark, source))
+
+
+def test_stream_build_with_items_landing_midway_equals_batch(spark, data_root):
+    from shoplake.plans import loading
+
+    source = f"{data_root}/sf0.001"
+    lines = spark.read.parquet(f"{source}/csv_lines.parquet")
+    paths = sorted(r[0] for r in lines.select("path").distinct().collect())
+    items = [p for p in paths if p.startswith("items/")]
+    events = [p for p in paths if not p.startswith("items/")]
+    order = events[: len(events) // 2] + items + events[len(events) // 2:]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for p in order:
+        lines.where(F.col("path") == p).coalesce(1).write.mode("append").parquet(f"{folder}/csv_lines.parquet")
+        time.sleep(1.1)  # distinct file times give the stream a fixed arrival order
+    streamed = rowset(streams.stream_build_customers(spark, folder))
+    assert streamed == rowset(loading.build_customers(spark, source))
