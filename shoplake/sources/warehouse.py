@@ -92,12 +92,10 @@ class Warehouse:
 
         The old table is kept if writing or swapping fails.
         """
-        staging, backup = f"_staging_{name}", f"_backup_{name}"
-        self._delete(staging)
+        staging, backup = self._scratch("staging", name), self._scratch("backup", name)
         df.write.mode("errorifexists").parquet(self.path(staging))
         had_old = self.exists(name)
         if had_old:
-            self._delete(backup)
             self._rename(name, backup)
         try:
             self._rename(staging, name)
@@ -117,9 +115,7 @@ class Warehouse:
         fails), and listed partitions without new rows are removed. Other
         partitions are not touched.
         """
-        staging, backup = f"_staging_{name}", f"_backup_{name}"
-        self._delete(staging)
-        self._delete(backup)
+        staging, backup = self._scratch("staging", name), self._scratch("backup", name)
         df.write.mode("errorifexists").partitionBy(column).parquet(self.path(staging))
         self._mkdirs(name)
         self._mkdirs(backup)
@@ -143,9 +139,10 @@ class Warehouse:
     def _mkdirs(self, name: str) -> None:
         self._fs.mkdirs(self._Path(self.path(name)))
 
-    def drop(self, name: str) -> None:
-        """Drop a table of this warehouse."""
-        self._delete(name)
+    @staticmethod
+    def _scratch(kind: str, name: str) -> str:
+        """A folder name no other call uses, for this call's staging or backup copy."""
+        return f"_{kind}_{name}_{uuid.uuid4().hex[:12]}"
 
     def _rename(self, src: str, dst: str) -> None:
         if not self._fs.rename(self._Path(self.path(src)), self._Path(self.path(dst))):
