@@ -21,3 +21,21 @@ def test_repeat_removal_has_one_exchange_and_no_python(spark):
 def test_best_item_aggregates_before_the_shuffle(spark):
     p = plan(items.best_item_per_product(spark.createDataFrame([], CATALOG_ROW)))
     assert "partial_min" in p
+
+
+def test_reports_read_only_the_columns_they_need(spark, data_root):
+    from shoplake.plans import quality
+
+    folder = f"{data_root}/sf0.001"
+    p = plan(quality.matching_month_tables(spark, folder))
+    assert "ReadSchema: struct<source_table:string>" in p
+    p = plan(quality.late_rows_by_table(spark, folder))
+    assert "ReadSchema: struct<source_table:string,event_time:timestamp>" in p
+
+
+def test_filters_reach_the_scan(spark, data_root):
+    from shoplake.plans import build
+
+    folder = f"{data_root}/sf0.001"
+    p = plan(build.best_item_per_product(spark, folder))
+    assert "PushedFilters: [IsNotNull(product_id)]" in p
