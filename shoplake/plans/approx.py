@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.plans.build import fused_events, kept_events
+from shoplake.session import cut_lineage
 
 # Relative standard deviation of the distinct-count sketches (about 64 KiB each):
 # 0.5% keeps 2% and 3% error bounds at four and six standard deviations.
@@ -41,8 +42,8 @@ def approx_heavy_products(spark: SparkSession, folder: str, min_share: float = 0
     exact, which is within any error bound.
     """
     views = kept_events(spark, folder).where((F.col("event_type") == "view") & F.col("product_id").isNotNull())
-    # One row per product: small enough to keep while the total is taken from it.
-    counts = views.groupBy("product_id").agg(F.count(F.lit(1)).alias("views_estimate")).cache()
+    # One row per product, written once: the total and the filter both read it.
+    counts = cut_lineage(views.groupBy("product_id").agg(F.count(F.lit(1)).alias("views_estimate")), "view-counts")
     total = counts.agg(F.sum("views_estimate")).first()[0] or 0
     return counts.where(F.col("views_estimate") >= F.lit(min_share * total)).select("product_id", "views_estimate")
 
