@@ -20,6 +20,8 @@ from shoplake.sources import tables
 from shoplake.sources.warehouse import Warehouse
 
 PAGE_SIZE = 100_000
+# Hash sub-blocks per day when numbering events for paging.
+PAGE_SUB_BLOCKS = 1024
 
 
 # ---------------------------------------------------------------- inputs
@@ -219,8 +221,11 @@ def paged_fuse(wh: Warehouse, events: DataFrame, best_items: DataFrame, page_siz
     """
     spark = wh.spark
     if not wh.exists("events_numbered"):
-        numbered = rows.number_rows(events, EVENT_COLUMNS, [F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000))],
-                                    "event_row_id")
+        # Any fixed order will do: number by day, then by a hash sub-block of the
+        # row, so no task ever numbers more than a small slice of one day.
+        blocks = [F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000)),
+                  F.pmod(F.xxhash64(*EVENT_COLUMNS), F.lit(PAGE_SUB_BLOCKS))]
+        numbered = rows.number_rows(events, EVENT_COLUMNS, blocks, "event_row_id")
         wh.write_new("events_numbered", numbered.repartitionByRange("event_row_id").sortWithinPartitions("event_row_id"))
     numbered = wh.read("events_numbered")
     max_id = numbered.agg(F.max("event_row_id")).first()[0] or 0
