@@ -15,8 +15,10 @@ from shoplake.plans.build import KEPT_AND_FUSED_CTES_SQL, fused_events, kept_eve
 from shoplake.schemas import MONEY_TYPE
 
 VISIT_GAP_US = 30 * 60 * 1_000_000
-# Time buckets for visit splitting; at least the gap, so look-back stays one bucket.
-VISIT_BUCKET_US = 24 * 3600 * 1_000_000
+# Time buckets for visit splitting: at least the gap, so look-back stays one
+# bucket. Six hours bounds what one busy account puts in a task, at the price of
+# copying the last 30 minutes of each bucket (about 8% of rows) as look-back rows.
+VISIT_BUCKET_US = 6 * 3600 * 1_000_000
 
 
 def _count_type(kind: str) -> Column:
