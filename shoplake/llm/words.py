@@ -19,7 +19,7 @@ from shoplake.session import configure
 
 # Arrow batches are cut at this many bytes, so that a Python worker's memory
 # does not depend on how long the texts of a table are.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_BASE, -1, 1 << 64)
