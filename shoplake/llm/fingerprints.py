@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words in a k-mer, hash functions (parts of a fingerprint), and k-mers that each of them selects.
-SHINGLE, PARTS, CHOSEN = 3, 32, 2
+SHINGLE, PARTS, CHOSEN = 2, 32, 2
 
 # A k-mer is one positive long: 39 bits of hash, then 24 bits of position.
 _PLACE_BITS = 24
