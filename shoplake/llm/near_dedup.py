@@ -31,6 +31,8 @@ SHINGLE, SIMILAR = 5, 0.8
 BAND_ROWS, MISSED = 5, 1e-5
 #: Sets compared with each other in one task: so many on each side.
 BLOCK = 256
+#: Rows, at most, of the map that tells tasks which texts are needed again.
+WORDS = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, shingle: int) -> list[np.ndarray]:
@@ -95,6 +97,17 @@ def _sets(documents: DataFrame, shingle: int) -> DataFrame:
     return documents.mapInArrow(run, schema)
 
 
+def _of_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with one of the distinct `ids`; few others reach the shuffle.
+
+    A map of WORDS x 64 bits, sent to all tasks, marks the hashes of the ids.
+    """
+    word, bit = f"pmod(shiftright(xxhash64(id), 6), {WORDS})", "cast(xxhash64(id) & 63 as int)"
+    marks = ids.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("mark"))
+    marked = documents.join(F.broadcast(marks), F.expr(f"word = {word} and shiftright(mark, {bit}) & 1 = 1"))
+    return marked.drop("word", "mark").join(ids, "id")
+
+
 def alike(common: np.ndarray, one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
     """Whether intersections of given sizes make sets of given sizes similar, in whole numbers."""
     return 100 * common >= percent * (one + other - common)
@@ -192,7 +205,7 @@ def near_duplicate_groups(frame: DataFrame, id: str = "doc_id", text: str = "tex
     buckets = banded.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("last"), F.count("*").alias("members"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who")).where("pivot < last")
     buckets = buckets.groupBy("pivot", "last", "members", "who").agg(F.min("band").alias("band")).select("band", "pivot", "members")
     members = cut_lineage(banded.join(buckets, "band"), "near-members")
-    sets = cut_lineage(_sets(documents.join(members.select("id").distinct(), "id", "left_semi"), shingle), "near-sets")
+    sets = cut_lineage(_sets(_of_ids(documents, members.select("id").distinct()), shingle), "near-sets")
 
     sizes = members.select(F.col("id").alias("pivot"), F.col("n_shingles").alias("m")).distinct()
     pairs = members.where("id > pivot").select("id", "pivot", "n_shingles").distinct().join(sizes, "pivot").where(f"100 * least(n_shingles, m) >= {percent} * greatest(n_shingles, m)")
