@@ -31,7 +31,7 @@ END, START = CLASSES - 1, CLASSES
 FREQUENT = 1 << 17
 #: Tasks that train at the same time, at most; their models are averaged.
 TRAINERS = 256
-BATCH, NOISE, RATE = 1024, 64, 0.2
+BATCH, NOISE, RATE = 2048, 64, 0.07
 SMOOTHING = 0.1
 
 
