@@ -15,16 +15,16 @@ from shoplake.functions.uuid import canonical_uuid
 
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
 # A whole record: fields separated by commas, each quoted or quote-free.
-RECORD_REGEX = rf"^{_FIELD}(?:,{_FIELD})*+$"
+RECORD_REGEX = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 # One field, each preceded by a comma (the record is prefixed with one).
 FIELD_REGEX = r',("(?:[^"]|"")*+"|[^,"]*+)'
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Date, time, optional fraction, then ' UTC', 'Z', an offset such as +02 / +02:00, or nothing.
 TIMESTAMP_TEXT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"( UTC|Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"( UTC|Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
 
 

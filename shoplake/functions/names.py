@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoplake.schemas import MONTH_TABLE_REGEX
-
 # Month abbreviations of data_YYYY_mon table names, in calendar order.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
@@ -14,11 +12,12 @@ MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "
 def in_month_union(name: Column) -> Column:
     """True when a table name matches data_202?_??? (each ? one arbitrary character).
 
-    Same test as MONTH_TABLE_REGEX, written with plain string functions so the
-    per-row cost stays low on large scans.
+    Written with plain string functions, so the per-row cost stays low on large scans.
     """
-    match = (F.char_length(name) == 13) & name.startswith("data_202") & (F.substring(name, 10, 1) == "_")
-    return F.coalesce(match, F.lit(False))
+    prefix = name.startswith("data_202")
+    match = (F.char_length(name) == 13) & prefix & (F.substring(name, 10, 1) == "_")
+    # The bare prefix beside the null-safe test can be pushed into a Parquet scan.
+    return prefix & F.coalesce(match, F.lit(False))
 
 
 def month_start_of_table(name: Column) -> Column:
@@ -35,4 +34,4 @@ def month_start_of_table(name: Column) -> Column:
 
 def is_plain_identifier(name: Column) -> Column:
     """A letter or underscore, then only letters, digits and underscores."""
-    return F.coalesce(name.rlike(r"^[A-Za-z_][A-Za-z0-9_]*$"), F.lit(False))
+    return F.coalesce(name.rlike(r"^[A-Za-z_][A-Za-z0-9_]*\z"), F.lit(False))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _HEX = "[0-9a-fA-F]"
 _BODY = f"{_HEX}{{8}}-?{_HEX}{{4}}-?{_HEX}{{4}}-?{_HEX}{{4}}-?{_HEX}{{12}}"
 # A UUID in any case, with or without hyphens between the groups, optionally in braces.
-UUID_TEXT_REGEX = rf"^(\{{{_BODY}\}}|{_BODY})$"
+UUID_TEXT_REGEX = rf"^(\{{{_BODY}\}}|{_BODY})\z"
 
 
 def is_uuid_text(col: Column) -> Column:
@@ -16,7 +16,7 @@ def is_uuid_text(col: Column) -> Column:
     return col.rlike(UUID_TEXT_REGEX)
 
 
-_GROUPS = rf"^\{{?({_HEX}{{8}})-?({_HEX}{{4}})-?({_HEX}{{4}})-?({_HEX}{{4}})-?({_HEX}{{12}})\}}?$"
+_GROUPS = rf"^\{{?({_HEX}{{8}})-?({_HEX}{{4}})-?({_HEX}{{4}})-?({_HEX}{{4}})-?({_HEX}{{12}})\}}?\z"
 
 
 def _canonical(col: Column) -> Column:
@@ -24,7 +24,7 @@ def _canonical(col: Column) -> Column:
     return F.lower(F.regexp_replace(col, _GROUPS, "$1-$2-$3-$4-$5"))
 
 
-CANONICAL_UUID_REGEX = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+CANONICAL_UUID_REGEX = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def _is_canonical(col: Column) -> Column:

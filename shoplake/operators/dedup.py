@@ -68,8 +68,9 @@ def flag_repeat_events(df: DataFrame, keys: list[str] = EVENT_KEY, time: str = "
     b = F.floor(us / F.lit(bucket_us))
     edge = us >= (b + 1) * F.lit(bucket_us) - F.lit(tolerance_us)
     # NULL times are never repeats and never precede a timed row, so which group
-    # they land in does not matter: spread them so a hot key cannot pile them up.
-    spread = -1 - F.floor(F.rand(17) * F.lit(NULL_TIME_SPREAD))
+    # they land in does not matter: spread them by a hash of the row, the same on
+    # every attempt of a task, so a hot key cannot pile them up.
+    spread = -1 - F.pmod(F.xxhash64(*df.columns), F.lit(NULL_TIME_SPREAD))
     buckets = F.when(us.isNull(), F.array(spread)).when(edge, F.array(b, b + 1)).otherwise(F.array(b))
     placed = df.select("*", us.alias("_us"), F.posexplode(buckets).alias("_copy", "_b"))
     w = Window.partitionBy(*keys, "_b").orderBy(F.col("_us"), *order)

@@ -44,6 +44,16 @@ def slice_by_id_range(df: DataFrame, start: int = 1, size: int = 100_000, id_col
     return df.where((F.col(id_col) >= F.lit(start)) & (F.col(id_col) < F.lit(start + size)))
 
 
+def delete_rows_by_id(df: DataFrame, ids: DataFrame, id_col: str = "row_id") -> DataFrame:
+    """Rows whose id is not in the first column of `ids`; repeated, unknown and NULL ids delete nothing more."""
+    return df.join(ids.select(F.col(ids.columns[0]).alias(id_col)), id_col, "left_anti").select(df.columns)
+
+
+def keep_rows_by_id(df: DataFrame, ids: DataFrame, id_col: str = "row_id") -> DataFrame:
+    """Rows whose id is in the first column of `ids`, each once however often its id is given."""
+    return df.join(ids.select(F.col(ids.columns[0]).alias(id_col)), id_col, "left_semi").select(df.columns)
+
+
 def max_row_id(df: DataFrame, id_col: str = "row_id", name: str = "max_id") -> DataFrame:
     """One row: the largest id, NULL for an empty input."""
     return df.agg(F.max(F.col(id_col)).cast("long").alias(name))

@@ -147,7 +147,30 @@ def catalog_id_slice(spark: SparkSession, folder: str, start: int = 1, size: int
 
 def max_catalog_row_id(spark: SparkSession, folder: str) -> DataFrame:
     """The highest catalogue row id (the row count), NULL when empty."""
-    return rows.max_row_id(_numbered_catalog(spark, folder))
+    n = F.count(F.lit(1))
+    return tables.catalog_rows(spark, folder).agg(F.when(n > 0, n).alias("max_id"))
+
+
+def delete_catalog_rows_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue without rows that repeat an earlier loaded one; the deleted ids get a table of their own."""
+    wh = Warehouse.for_run(spark, "delete_catalog_rows_by_id")
+    cat = tables.catalog_rows(spark, folder)
+    cols = ["product_id", *ITEM_ATTRS]
+    first = cat.groupBy(*cols).agg(F.min("load_seq").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    first = first.select(*[F.col(c).alias(f"_{c}") for c in cols], "first")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols]
+    wh.write_new("deleted_catalog_ids", cat.join(first, same).where("load_seq > first").select("load_seq"))
+    return rows.delete_rows_by_id(cat, wh.read("deleted_catalog_ids"), "load_seq")
+
+
+def keep_catalog_rows_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The best catalogue row of every product that was bought, written to an items table of its own."""
+    wh = Warehouse.for_run(spark, "keep_catalog_rows_by_id")
+    cat = tables.catalog_rows(spark, folder)
+    bought = kept_events(spark, folder).where((F.col("event_type") == "purchase") & F.col("product_id").isNotNull())
+    ids = items.best_item_per_product(cat).join(bought.select("product_id"), "product_id", "left_semi").select("load_seq")
+    wh.write_new("items", rows.keep_rows_by_id(cat, ids, "load_seq"))
+    return wh.read("items")
 
 
 def next_catalog_row(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,6 +444,14 @@ FROM catalog_rows"""
 
 BEST_ITEM_PER_PRODUCT_SQL = KEPT_AND_FUSED_CTES_SQL + "SELECT * FROM best"
 
+DELETE_CATALOG_ROWS_BY_ID_SQL = """
+SELECT load_seq, product_id, category_id, category_code, brand FROM catalog_rows
+QUALIFY row_number() OVER (PARTITION BY product_id, category_id, category_code, brand ORDER BY load_seq) = 1"""
+
+KEEP_CATALOG_ROWS_BY_ID_SQL = KEPT_AND_FUSED_CTES_SQL + """
+SELECT load_seq, product_id, category_id, category_code, brand FROM catalog_rows
+WHERE load_seq IN (SELECT load_seq FROM best JOIN kept USING (product_id) WHERE event_type = 'purchase')"""
+
 ENRICH_EVENTS_SQL = KEPT_AND_FUSED_CTES_SQL + """
 SELECT e.source_table, e.event_time, e.event_type, e.product_id, e.price, e.user_id, e.user_session,
        b.category_id, b.category_code, b.brand

@@ -49,9 +49,10 @@ def stage_event_records(wh: Warehouse, lines: DataFrame) -> DataFrame:
     if not wh.exists("staged_event_records"):
         # The staged write materialises the checked records; filters then read the table.
         recs = landed.event_file_records(lines, materialize=False).select(
-            "table_name", "path", "line_no", "text", "reason", *EVENT_COLUMNS)
+            "table_name", "path", "line_no", "reason", *EVENT_COLUMNS)
         recs.write.partitionBy("path").parquet(wh.path("staged_event_records"))
-    return wh.read("staged_event_records")
+    # With the schema given, a staging without any record reads as an empty table.
+    return wh.spark.read.schema(f"{landed_record_schema()}, reason string").parquet(wh.path("staged_event_records"))
 
 
 def file_verdicts(staged: DataFrame, files: DataFrame) -> list:
@@ -220,13 +221,14 @@ def build_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The whole build: landed CSV files to the enriched customers table."""
     wh = Warehouse.for_run(spark, "build_customers")
     lines = tables.csv_lines(spark, folder)
-    staged = stage_event_records(wh, lines)
-    load_staged_files(wh, staged, valid_event_files(lines))
+    # Landed tables have a folder of their own: a file may be named like one of this job's tables.
+    month_files = Warehouse(spark, wh.path("_landed"))
+    load_staged_files(month_files, stage_event_records(wh, lines), valid_event_files(lines))
     load_items_table(wh, lines)
-    month_tables = [t for t in wh.tables() if matches_month_pattern(spark, t)]
+    month_tables = [t for t in month_files.tables() if matches_month_pattern(spark, t)]
     wh.create("customers", EVENT)
     if month_tables:
-        union = reduce(DataFrame.unionAll, [wh.read(t).select(*EVENT_COLUMNS) for t in month_tables])
+        union = reduce(DataFrame.unionAll, [month_files.read(t).select(*EVENT_COLUMNS) for t in month_tables])
         wh.append("customers", dedup.canonical_sessions(union))
     wh.replace("customers", dedup.kept_events(wh.read("customers")))
     if wh.exists("items"):

@@ -115,9 +115,12 @@ def top_users_by_events(spark: SparkSession, folder: str, top: int = 10) -> Data
     ev = tables.shop_events(spark, folder)
     total = ev.count()
     per_user = ev.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct(canonical_uuid_or_text(F.col("user_session"))).alias("sessions"))
+        F.count(F.lit(1)).alias("rows"))
     best = per_user.orderBy(F.col("rows").desc(), F.col("user_id").asc()).limit(top)
+    # Sessions are counted for the chosen few only.
+    sessions = ev.join(F.broadcast(best.select("user_id")), "user_id", "left_semi").groupBy("user_id").agg(
+        F.countDistinct(canonical_uuid_or_text(F.col("user_session"))).alias("sessions"))
+    best = best.join(sessions, "user_id")
     w = Window.orderBy(F.col("rows").desc(), F.col("user_id").asc())
     return best.withColumn("rank", F.row_number().over(w).cast("int")).select(
         "rank", "user_id", "rows", "sessions", (F.col("rows") / F.lit(max(total, 1))).alias("share"))

@@ -12,10 +12,6 @@ FUSED_COLUMNS = EVENT_COLUMNS + ITEM_ATTRS
 # Key of a backend repeat: price is deliberately not part of it.
 EVENT_KEY = ["user_id", "user_session", "event_type", "product_id"]
 
-# Month tables that enter the customers union: data_202?_??? with every ? one
-# arbitrary character (so data_202x_tst enters and data_2022_nov_fix does not).
-MONTH_TABLE_REGEX = r"(?s)^data_202._...$"
-
 KNOWN_EVENT_TYPES = ["view", "cart", "remove_from_cart", "purchase"]
 
 PRICE_TYPE = T.DecimalType(8, 2)

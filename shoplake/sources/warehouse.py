@@ -34,9 +34,32 @@ class Warehouse:
         """The warehouse at `root` (to resume a run), or a fresh one for one run of `job`
         inside the shared checkpoint folder."""
         if root:
-            return cls(spark, root)
+            found = cls(spark, root)
+            found.restore_backups()
+            return found
         return cls(spark, f"{checkpoint_dir(spark)}/shoplake/{job}-{uuid.uuid4().hex[:12]}")
 
+    def restore_backups(self) -> None:
+        """Move back what a run that stopped within a swap had moved aside.
+
+        A table or partition is restored only where nothing has taken its place;
+        what is left of the backup is set aside under another name.
+        """
+        root = self._Path(self.root)
+        for found in self._fs.listStatus(root) if self._fs.exists(root) else []:
+            backup = found.getPath().getName()
+            if not backup.startswith("_backup_"):
+                continue
+            name = backup[len("_backup_"):-13]
+            if not self.exists(name):
+                self._rename(backup, name)
+                continue
+            for part in self._fs.listStatus(found.getPath()):
+                part = part.getPath().getName()
+                if "=" in part and not self.exists(f"{name}/{part}"):
+                    self._rename(f"{backup}/{part}", f"{name}/{part}")
+            self._rename(backup, f"_old{backup}")
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

@@ -25,9 +25,6 @@ from shoplake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-FILES_PER_TRIGGER = 1
-
-
 def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Stream the Parquet files of input table `name` (schema taken from the table).
 
@@ -36,7 +33,7 @@ def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+    reader = spark.readStream.schema(schema)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -104,6 +101,8 @@ def _merge_stream(spark: SparkSession, folder: str, job: str, catalog: DataFrame
 def _update_session_totals(wh: Warehouse, batch: DataFrame) -> None:
     """Recompute totals of the sessions a batch touched; keep the others."""
     touched = batch.where(F.col("user_session").isNotNull()).select("user_session").distinct()
+    if not wh.exists("customers"):  # no batch has had a month row yet
+        return
     kept = wh.read("customers").join(touched, "user_session", "left_semi")
     fresh = analytics.session_summary_of(kept)
     if wh.exists("session_totals"):
@@ -142,38 +141,40 @@ def _record_batch_files(wh: Warehouse, batch_id: int, report: list[tuple[str, st
         "overwrite").parquet(wh.path(f"handled_files/batch={batch_id}"))
 
 
-def _handled(wh: Warehouse, batch_id: int) -> set[str]:
-    """Files handled by batches before this one."""
-    if not wh.exists("handled_files"):
-        return set()
-    done = wh.read("handled_files").where(F.col("batch") < batch_id)
-    return {r.path for r in done.select("path").distinct().collect()}
+def _lines_so_far(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Store a batch's lines; give all lines up to now of the files it touches.
+
+    A file's lines may arrive in several batches, so each touched file is judged
+    again as a whole.
+    """
+    batch.select("path", "line_no", "line").write.mode("overwrite").parquet(wh.path(f"landed_lines/batch={batch_id}"))
+    lines = wh.read("landed_lines").where(F.col("batch") <= batch_id).drop("batch")
+    return lines.join(batch.select("path").distinct(), "path", "left_semi")
+
+
+def _latest(records: DataFrame, judged: DataFrame) -> DataFrame:
+    """Of the records of each file, those of the last batch that judged it."""
+    return records.join(judged.groupBy("path").agg(F.max("batch").alias("batch")), ["path", "batch"], "left_semi")
 
 
-def _load_batch_files(wh: Warehouse, batch: DataFrame, batch_id: int) -> list[tuple[str, str, str, int]]:
-    """Parse and load the event files of one batch; files seen in earlier batches are skipped."""
-    recs = landed.event_file_records(batch, materialize=False).select(
-        "table_name", "path", "line_no", "text", "reason", *EVENT_COLUMNS)
+def _load_batch_files(wh: Warehouse, lines: DataFrame, batch_id: int) -> list[tuple[str, str, str, int]]:
+    """Parse and judge the event files with the given lines, and bring their tables up to date."""
+    recs = landed.event_file_records(lines, materialize=False).select(
+        "table_name", "path", "line_no", "reason", *EVENT_COLUMNS)
     recs.write.mode("overwrite").parquet(wh.path(f"staged_event_records/batch={batch_id}"))
     staged = wh.read(f"staged_event_records/batch={batch_id}")
-    skip = _handled(wh, batch_id)
     report = []
-    for v in loading.file_verdicts(staged, loading.valid_event_files(batch)):  # one row per file of the batch
-        if v.path in skip:
-            continue
+    for v in loading.file_verdicts(staged, loading.valid_event_files(lines)):  # one row per file of the batch
         if v.bad:
             log.warning("rejected %s: %d bad records", v.path, v.bad)
-            report.append((v.path, v.table_name, loading.REJECTED, 0))
-            continue
-        report.append((v.path, v.table_name, loading.LOADED, int(v.records)))
-    loaded = {p for p, _, s, _ in report if s == loading.LOADED}
-    accepted = staged.where(F.col("path").isin(*loaded)) if loaded else staged.limit(0)
-    for table in sorted({t for _, t, s, _ in report if s == loading.LOADED}):
-        part = accepted.where(F.col("table_name") == table).select(*EVENT_COLUMNS)
-        part.write.mode("overwrite").parquet(wh.path(f"{table}/batch={batch_id}"))
-    accepted.select("table_name", "path", "line_no", *EVENT_COLUMNS).write.mode("overwrite").parquet(
-        wh.path(f"loaded_records/batch={batch_id}"))
+        report.append((v.path, v.table_name, loading.REJECTED if v.bad else loading.LOADED, 0 if v.bad else int(v.records)))
+    bad = staged.where(F.col("reason").isNotNull()).select("path").distinct()
+    staged.join(bad, "path", "left_anti").select("table_name", "path", "line_no", *EVENT_COLUMNS).write.mode(
+        "overwrite").parquet(wh.path(f"loaded_records/batch={batch_id}"))
     _record_batch_files(wh, batch_id, report)
+    loaded = _latest(wh.read("loaded_records"), wh.read("handled_files")) if report else None
+    for table in sorted({t for _, t, _, _ in report}):
+        Warehouse(wh.spark, wh.path("_landed")).replace(table, loaded.where(F.col("table_name") == table).select(*EVENT_COLUMNS))
     return report
 
 
@@ -181,11 +182,11 @@ def stream_load_landed_files(spark: SparkSession, folder: str, root: str | None
     """Load month files as they land; restarts never load a file twice."""
     wh = Warehouse.for_run(spark, "stream_load_landed_files", root)
     run_to_end(table_stream(spark, folder, "csv_lines"), wh, "load",
-               lambda batch, batch_id: _load_batch_files(wh, batch, batch_id))
+               lambda batch, batch_id: _load_batch_files(wh, _lines_so_far(wh, batch, batch_id), batch_id))
     cols = ["table_name", "path", "line_no", *EVENT_COLUMNS]
     if not wh.exists("loaded_records"):
         return spark.createDataFrame([], loading.landed_record_schema())
-    return wh.read("loaded_records").select(*cols)
+    return _latest(wh.read("loaded_records"), wh.read("handled_files")).select(*cols)
 
 
 def stream_quarantine_bad_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -193,12 +194,14 @@ def stream_quarantine_bad_lines(spark: SparkSession, folder: str, root: str | No
     wh = Warehouse.for_run(spark, "stream_quarantine_bad_lines", root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        loading.bad_records(batch).write.mode("overwrite").parquet(wh.path(f"quarantine/batch={batch_id}"))
+        lines = _lines_so_far(wh, batch, batch_id)
+        loading.bad_records(lines).write.mode("overwrite").parquet(wh.path(f"quarantine/batch={batch_id}"))
 
     run_to_end(table_stream(spark, folder, "csv_lines"), wh, "quarantine", handle)
     if not wh.exists("quarantine"):
         return spark.createDataFrame([], "path string, line_no long, line string, reason string")
-    return wh.read("quarantine").select("path", "line_no", "line", "reason")
+    judged = wh.read("landed_lines").select("path", "batch")
+    return _latest(wh.read("quarantine"), judged).select("path", "line_no", "line", "reason")
 
 
 def stream_build_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -215,7 +218,7 @@ def stream_build_customers(spark: SparkSession, folder: str, root: str | None =
         """Accepted item records numbered in load order, as catalogue rows."""
         if not wh.exists("item_records"):
             return None
-        recs = wh.read("item_records")
+        recs = _latest(wh.read("item_records"), wh.read("landed_lines").select("path", "batch"))
         good = recs.join(recs.where(F.col("reason").isNotNull()).select("path").distinct(), "path", "left_anti")
         numbered = rows.number_rows(
             good, ["path", "line_no"], [F.col("path"), F.floor(F.col("line_no") / F.lit(rows.ROWS_PER_BLOCK))],
@@ -223,9 +226,9 @@ def stream_build_customers(spark: SparkSession, folder: str, root: str | None =
         return numbered.select("load_seq", "product_id", "category_id", "category_code", "brand")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        report = _load_batch_files(wh, batch, batch_id)
-        new_items = landed.item_file_records(batch)
+        lines = _lines_so_far(wh, batch, batch_id)
+        report = _load_batch_files(wh, lines, batch_id)
+        new_items = landed.item_file_records(lines)
         has_items = not new_items.isEmpty()
         if has_items:
             new_items.write.mode("overwrite").parquet(wh.path(f"item_records/batch={batch_id}"))
@@ -240,11 +243,10 @@ def stream_build_customers(spark: SparkSession, folder: str, root: str | None =
                 "day", F.to_date("event_time")), "day",
                 [r.day for r in stored.select("day").distinct().collect()])  # one row per stored day
         if month_tables:
-            new_rows = dedup.canonical_sessions(
-                wh.read("loaded_records").where((F.col("batch") == batch_id) & F.col("table_name").isin(*month_tables))
-                .select(*EVENT_COLUMNS))
-            build.merge_new_rows(wh, str(batch_id), new_rows, catalog)
-        batch.unpersist()
+            loaded = wh.read("loaded_records").where(F.col("table_name").isin(*month_tables))
+            merged = loaded.where(F.col("batch") < batch_id).select("path", "line_no")
+            new_rows = loaded.where(F.col("batch") == batch_id).join(merged, ["path", "line_no"], "left_anti")
+            build.merge_new_rows(wh, str(batch_id), dedup.canonical_sessions(new_rows.select(*EVENT_COLUMNS)), catalog)
 
     run_to_end(table_stream(spark, folder, "csv_lines"), wh, "build", handle)
     if not wh.exists("customers"):
