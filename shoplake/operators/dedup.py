@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.uuid import canonical_uuid_or_text
-from shoplake.operators import segments
 from shoplake.schemas import EVENT_COLUMNS, EVENT_KEY
 
 TOLERANCE_US = 1_000_000
@@ -47,8 +46,12 @@ def _bucketed(df: DataFrame, time: str, bucket_us: int) -> DataFrame:
 
 
 def _with_lookback(timed: DataFrame, tolerance_us: int, bucket_us: int) -> DataFrame:
-    """Add copies of each bucket's last `tolerance` rows to the next bucket, flagged _ghost."""
-    return segments.lookback_rows(timed, tolerance_us, bucket_us)
+    """Add copies of each bucket's last `tolerance` rows to the next bucket, flagged _ghost; one pass over the input."""
+    own = timed.withColumnRenamed("_b", "_own_b")
+    b = F.col("_own_b")
+    edge = F.col("_us") >= (b + 1) * F.lit(bucket_us) - F.lit(tolerance_us)
+    placed = own.select("*", F.posexplode(F.when(edge, F.array(b, b + 1)).otherwise(F.array(b))).alias("_copy", "_b"))
+    return placed.withColumn("_ghost", F.col("_copy") == 1).drop("_copy", "_own_b")
 
 
 def flag_repeat_events(df: DataFrame, keys: list[str] = EVENT_KEY, time: str = "event_time",

@@ -10,15 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.operators import segments
 from shoplake.plans.build import KEPT_AND_FUSED_CTES_SQL, fused_events, kept_events
 from shoplake.schemas import MONEY_TYPE
 
 VISIT_GAP_US = 30 * 60 * 1_000_000
-# Time buckets for visit splitting: at least the gap, so look-back stays one
-# bucket. Six hours bounds what one busy account puts in a task, at the price of
-# copying the last 30 minutes of each bucket (about 8% of rows) as look-back rows.
-VISIT_BUCKET_US = 6 * 3600 * 1_000_000
+# Rows of one user within a minute always share a visit.
+VISIT_CELL_US = 60 * 1_000_000
 
 
 def _count_type(kind: str) -> Column:
@@ -133,27 +130,27 @@ def purchases_without_view(spark: SparkSession, folder: str) -> DataFrame:
     return j.select("user_session", "product_id", "event_time", "user_id", "price")
 
 
-def inactivity_visits(spark: SparkSession, folder: str, gap_us: int = VISIT_GAP_US,
-                      bucket_us: int = VISIT_BUCKET_US) -> DataFrame:
-    """Split each user's activity into visits at gaps of more than 30 minutes."""
+def inactivity_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Split each user's activity into visits at gaps of more than 30 minutes.
+
+    Rows are first aggregated to one-minute cells, so what a window holds of a
+    user is bounded by the time span and not by how busy the account is.
+    """
     e = kept_events(spark, folder).where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    timed = segments.bucket_by_time(e.select("user_id", "user_session", "event_time"), "event_time", bucket_us)
-    w = Window.partitionBy("user_id", "_b").orderBy("_us", "_ghost")
-    flagged = (
-        segments.lookback_rows(timed, gap_us, bucket_us)
-        .withColumn("_start", F.coalesce((F.col("_us") - F.lag("_us").over(w)) > F.lit(gap_us), F.lit(True)))
-        .where(~F.col("_ghost"))
+    us = F.unix_micros("event_time")
+    cells = e.groupBy("user_id", F.floor(us / F.lit(VISIT_CELL_US)).alias("_cell")).agg(
+        F.min(us).alias("_lo"), F.max(us).alias("_hi"), F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("user_id").orderBy("_cell")
+    starts = F.coalesce(F.col("_lo") - F.lag("_hi").over(w) > F.lit(VISIT_GAP_US), F.lit(True))
+    visits = (
+        cells.withColumn("_start", starts.cast("int")).withColumn("_visit", F.sum("_start").over(w))
+        .groupBy("user_id", "_visit")
+        .agg(((F.max("_hi") - F.min("_lo")) / F.lit(1_000_000.0)).alias("_span"), F.sum("_n").alias("_n"))
     )
-    pieces = segments.segment_pieces(flagged, ["user_id"], [F.col("_us")], "_start",
-                                     [F.min("_us").alias("_lo"), F.max("_us").alias("_hi")])
-    visits = segments.assign_owners(pieces, ["user_id"]).groupBy("user_id", "_ob", "_ok").agg(
-        ((F.max("_hi") - F.min("_lo")) / F.lit(1_000_000.0)).alias("_span"))
-    per_user_visits = visits.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("visits"), F.max("_span").alias("longest_visit_seconds"))
-    per_user = e.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"),
-                                        F.countDistinct("user_session").alias("sessions"))
-    return per_user.join(per_user_visits, "user_id").select(
-        "user_id", "visits", "events", "sessions", F.col("longest_visit_seconds").cast("double"))
+    per_user = visits.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("_n").alias("events"), F.max("_span").alias("longest_visit_seconds"))
+    sessions = e.groupBy("user_id").agg(F.countDistinct("user_session").alias("sessions"))
+    return per_user.join(sessions, "user_id").select("user_id", "visits", "events", "sessions", "longest_visit_seconds")
 
 
 def daily_events_by_type(spark: SparkSession, folder: str) -> DataFrame:
