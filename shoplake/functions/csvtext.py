@@ -1,9 +1,9 @@
 """CSV text as Spark columns: split a record into fields and check typed values.
 
 The dialect is the strict one of the month and item loaders: commas separate
-fields; a field is either unquoted (no quote inside) or wrapped in double quotes,
-where a doubled quote stands for one quote and line breaks may appear. An
-unquoted empty field is NULL, a quoted empty field is the empty string.
+fields. A double quote opens quoted text, anywhere in a field, and the next one
+closes it; within it a doubled quote stands for one quote, and commas and line
+breaks are text. An empty field without quotes is NULL, with quotes the empty string.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.uuid import canonical_uuid
 
-_FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
-# A whole record: fields separated by commas, each quoted or quote-free.
+QUOTED_TEXT = r'"((?:[^"]++|"")*+)"'
+_FIELD = r'(?:[^,"]++|"(?:[^"]++|"")*+")*+'
+# A whole record: fields separated by commas.
 RECORD_REGEX = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 # One field, each preceded by a comma (the record is prefixed with one).
-FIELD_REGEX = r',("(?:[^"]|"")*+"|[^,"]*+)'
+FIELD_REGEX = rf",({_FIELD})"
 
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -39,10 +40,9 @@ def raw_fields(record: Column) -> Column:
 
 
 def field_value(raw: Column) -> Column:
-    """Decode one raw field: strip quotes, undouble inner quotes; unquoted empty is NULL."""
-    quoted = raw.startswith('"')
-    unquoted = F.regexp_replace(F.regexp_replace(raw, r'^"|"$', ""), '""', '"')
-    return F.when(quoted, unquoted).when(raw == "", F.lit(None).cast("string")).otherwise(raw)
+    """Decode one raw field: strip quotes, undouble inner quotes; empty without quotes is NULL."""
+    unquoted = F.regexp_replace(F.regexp_replace(raw, QUOTED_TEXT, "$1"), '""', '"')
+    return F.when(raw.contains('"'), unquoted).when(raw == "", F.lit(None).cast("string")).otherwise(raw)
 
 
 def typed_value(text: Column, kind: str) -> Column:
