@@ -230,19 +230,16 @@ def swap_customers_table(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("customers")
 
 
-def _progress(wh: Warehouse, name: str) -> DataFrame | None:
-    return wh.read(name) if wh.exists(name) else None
-
-
 def paged_fuse(wh: Warehouse, events: DataFrame, best_items: DataFrame, page_size: int = PAGE_SIZE,
                max_pages: int | None = None) -> DataFrame:
     """Enrich `events` page by page over row ids, resuming after the last finished page.
 
     Events are numbered once and stored sorted by id, so each page is a range
-    scan; every finished page is appended and recorded in `fuse_progress`.
-    `max_pages` stops after that many pages in this call; a later call resumes.
+    scan. A page is a folder of the table that appears only when complete, so it
+    is also the record that the page is finished, and a stop at any point
+    neither loses nor doubles rows. `max_pages` stops after that many pages in
+    this call; a later call with the same page size resumes.
     """
-    spark = wh.spark
     if not wh.exists("events_numbered"):
         # Any fixed order will do: number by day, then by a hash sub-block of the
         # row, so no task ever numbers more than a small slice of one day.
@@ -252,21 +249,14 @@ def paged_fuse(wh: Warehouse, events: DataFrame, best_items: DataFrame, page_siz
         wh.write_new("events_numbered", numbered.repartitionByRange("event_row_id").sortWithinPartitions("event_row_id"))
     numbered = wh.read("events_numbered")
     max_id = numbered.agg(F.max("event_row_id")).first()[0] or 0
-    done = _progress(wh, "fuse_progress")
-    last = done.agg(F.max("page")).first()[0] if done is not None else None
-    page = 0 if last is None else last + 1
+    open_pages = [p for p in range(-(-max_id // page_size)) if not wh.exists(f"customers/page={p}")]
     items_best = best_items.cache()
-    done_now = 0
-    while page * page_size < max_id and (max_pages is None or done_now < max_pages):
-        lo = page * page_size + 1
-        batch = rows.slice_by_id_range(numbered, lo, page_size, "event_row_id").select(*EVENT_COLUMNS)
-        wh.append("customers", enrich.enrich_events(batch, items_best).select(*FUSED_COLUMNS), FUSED)
-        wh.append("fuse_progress", spark.createDataFrame([(page,)], "page long"))
-        page += 1
-        done_now += 1
+    for page in open_pages[:max_pages]:
+        batch = rows.slice_by_id_range(numbered, page * page_size + 1, page_size, "event_row_id").select(*EVENT_COLUMNS)
+        wh.write_new(f"customers/page={page}", enrich.enrich_events(batch, items_best).select(*FUSED_COLUMNS))
     items_best.unpersist()
     wh.create("customers", FUSED)
-    return wh.read("customers")
+    return wh.read("customers").select(*FUSED_COLUMNS)
 
 
 def paged_fuse_customers(spark: SparkSession, folder: str, page_size: int = PAGE_SIZE, root: str | None = None,

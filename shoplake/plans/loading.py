@@ -1,9 +1,8 @@
 """Loading landed CSV files (given as lines in `csv_lines`) into warehouse tables.
 
-Parsing is strict: one bad record rejects its whole file, and every file is
-appended to its table in its own write, so a rejected file leaves its table as
-it was. All files are parsed in one distributed pass and staged once; the
-per-file appends then read their file's staged partition only.
+Parsing is strict: one bad record rejects its whole file, and every file enters
+its table in a step of its own, so a rejected file leaves its table as it was.
+All files are parsed in one distributed pass and written by one job.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.names import in_month_union
 from shoplake.operators import dedup, enrich, rows
 from shoplake.schemas import EVENT, EVENT_COLUMNS, FUSED, ITEM_COLUMNS
+from shoplake.session import cut_lineage
 from shoplake.sources import landed, tables
 from shoplake.sources.warehouse import Warehouse
 
@@ -44,26 +44,27 @@ def landed_record_schema() -> str:
             "product_id int, price decimal(8,2), user_id long, user_session string")
 
 
-def stage_event_records(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Parse every valid event file once and stage the typed records by path."""
-    if not wh.exists("staged_event_records"):
-        # The staged write materialises the checked records; filters then read the table.
-        recs = landed.event_file_records(lines, materialize=False).select(
-            "table_name", "path", "line_no", "reason", *EVENT_COLUMNS)
-        recs.write.partitionBy("path").parquet(wh.path("staged_event_records"))
-    # With the schema given, a staging without any record reads as an empty table.
-    return wh.spark.read.schema(f"{landed_record_schema()}, reason string").parquet(wh.path("staged_event_records"))
+def stage_event_records(lines: DataFrame) -> DataFrame:
+    """Typed records of every valid event file, parsed once and written down."""
+    recs = landed.event_file_records(lines, materialize=False, open_text=False)
+    return cut_lineage(recs.select("table_name", "path", "line_no", "reason", *EVENT_COLUMNS), "event-records")
+
+
+def accepted_records(staged: DataFrame) -> DataFrame:
+    """The records of the files without a bad record."""
+    bad = staged.where(F.col("reason").isNotNull()).select("path").distinct()
+    return staged.join(bad, "path", "left_anti").select("table_name", "path", "line_no", *EVENT_COLUMNS)
 
 
 def file_verdicts(staged: DataFrame, files: DataFrame) -> list:
-    """Per valid file: path, table_name, records and bad records (one small row per file).
+    """Per valid file: path, table_name, file (a name for its folder), records and bad records.
 
     Files come from discovery, so a header-only file appears with no records.
     """
     counts = staged.groupBy("path").agg(F.count(F.lit(1)).alias("records"), F.count("reason").alias("bad"))
     return (
         files.select("path", "table_name").join(counts, "path", "left")
-        .select("path", "table_name", F.coalesce("records", F.lit(0)).alias("records"),
+        .select("path", "table_name", F.md5("path").alias("file"), F.coalesce("records", F.lit(0)).alias("records"),
                 F.coalesce("bad", F.lit(0)).alias("bad"))
         .orderBy("path").collect()
     )
@@ -73,53 +74,44 @@ def valid_event_files(lines: DataFrame) -> DataFrame:
     return landed.discover_event_files(lines).where("valid").select("path", "table_name")
 
 
-def load_staged_files(wh: Warehouse, staged: DataFrame, files: DataFrame, skip: set[str] | None = None,
-                      on_attempt=None) -> list[tuple[str, str, str, int]]:
-    """Append each accepted, not-skipped file to its table, one write per file.
+def load_staged_files(wh: Warehouse, staged: DataFrame, files: DataFrame) -> list[tuple[str, str, str, int]]:
+    """Add each accepted file to its table; returns (path, table_name, state, rows loaded) per file.
 
-    Returns (path, table_name, state, rows loaded) per file.
+    One job writes the rows of all files, split by file. Each file then enters
+    its table as a folder of its own, in one step, so a stopped load can be
+    repeated: files that are in their table already are left as they are.
     """
-    skip = skip or set()
+    # Blocks of lines spread a large file over tasks, and keep the parts of a small one together.
+    block = F.floor(F.col("line_no") / F.lit(landed.LINES_PER_BLOCK))
+    good = accepted_records(staged).repartition("path", block)
+    written = wh.stage(good.select("table_name", F.md5("path").alias("file"), *EVENT_COLUMNS), "table_name", "file")
     report = []
-    verdicts = {r.path: r for r in file_verdicts(staged, files)}
-    for path in sorted(verdicts):
-        v = verdicts[path]
-        if path in skip:
-            report.append((path, v.table_name, SKIPPED, 0))
-            continue
+    for v in file_verdicts(staged, files):
         if v.bad:
-            log.warning("rejected %s: %d bad records; table %s unchanged", path, v.bad, v.table_name)
-            report.append((path, v.table_name, REJECTED, 0))
-            if on_attempt:
-                on_attempt(path, v.table_name, "failed", None)
+            log.warning("rejected %s: %d bad records; table %s unchanged", v.path, v.bad, v.table_name)
+            report.append((v.path, v.table_name, REJECTED, 0))
             continue
-        part = staged.where(F.col("path") == path).select(*EVENT_COLUMNS)
-        wh.append(v.table_name, part, EVENT)
-        report.append((path, v.table_name, LOADED, int(v.records)))
-        if on_attempt:
-            on_attempt(path, v.table_name, "loaded", int(v.records))
+        part = f"{v.table_name}/file={v.file}"
+        if not wh.exists(part):
+            if v.records:
+                wh.move_in(f"{written}/table_name={v.table_name}/file={v.file}", part)
+            else:
+                wh.write_new(part, wh.spark.createDataFrame([], EVENT))
+        report.append((v.path, v.table_name, LOADED, int(v.records)))
     return report
 
 
-def _accepted_records(staged: DataFrame, report: list[tuple[str, str, str, int]]) -> DataFrame:
-    spark = staged.sparkSession
-    loaded = spark.createDataFrame([(p,) for p, _, s, _ in report if s == LOADED] or [], "path string")
-    return (
-        staged.join(loaded, "path", "left_semi")
-        .select("table_name", "path", "line_no", *EVENT_COLUMNS)
-    )
-
-
 def load_month_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load every valid month file into its table; a file with a bad record loads nothing."""
     wh = Warehouse.for_run(spark, "load_month_files")
-    staged = stage_event_records(wh, tables.csv_lines(spark, folder))
-    report = load_staged_files(wh, staged, valid_event_files(tables.csv_lines(spark, folder)))
-    return _accepted_records(staged, report)
+    lines = tables.csv_lines(spark, folder)
+    staged = stage_event_records(lines)
+    load_staged_files(wh, staged, valid_event_files(lines))
+    return accepted_records(staged)
 
 
 def item_records(lines: DataFrame, names: tuple[str, ...] = ("item.csv",)) -> DataFrame:
-    return landed.item_file_records(lines, names)
+    return landed.item_file_records(lines, names, open_text=False)
 
 
 def load_items_table(wh: Warehouse, lines: DataFrame, table: str = "items") -> DataFrame:
@@ -193,28 +185,32 @@ def resume_month_load(spark: SparkSession, folder: str, root: str | None = None)
     """Restart a stopped month load from the load log; report every valid file's state.
 
     The first run copies the given load log into the warehouse; passing the
-    `root` of that run again continues from the log as it now stands.
+    `root` of that run again continues from the log as it now stands. Only files
+    that the log does not name as loaded are parsed. A file that entered its
+    table just before a stop, and so is missing in the log, is logged by the
+    next run and not loaded again.
     """
     wh = Warehouse.for_run(spark, "resume_month_load", root)
     if not wh.exists("load_log"):
         wh.write_new("load_log", tables.load_log(spark, folder))
     prior = wh.read("load_log")
-    done = {r.path for r in prior.where(F.col("status") == "loaded").select("path").distinct().collect()}
-    staged = stage_event_records(wh, tables.csv_lines(spark, folder))
-    ids = prior.agg(F.max("attempt_id"), F.max("run_id")).first()
-    state = {"attempt": (ids[0] if ids[0] is not None else -1), "run": (ids[1] if ids[1] is not None else -1) + 1}
-
-    def record(path: str, table: str, status: str, loaded_rows: int | None) -> None:
-        state["attempt"] += 1
-        entry = spark.createDataFrame(
-            [(state["attempt"], state["run"], path, table, status, loaded_rows)],
-            "attempt_id long, run_id long, path string, table_name string, status string, rows_loaded long",
-        ).withColumn("started_at", F.current_timestamp()).withColumn("finished_at", F.current_timestamp())
-        wh.append("load_log", entry.select(*prior.columns))
-
-    files = valid_event_files(tables.csv_lines(spark, folder))
-    report = load_staged_files(wh, staged, files, skip=done, on_attempt=record)
-    return spark.createDataFrame(report, "path string, table_name string, state string, rows long")
+    last_attempt, last_run = prior.agg(F.coalesce(F.max("attempt_id"), F.lit(-1)), F.coalesce(F.max("run_id"), F.lit(-1))).first()
+    done = prior.where(F.col("status") == LOADED).select("path").distinct()
+    lines = tables.csv_lines(spark, folder)
+    files = valid_event_files(lines)
+    staged = stage_event_records(lines.join(done, "path", "left_anti"))
+    report = load_staged_files(Warehouse(spark, wh.path("_landed")), staged, files.join(done, "path", "left_anti"))
+    attempts = [
+        (last_attempt + n, last_run + 1, path, table, LOADED if state == LOADED else "failed", count if state == LOADED else None)
+        for n, (path, table, state, count) in enumerate(report, 1)
+    ]
+    entries = spark.createDataFrame(
+        attempts, "attempt_id long, run_id long, path string, table_name string, status string, rows_loaded long")
+    now = F.current_timestamp()
+    wh.append("load_log", entries.withColumn("started_at", now).withColumn("finished_at", now).select(*prior.columns))
+    skipped = files.join(done, "path", "left_semi").select(
+        "path", "table_name", F.lit(SKIPPED).alias("state"), F.lit(0).cast("long").alias("rows"))
+    return skipped.unionByName(spark.createDataFrame(report, skipped.schema))
 
 
 def build_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,7 +219,7 @@ def build_customers(spark: SparkSession, folder: str) -> DataFrame:
     lines = tables.csv_lines(spark, folder)
     # Landed tables have a folder of their own: a file may be named like one of this job's tables.
     month_files = Warehouse(spark, wh.path("_landed"))
-    load_staged_files(month_files, stage_event_records(wh, lines), valid_event_files(lines))
+    load_staged_files(month_files, stage_event_records(lines), valid_event_files(lines))
     load_items_table(wh, lines)
     month_tables = [t for t in month_files.tables() if matches_month_pattern(spark, t)]
     wh.create("customers", EVENT)

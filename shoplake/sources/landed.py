@@ -61,13 +61,14 @@ def item_files(lines: DataFrame, names: tuple[str, ...] = ("item.csv",)) -> Data
     )
 
 
-def split_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+def split_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK, open_text: bool = True) -> DataFrame:
     """Group physical lines into CSV records.
 
     Input: path, line_no, line (rows repeated at one path and line_no are copies).
     Output: path, line_no (first line of the record), text (its lines joined by
     a line break), n_lines, closed (False when a quote is still open at the end
-    of the file).
+    of the file). Such an open record runs from its quote to the end of the file;
+    without `open_text` its text is left empty, so no task holds the rest of a file.
     """
     blk = F.floor(F.col("line_no") / F.lit(lines_per_block))
     base = lines.select("path", "line_no", "line").withColumn("_blk", blk)
@@ -99,7 +100,9 @@ def split_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> D
                                                 F.lit(0)) % 2).cast("int"))
         .withColumn("_bstart", F.when(F.col("_carry") == 0, F.col("_b0")).otherwise(F.col("_b1")))
         .withColumn("_before", F.max("_bstart").over(bw.rowsBetween(Window.unboundedPreceding, -1)))
-        .select("path", "_blk", "_carry", "_before")
+        .withColumn("_open", (F.sum("_tot").over(Window.partitionBy("path")) % 2) == 1)
+        .withColumn("_last", F.max("_bstart").over(Window.partitionBy("path")))
+        .select("path", "_blk", "_carry", "_before", F.when(F.col("_open"), F.col("_last")).alias("_open_rec"))
     )
     tagged = (
         scanned.join(blocks, ["path", "_blk"])
@@ -112,12 +115,15 @@ def split_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> D
         "path", "line_no", F.col("line").alias("text"), F.lit(1).cast("long").alias("n_lines"),
         F.lit(True).alias("closed"),
     )
+    part = F.struct("line_no", "line")
+    if not open_text:
+        part = F.when(~F.col("_rec").eqNullSafe(F.col("_open_rec")), part)
     # Only the rare lines of multi-line records are grouped (a small shuffle).
     multi = (
         tagged.where(~one_line)
         .groupBy("path", F.col("_rec").alias("line_no"))
         .agg(
-            F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
+            F.sort_array(F.collect_list(part)).alias("_parts"),
             F.count(F.lit(1)).alias("n_lines"),
             (F.sum("_q") % 2 == 0).alias("closed"),
         )
@@ -142,7 +148,7 @@ def check_records(records: DataFrame, fields: list[tuple[str, str]], materialize
         "_count_ok", F.coalesce(F.size("_raw") == n, F.lit(False)))
     decoded = [csvtext.field_value(F.try_element_at(F.col("_raw"), F.lit(i + 1))).alias(f"_t{i}") for i in range(n)]
     shaped = shaped.select("*", *decoded)
-    reason = F.when(F.col("text") == "", F.lit("blank")).when(~F.col("_count_ok"), F.lit("field_count"))
+    reason = F.when(F.col("closed") & (F.col("text") == ""), F.lit("blank")).when(~F.col("_count_ok"), F.lit("field_count"))
     for i, (name, kind) in enumerate(fields):
         reason = reason.when(~csvtext.value_ok(F.col(f"_t{i}"), kind), F.lit(name))
     typed = [
@@ -157,16 +163,16 @@ def check_records(records: DataFrame, fields: list[tuple[str, str]], materialize
     return cut_lineage(checked, "checked-records")
 
 
-def event_file_records(lines: DataFrame, materialize: bool = True) -> DataFrame:
+def event_file_records(lines: DataFrame, materialize: bool = True, open_text: bool = True) -> DataFrame:
     """Typed records of every valid event file, with table_name and reason."""
     files = discover_event_files(lines).where("valid").select("path", "table_name")
     chosen = lines.join(files.select("path"), "path", "left_semi")
-    recs = check_records(split_records(chosen), EVENT_FIELDS, materialize)
+    recs = check_records(split_records(chosen, open_text=open_text), EVENT_FIELDS, materialize)
     return recs.join(files, "path")
 
 
-def item_file_records(lines: DataFrame, names: tuple[str, ...] = ("item.csv",)) -> DataFrame:
+def item_file_records(lines: DataFrame, names: tuple[str, ...] = ("item.csv",), open_text: bool = True) -> DataFrame:
     """Typed records of the chosen item files, with reason."""
     files = item_files(lines, names)
     chosen = lines.join(files, "path", "left_semi")
-    return check_records(split_records(chosen), ITEM_FIELDS)
+    return check_records(split_records(chosen, open_text=open_text), ITEM_FIELDS)

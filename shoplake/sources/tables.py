@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from shoplake.session import configure
 
@@ -24,8 +25,34 @@ def catalog_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed CSV files, one physical line per row."""
-    return read_table(spark, folder, "csv_lines")
+    """Landed CSV files, one physical line per row; where no such table is kept, the files under `folder`."""
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/csv_lines.parquet")
+    if table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(table):
+        return read_table(spark, folder, "csv_lines")
+    return csv_file_lines(spark, folder)
+
+
+def csv_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all files under `folder` with '.csv' in their name: path within it, line_no (from 1), line.
+
+    Spark reads a large file in parts. Lines are numbered within their part, and
+    the sizes of the parts before it give where a part begins.
+    """
+    configure(spark)
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toUri().getRawPath()
+    inner = F.split(F.col("_metadata.file_path"), rf"\Q{root}/\E", 2)[1]
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv*").text(folder)
+    lines = files.select(
+        F.url_decode(F.replace(inner, F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"))
+    earlier = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("path", "part").agg(F.count(F.lit(1)).alias("size")).select(
+        "path", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("path", "part").orderBy("at"))
+    return lines.withColumn("within", within).join(parts, ["path", "part"]).select(
+        "path", (F.col("before") + F.col("within")).alias("line_no"), "line")
 
 
 def load_log(spark: SparkSession, folder: str) -> DataFrame:

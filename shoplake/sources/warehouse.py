@@ -48,16 +48,19 @@ class Warehouse:
         root = self._Path(self.root)
         for found in self._fs.listStatus(root) if self._fs.exists(root) else []:
             backup = found.getPath().getName()
-            if not backup.startswith("_backup_"):
+            if backup.startswith("_backup_"):
+                name = backup[len("_backup_"):-13]
+                if not self.exists(name):
+                    self._rename(backup, name)
+                    continue
+            elif backup.startswith("_partitions_"):
+                name = backup[len("_partitions_"):-13]
+                for part in self._fs.listStatus(found.getPath()):
+                    part = part.getPath().getName()
+                    if not self.exists(f"{name}/{part}"):
+                        self._rename(f"{backup}/{part}", f"{name}/{part}")
+            else:
                 continue
-            name = backup[len("_backup_"):-13]
-            if not self.exists(name):
-                self._rename(backup, name)
-                continue
-            for part in self._fs.listStatus(found.getPath()):
-                part = part.getPath().getName()
-                if "=" in part and not self.exists(f"{name}/{part}"):
-                    self._rename(f"{backup}/{part}", f"{name}/{part}")
             self._rename(backup, f"_old{backup}")
 
     def path(self, name: str) -> str:
@@ -87,9 +90,22 @@ class Warehouse:
         self.spark.createDataFrame([], schema).write.parquet(self.path(name))
         return True
 
+    def stage(self, df: DataFrame, *columns: str) -> str:
+        """Write rows to a new folder, with a subfolder per value of `columns`; returns its name."""
+        name = self._scratch("staging", "rows")
+        df.write.partitionBy(*columns).parquet(self.path(name))
+        return name
+
+    def move_in(self, staged: str, name: str) -> None:
+        """Make a staged folder a table, or a part of one (`table/column=value`), in one step."""
+        self._fs.mkdirs(self._Path(self.path(name)).getParent())
+        self._rename(staged, name)
+
     def write_new(self, name: str, df: DataFrame) -> None:
-        """Write a table that must not exist yet."""
-        df.write.mode("errorifexists").parquet(self.path(name))
+        """Write a table, or a part of one, that must not exist yet; it appears only when complete."""
+        if self.exists(name):
+            raise FileExistsError(f"table {name} already exists")
+        self.move_in(self.stage(df), name)
 
     def append(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> None:
         """Append rows by position, creating the table if absent.
@@ -138,7 +154,7 @@ class Warehouse:
         fails), and listed partitions without new rows are removed. Other
         partitions are not touched.
         """
-        staging, backup = self._scratch("staging", name), self._scratch("backup", name)
+        staging, backup = self._scratch("staging", name), self._scratch("partitions", name)
         df.write.mode("errorifexists").partitionBy(column).parquet(self.path(staging))
         self._mkdirs(name)
         self._mkdirs(backup)

@@ -159,7 +159,7 @@ def _latest(records: DataFrame, judged: DataFrame) -> DataFrame:
 
 def _load_batch_files(wh: Warehouse, lines: DataFrame, batch_id: int) -> list[tuple[str, str, str, int]]:
     """Parse and judge the event files with the given lines, and bring their tables up to date."""
-    recs = landed.event_file_records(lines, materialize=False).select(
+    recs = landed.event_file_records(lines, materialize=False, open_text=False).select(
         "table_name", "path", "line_no", "reason", *EVENT_COLUMNS)
     recs.write.mode("overwrite").parquet(wh.path(f"staged_event_records/batch={batch_id}"))
     staged = wh.read(f"staged_event_records/batch={batch_id}")
@@ -228,7 +228,7 @@ def stream_build_customers(spark: SparkSession, folder: str, root: str | None =
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = _lines_so_far(wh, batch, batch_id)
         report = _load_batch_files(wh, lines, batch_id)
-        new_items = landed.item_file_records(lines)
+        new_items = landed.item_file_records(lines, open_text=False)
         has_items = not new_items.isEmpty()
         if has_items:
             new_items.write.mode("overwrite").parquet(wh.path(f"item_records/batch={batch_id}"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.plans import analytics, build, loading
+from shoplake.sources import tables
 from shoplake.streaming import jobs
 
 HEADER = "event_time,event_type,product_id,price,user_id,user_session"
@@ -53,6 +54,27 @@ def test_without_event_records_the_build_is_empty(spark, tmp_path, files):
     assert built.count() == 0 and len(built.columns) == 9
 
 
+def test_a_folder_of_csv_files_loads_like_its_lines(spark, tmp_path):
+    second = EVENT.format(2).replace("view", '"vi\new"')
+    files = {"events/b 1+/data_2022_nov.csv": [HEADER, *map(EVENT.format, range(200))],
+             "events/b1/data_2022_dec.csv": [HEADER, *second.split("\n"), EVENT.format(3)],
+             "events/b1/data_2023_jan.csv": [HEADER, "too,few"],
+             "items/b1/item.csv": ["product_id,category_id,category_code,brand", "1,2,a.b,c", "2,3,,d"]}
+    for path, lines in files.items():
+        file = tmp_path / "files" / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("\n".join(lines) + "\n")
+    lines = landed(spark, tmp_path / "lines", files)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")  # several parts a file
+    try:
+        same(tables.csv_lines(spark, f"{tmp_path}/files"), tables.csv_lines(spark, lines))
+        same(loading.load_month_files(spark, f"{tmp_path}/files"), loading.load_month_files(spark, lines))
+        same(loading.build_customers(spark, f"{tmp_path}/files"), loading.build_customers(spark, lines))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
 def test_a_landed_customers_file_stays_out_of_the_build(spark, tmp_path):
     files = {"events/b1/customers.csv": [HEADER, EVENT.format(1)], "events/b1/data_2022_nov.csv": [HEADER, EVENT.format(2)]}
     assert [r.product_id for r in loading.build_customers(spark, landed(spark, tmp_path, files)).collect()] == [2]

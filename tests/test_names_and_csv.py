@@ -51,6 +51,23 @@ def test_records_span_lines_and_blocks(spark):
     assert by[2].brand == "x\ny" and by[4].brand == "" and by[4].category_id is None and by[5].brand == 'a"b'
 
 
+def test_quotes_may_open_anywhere_in_a_field(spark):
+    # Item rows below are made up for the test.
+    fields = {'a"b,c"d': "ab,cd", '"x"y': "xy", 'p""q': "pq", '""""': '"', '"s""t"u"v"': 's"tuv', '""': "", "": None, '"' + "z," * 9000 + '"': "z," * 9000}
+    lines = ["product_id,category_id,category_code,brand", *(f"1,2,{f},b" for f in fields)]
+    got = landed.check_records(landed.split_records(lines_df(spark, {"items/b0/item.csv": lines})), landed.ITEM_FIELDS)
+    assert [(r.reason, r.category_code) for r in got.orderBy("line_no").collect()] == [(None, v) for v in fields.values()]
+
+
+def test_text_after_an_open_quote_is_not_gathered(spark):
+    # Item rows below are made up for the test.
+    lines = ["product_id,category_id,category_code,brand", "1,2,a,b", '3,4,"a', 'b",c', '5,6,"open', "7,8,a,b", "9,9,a,b"]
+    recs = landed.split_records(lines_df(spark, {"items/b0/item.csv": lines}), lines_per_block=2, open_text=False)
+    got = landed.check_records(recs, landed.ITEM_FIELDS).orderBy("line_no").collect()
+    assert [(r.line_no, r.text, r.n_lines, r.reason) for r in got] == [
+        (2, "1,2,a,b", 1, None), (3, '3,4,"a\nb",c', 2, None), (5, "", 3, "field_count")]
+
+
 def test_event_values_and_reasons(spark):
     # Event rows below are made up for the test.
     s = "aaaaaaaa-0000-4000-8000-000000000001"
