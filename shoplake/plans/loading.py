@@ -23,6 +23,8 @@ from shoplake.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 LOADED, REJECTED, SKIPPED = "loaded", "rejected", "skipped"
+# Item files whose records are checked; only the first kind is loaded.
+ITEM_FILE_NAMES = ("item.csv", "item_old.csv")
 
 
 def discover_event_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +147,7 @@ def load_item_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 def bad_records(lines: DataFrame) -> DataFrame:
     """Every record strict loading rejects: path, line_no, line, reason."""
     ev = landed.event_file_records(lines)
-    it = landed.item_file_records(lines, ("item.csv", "item_old.csv"))
+    it = landed.item_file_records(lines, ITEM_FILE_NAMES)
     cols = ["path", "line_no", F.col("text").alias("line"), "reason"]
     return ev.where(F.col("reason").isNotNull()).select(*cols).unionByName(
         it.where(F.col("reason").isNotNull()).select(*cols))
@@ -162,13 +164,14 @@ def csv_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: lines, records, bad records and which loader takes it."""
     lines = tables.csv_lines(spark, folder)
     counts = lines.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
-    recs = (
-        landed.split_records(lines).where(F.col("line_no") != 1)
-        .groupBy("path").agg(F.count(F.lit(1)).alias("records"))
-    )
-    events = landed.discover_event_files(lines).where("valid").select("path", F.lit("events").alias("_ev"))
+    split = cut_lineage(landed.split_records(lines, open_text=False), "records")
+    recs = split.where(F.col("line_no") != 1).groupBy("path").agg(F.count(F.lit(1)).alias("records"))
+    events = valid_event_files(lines).select("path", F.lit("events").alias("_ev"))
     items_ = landed.item_files(lines).select("path", F.lit("items").alias("_it"))
-    bad = bad_records(lines).groupBy("path").agg(F.count(F.lit(1)).alias("_bad"))
+    kinds = [(events, landed.EVENT_FIELDS), (landed.item_files(lines, ITEM_FILE_NAMES), landed.ITEM_FIELDS)]
+    checked = [landed.check_records(split.join(files, "path", "left_semi"), fields, materialize=False).select("path", "reason")
+               for files, fields in kinds]
+    bad = reduce(DataFrame.unionByName, checked).groupBy("path").agg(F.count("reason").alias("_bad"))
     loader = F.coalesce(F.col("_ev"), F.col("_it"), F.lit("none"))
     return (
         counts.join(recs, "path", "left").join(events, "path", "left").join(items_, "path", "left")

@@ -1,8 +1,12 @@
 """Whole jobs on the small tables: laws the outputs must obey."""
 
+import bisect
+import math
+
 from pyspark.sql import functions as F
 
 from shoplake.plans import analytics, approx, build, loading, models, quality
+from shoplake.schemas import CATALOG_ROW
 from shoplake.streaming import jobs as streams
 
 
@@ -73,8 +77,34 @@ def test_estimates_within_bounds(spark, data_root):
     total = views.count()
     counts = {r.product_id: r[1] for r in views.groupBy("product_id").count().collect()}
     assert {r.product_id for r in heavy} == {p for p, n in counts.items() if n >= 0.01 * total}
-    q = approx.approx_price_quantiles_by_category(spark, folder).collect()
-    assert all(r.p50 <= r.p90 for r in q)
+    exact = {r.d: r.n for r in e.groupBy(F.to_date("event_time").alias("d")).agg(
+        F.countDistinct("user_session").alias("n")).collect()}
+    days = approx.approx_distinct_sessions_by_day(spark, folder).collect()
+    assert {r.day for r in days} == exact.keys()
+    assert all(abs(r.sessions_estimate - exact[r.day]) <= max(1, 0.03 * exact[r.day]) for r in days)
+
+
+def test_price_quantiles_within_one_percent_of_their_rank(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    prices = {}
+    for r in build.fused_events(spark, folder).where("event_type = 'view' AND price IS NOT NULL").collect():
+        prices.setdefault(r.category_code, []).append(r.price)
+    got = approx.approx_price_quantiles_by_category(spark, folder).collect()
+    assert {r.category_code: r.views for r in got} == {c: len(p) for c, p in prices.items()}
+    for r in got:
+        ranked = sorted(prices[r.category_code])
+        for q, value in ((0.5, r.p50), (0.9, r.p90)):
+            rank, off = math.ceil(q * len(ranked)), max(1, 0.01 * len(ranked))
+            first, last = bisect.bisect_left(ranked, value) + 1, bisect.bisect_right(ranked, value)
+            assert first <= last and first <= rank + off and last >= rank - off
+
+
+def test_brand_variants_differ_in_case_or_outer_space_only(spark, tmp_path):
+    brands = ["Acme", "acme ", "\u00a0ACME", "acme ", "a cme", "\u00c4rla", "\u00e4rla", "solo", "solo", " ", "", None]
+    spark.createDataFrame([(n, 1, None, None, b) for n, b in enumerate(brands)], CATALOG_ROW).write.parquet(
+        f"{tmp_path}/catalog_rows.parquet")
+    got = {tuple(r) for r in quality.brand_text_variants(spark, str(tmp_path)).collect()}
+    assert got == {("acme", 3, 4), ("\u00e4rla", 2, 2)}
 
 
 def test_propensity_ranks_buyers_first(spark, data_root):
