@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.functions.names import in_month_union
 from shoplake.operators import dedup, enrich, items, rows
@@ -279,56 +280,69 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how)
 
 
-def merge_new_rows(wh: Warehouse, label: str, new_rows: DataFrame, catalog: DataFrame | None = None,
-                   raw_table: str = "customers_raw", kept_table: str = "customers") -> None:
-    """Merge new event rows into the kept (optionally enriched) table, rewriting only what can change.
+def on_days(days: list) -> Column:
+    """Whether the column `day` is one of the given days; None stands for rows without a time."""
+    dated = [d for d in days if d is not None]
+    found = F.col("day").isin(*dated) if dated else F.lit(False)
+    return found | F.col("day").isNull() if None in days else found
+
+
+def stored_customers(wh: Warehouse, columns: T.StructType = FUSED) -> DataFrame:
+    """The table `customers` and its `day`, also when all its rows have been taken away."""
+    schema = T.StructType([*columns.fields, T.StructField("day", T.DateType())])
+    return wh.spark.read.schema(schema).parquet(wh.path("customers"))
+
+
+def merge_new_rows(wh: Warehouse, label: str, new_rows: DataFrame, catalog: DataFrame | None = None) -> None:
+    """Store new event rows and bring the kept (optionally enriched) table `customers` up to date.
 
-    A row's repeat flag depends only on the row just before it in its key, so
-    inserting a row can change only its own flag and those of its key's rows at
-    most the tolerance after it. Both the raw rows and the kept table are
-    partitioned by UTC event day: only the days of the new rows (and the next
-    day when a new row lies within the tolerance of midnight) are recomputed,
-    from the raw rows of the touched keys in those days plus the day before as
-    context, and swapped in partition by partition. Raw rows are stored per
-    day and `label`, so merging the same label again overwrites rather than
-    duplicates. NULL-time rows live in their own partition and are always kept.
+    Raw rows are stored per UTC event day and `label`, so merging the same label
+    again overwrites rather than duplicates.
     """
-    spark = wh.spark
-    tol = F.expr(f"INTERVAL {dedup.TOLERANCE_US} MICROSECONDS")
     new = new_rows.select(*EVENT_COLUMNS)
     (new.withColumn("day", F.to_date("event_time")).withColumn("part", F.lit(str(label)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "part").parquet(wh.path(raw_table)))
+     .partitionBy("day", "part").parquet(wh.path("customers_raw")))
+    refresh_kept(wh, new, wh.read("customers_raw"), catalog)
+
+
+def refresh_kept(wh: Warehouse, changed: DataFrame, raw: DataFrame, catalog: DataFrame | None = None) -> None:
+    """Bring `customers` up to date after rows were added to or removed from `raw`, rewriting only what can change.
+
+    `changed` holds the added and removed rows, `raw` all rows as they now stand,
+    with their UTC event `day`. A row's repeat flag depends only on the row just
+    before it in its key, so a change can only touch its own flag and those of
+    its key's rows at most the tolerance after it. The kept table is partitioned
+    by day: only the days of the changed rows (and the next day when one lies
+    within the tolerance of midnight) are recomputed, from the raw rows of the
+    touched keys in those days plus the day before as context, and swapped in
+    partition by partition. Rows without a time live in their own partition and
+    are always kept.
+    """
+    tol = F.expr(f"INTERVAL {dedup.TOLERANCE_US} MICROSECONDS")
     t = F.col("event_time")
     days_col = F.array_distinct(F.array(F.to_date(t), F.to_date(t + tol)))
-    days = sorted({r.d for r in new.select(F.explode_outer(days_col).alias("d")).distinct().collect()},
-                  key=lambda d: (d is None, d))  # at most one row per calendar day, plus NULL
+    # At most one row per calendar day, plus None.
+    days = [r.d for r in changed.select(F.explode_outer(days_col).alias("d")).distinct().collect()]
     if not days:
         return
-    dated = [d for d in days if d is not None]
-    context = sorted(set(dated) | {d - dt.timedelta(days=1) for d in dated})
-    wanted = F.col("day").isin(*context) if context else F.lit(False)
-    if None in days:
-        wanted = wanted | F.col("day").isNull()
-    raw = spark.read.parquet(wh.path(raw_table)).where(wanted).select(*EVENT_COLUMNS)
-    touched = new.select(*EVENT_KEY).distinct()
-    affected = _null_safe_join(raw, touched, EVENT_KEY, "left_semi")
-    rebuilt = dedup.remove_repeat_events(affected, ties=["price"])
+    dated = {d for d in days if d is not None}
+    context = sorted(dated | {d - dt.timedelta(days=1) for d in dated})
+    # The plain bounds reach the Parquet scan also where `day` is computed.
+    in_time = t.isNull() | ((t >= F.lit(context[0])) & (t < F.lit(context[-1] + dt.timedelta(days=1)))) if context else t.isNull()
+    near = raw.where(in_time & on_days([*context, *([None] if None in days else [])])).select(*EVENT_COLUMNS)
+    touched = changed.select(*EVENT_KEY).distinct()
+    rebuilt = dedup.remove_repeat_events(_null_safe_join(near, touched, EVENT_KEY, "left_semi"), ties=["price"])
     if catalog is not None:
         rebuilt = enrich.fuse_customers(rebuilt, catalog)
-    in_days = F.col("day").isin(*dated) if dated else F.lit(False)
-    if None in days:
-        in_days = in_days | F.col("day").isNull()
-    rebuilt = rebuilt.withColumn("day", F.to_date("event_time")).where(in_days)
-    if wh.exists(kept_table):
-        old = wh.read(kept_table).where(in_days)
-        result = _null_safe_join(old, touched, EVENT_KEY, "left_anti").unionByName(rebuilt)
-    else:
-        result = rebuilt
+    result = rebuilt.withColumn("day", F.to_date("event_time")).where(on_days(days))
+    if wh.exists("customers"):
+        old = stored_customers(wh, EVENT if catalog is None else FUSED).where(on_days(days))
+        result = _null_safe_join(old, touched, EVENT_KEY, "left_anti").unionByName(result)
     # Range-partitioning by time makes each task write one or two day folders of
     # the kept table (read again by every later merge), while a large day still
     # spreads over many tasks.
-    wh.replace_partitions(kept_table, result.repartitionByRange("day", "event_time"), "day", days)
+    wh.replace_partitions("customers", result.repartitionByRange("day", "event_time"), "day", days)
 
 
 def merge_month(wh: Warehouse, month: str, new_rows: DataFrame, catalog: DataFrame) -> None:

@@ -72,9 +72,12 @@ def cut_lineage(df: DataFrame, tag: str) -> DataFrame:
     Later steps start from the written files: the plan above is computed once
     (a reliable RDD checkpoint would compute it twice without a cache), lost
     executors do not trigger recomputation, and filters cannot be pushed back
-    into the expensive expressions that produced the columns.
+    into the expensive expressions that produced the columns. The files are
+    deleted when the application ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/shoplake-cuts/{tag}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(made)
     return spark.read.parquet(path)

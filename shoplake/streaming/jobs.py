@@ -91,23 +91,20 @@ def _merge_stream(spark: SparkSession, folder: str, job: str, catalog: DataFrame
         batch = batch.persist()
         build.merge_new_rows(wh, str(batch_id), batch, catalog)
         if with_sessions:
-            _update_session_totals(wh, batch)
+            _update_session_totals(wh, batch, batch_id)
         batch.unpersist()
 
     run_to_end(_month_rows(table_stream(spark, folder, "shop_events")), wh, job, handle)
     return wh
 
 
-def _update_session_totals(wh: Warehouse, batch: DataFrame) -> None:
-    """Recompute totals of the sessions a batch touched; keep the others."""
+def _update_session_totals(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Write new totals of the sessions a batch touched; those of earlier batches stay as they are."""
     touched = batch.where(F.col("user_session").isNotNull()).select("user_session").distinct()
     if not wh.exists("customers"):  # no batch has had a month row yet
         return
     kept = wh.read("customers").join(touched, "user_session", "left_semi")
-    fresh = analytics.session_summary_of(kept)
-    if wh.exists("session_totals"):
-        fresh = wh.read("session_totals").join(touched, "user_session", "left_anti").unionByName(fresh)
-    wh.replace("session_totals", fresh)
+    analytics.session_summary_of(kept).write.mode("overwrite").parquet(wh.path(f"session_totals/batch={batch_id}"))
 
 
 def stream_remove_repeat_events(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -131,9 +128,11 @@ def stream_fuse_events(spark: SparkSession, folder: str, root: str | None = None
 def stream_session_totals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Per-session totals, updated when a session's kept rows change."""
     wh = _merge_stream(spark, folder, "stream_session_totals", None, with_sessions=True, root=root)
-    if wh.exists("session_totals"):
-        return wh.read("session_totals")
-    return analytics.session_summary_of(spark.createDataFrame([], build.EVENT))
+    if not wh.exists("session_totals"):
+        return analytics.session_summary_of(spark.createDataFrame([], build.EVENT))
+    totals = wh.read("session_totals")
+    row = F.struct(*(c for c in totals.columns if c != "batch"))
+    return totals.groupBy("user_session").agg(F.max_by(row, "batch").alias("newest")).select("newest.*")
 
 
 def _record_batch_files(wh: Warehouse, batch_id: int, report: list[tuple[str, str, str, int]]) -> None:
@@ -207,10 +206,9 @@ def stream_quarantine_bad_lines(spark: SparkSession, folder: str, root: str | No
 def stream_build_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep the enriched customers table current as month and item files land.
 
-    Event files are loaded once each; their kept rows are merged into
-    `customers` day partition by day partition with the current catalogue.
-    When an item file lands, every event's attributes may change, so the
-    stored events are enriched again from the new catalogue.
+    Rows that a batch adds to the accepted files, or takes away because a file
+    turned out bad, change `customers` day partition by day partition. When an
+    item file lands, the days with events of its products are enriched again.
     """
     wh = Warehouse.for_run(spark, "stream_build_customers", root)
 
@@ -235,23 +233,24 @@ def stream_build_customers(spark: SparkSession, folder: str, root: str | None =
         catalog = catalogue()
         if catalog is None:
             catalog = spark.createDataFrame([], build.CATALOG_ROW)
-        loaded_tables = {t for _, t, s, _ in report if s == loading.LOADED}
-        month_tables = [t for t in loaded_tables if loading.matches_month_pattern(spark, t)]
+        touched = lines.select("path").distinct()
         if has_items and wh.exists("customers"):
-            stored = wh.read("customers")
-            wh.replace_partitions("customers", enrich.fuse_customers(stored, catalog).withColumn(
-                "day", F.to_date("event_time")), "day",
-                [r.day for r in stored.select("day").distinct().collect()])  # one row per stored day
-        if month_tables:
-            loaded = wh.read("loaded_records").where(F.col("table_name").isin(*month_tables))
-            merged = loaded.where(F.col("batch") < batch_id).select("path", "line_no")
-            new_rows = loaded.where(F.col("batch") == batch_id).join(merged, ["path", "line_no"], "left_anti")
-            build.merge_new_rows(wh, str(batch_id), dedup.canonical_sessions(new_rows.select(*EVENT_COLUMNS)), catalog)
+            products = wh.read("item_records").join(touched, "path", "left_semi").select("product_id").distinct()
+            stored = build.stored_customers(wh)
+            days = [r.day for r in stored.join(products, "product_id", "left_semi").select("day").distinct().collect()]
+            enriched = enrich.fuse_customers(stored.where(build.on_days(days)), catalog)
+            wh.replace_partitions("customers", enriched.withColumn("day", F.to_date("event_time")), "day", days)
+        if report:
+            loaded = dedup.canonical_sessions(wh.read("loaded_records").where(in_month_union(F.col("table_name"))))
+            # The touched files' rows as they are now and as they were merged before.
+            changed = loaded.join(touched, "path", "left_semi")
+            now = _latest(loaded, wh.read("handled_files")).withColumn("day", F.to_date("event_time"))
+            build.refresh_kept(wh, changed, now, catalog)
 
     run_to_end(table_stream(spark, folder, "csv_lines"), wh, "build", handle)
     if not wh.exists("customers"):
         return spark.createDataFrame([], build.FUSED)
-    return wh.read("customers").select(*FUSED_COLUMNS)
+    return build.stored_customers(wh).select(*FUSED_COLUMNS)
 
 
 # Reference statement (DuckDB) of what the per-minute stream ends with.

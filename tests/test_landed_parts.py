@@ -48,6 +48,26 @@ def test_a_file_is_judged_again_when_more_of_it_lands(spark, tmp_path):
     assert jobs.stream_load_landed_files(spark, folder, root=f"{folder}/warehouse").count() == 0
 
 
+def test_streamed_customers_follow_every_arrival(spark, tmp_path):
+    nov, jan, item = "events/b1/data_2022_nov.csv", "events/b1/data_2023_jan.csv", "items/b1/item.csv"
+    later = EVENT.replace("2022-11-01 10:00:00", "2022-11-02 00:00:00")
+    arrivals = [
+        [(nov, 1, HEADER), (nov, 2, EVENT.format(1)), (nov, 3, later.format(2))],
+        [(item, 1, "product_id,category_id,category_code,brand"), (item, 2, "2,5,a.b,c")],
+        [(jan, 1, HEADER), (jan, 2, EVENT.replace("10:00:00", "10:00:01").format(1)), (nov, 4, later.format(3))],
+        [(nov, 5, "too,few")],  # a repeat in the other file now counts
+        [(jan, 3, "too,few"), (item, 3, "3,6,,")],
+    ]
+    for lines, products in zip(arrivals, [[1, 2], [1, 2], [1, 2, 3], [1], []]):
+        landing = spark.createDataFrame(lines, "path string, line_no long, line string")
+        landing.coalesce(1).write.mode("append").parquet(f"{tmp_path}/csv_lines.parquet")
+        streamed = jobs.stream_build_customers(spark, str(tmp_path), root=f"{tmp_path}/warehouse")
+        found = {r.product_id: r.brand for r in streamed.collect()}
+        assert found == {p: "c" if p == 2 and lines is not arrivals[0] else None for p in products}
+        if lines is arrivals[3]:
+            same(streamed, loading.build_customers(spark, str(tmp_path)))
+
+
 @pytest.mark.parametrize("files", [{"notes.txt": ["x"]}, {"events/b1/data_2022_nov.csv": [HEADER]}], ids=["no event file", "header only"])
 def test_without_event_records_the_build_is_empty(spark, tmp_path, files):
     built = loading.build_customers(spark, landed(spark, tmp_path, files))
