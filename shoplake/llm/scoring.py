@@ -29,8 +29,8 @@ CLASSES = OWN_WORDS + ENDINGS + 1
 END, START = CLASSES - 1, CLASSES
 #: Frequent words whose counts every task gets (16 bytes each).
 FREQUENT = 1 << 17
-#: Tasks that train at the same time, at most; their models are averaged.
-TRAINERS = 256
+#: Models trained side by side and then averaged: up to TRAINERS, and beyond that one for so many tokens.
+TRAINERS, TRAINER_TOKENS = 256, 500_000_000
 BATCH, NOISE, RATE = 2048, 64, 0.07
 SMOOTHING = 0.1
 
@@ -182,7 +182,7 @@ class Trainer:
 
 def train(documents: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
     """One pass over all texts: each task trains on its own, then models are averaged by their tokens."""
-    shares, pieces = class_shares(vocabulary), 64
+    shares, pieces = class_shares(vocabulary), 512
     spark = documents.sparkSession
     sent = spark.sparkContext.broadcast(vocabulary)
 
@@ -204,7 +204,8 @@ def train(documents: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
         total = np.sum([x.as_py() for x in rows["weights"]], axis=0) / sum(rows["seen"].to_pylist())
         return pa.table({"piece": rows["piece"][:1], "weights": lists([total], np.float64)})
 
-    trained = documents.select("text").coalesce(TRAINERS).mapInArrow(run, "piece int, seen double, weights array<double>")
+    trainers = max(TRAINERS, vocabulary.tokens // TRAINER_TOKENS)
+    trained = documents.select("text").coalesce(trainers).mapInArrow(run, "piece int, seen double, weights array<double>")
     found = trained.groupBy("piece").applyInArrow(average, "piece int, weights array<double>").orderBy("piece").collect()
     return LogBilinear.of(np.concatenate([x.weights for x in found])) if found else LogBilinear.fresh(shares)
 
