@@ -7,7 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.plans import build, loading
+from shoplake.plans import analytics, build, loading
 from shoplake.sources.warehouse import Warehouse
 from shoplake.streaming import jobs as streams
 
@@ -50,6 +50,15 @@ def test_stream_with_late_files_and_restart_equals_batch(spark, data_root):
     assert os.path.isdir(f"{root}/_checkpoints")
 
 
+def test_session_totals_over_two_arrivals_equal_batch(spark, data_root, tmp_path):
+    folder, root = str(tmp_path), f"{tmp_path}/warehouse"
+    events = spark.read.parquet(f"{data_root}/sf0.001/shop_events.parquet")
+    for part in (0, 1):  # most sessions have rows in both
+        events.where(F.pmod(F.hash("event_time", "product_id"), F.lit(2)) == part).coalesce(1).write.mode("append").parquet(f"{folder}/shop_events.parquet")
+        totals = rowset(streams.stream_session_totals(spark, folder, root=root))
+        assert totals == rowset(analytics.session_summary(spark, folder))
+
+
 def test_paged_fuse_resumes_after_last_page(spark, data_root):
     source = f"{data_root}/sf0.001"
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh"
