@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.bpe import Tokenizer, encode_texts
-from shoplake.llm.mixing import in_mixed_order
+from shoplake.llm.mixing import in_mixed_order, with_file_positions
 from shoplake.llm.near_dedup import drop_near_duplicates
 from shoplake.llm.quality import fit_quality, keep_good
 from shoplake.llm.secret_scan import mask_secrets
@@ -41,9 +41,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace texts by token ids."""
+    """Replace texts by token ids, and append position: each document's place in the mix, from 0."""
     prepare(spark)
-    return encode_texts(docs, Tokenizer()).drop("text", "n_chars").withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return encode_texts(with_file_positions(docs), Tokenizer()).drop("text", "n_chars").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [

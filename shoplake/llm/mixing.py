@@ -129,6 +129,19 @@ def in_mixed_order(frame: DataFrame, weights: DataFrame | None = None, source: s
     return mix_sources(marked, weights, "source", "id").repartitionByRange("position").sortWithinPartitions("position").select("_row.*")
 
 
+def with_file_positions(frame: DataFrame) -> DataFrame:
+    """Append position, counted from 0 over the Parquet files that one write made, in the order it wrote them.
+
+    `frame` is what was read back from that write. Spark reads large files
+    first, so the order of the rows that it returns says nothing.
+    """
+    rows = frame.select(*(F.col(f"`{c}`") for c in frame.columns if c != "position"), F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # Task numbers, and the numbers of a task's files, grow longer than their padding.
+    written = Window.orderBy(F.regexp_extract("_file", r"^part-(\d+)", 1).try_cast("long"), F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("_file").agg(F.count("*").alias("n")).select("_file", F.coalesce(F.sum("n").over(written), F.lit(0)).alias("_before"))
+    return rows.join(F.broadcast(files), "_file").withColumn("position", F.col("_before") + F.col("_row")).drop("_file", "_row", "_before")
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document stands in a mix that gives small sources more than their share."""
     return mix_sources(read_documents(spark, folder).select("doc_id", "source"))
