@@ -1,12 +1,15 @@
 """Mix sources to target weights: Pfair scheduling of blocks of rows, with SQL functions only.
 
-Time is counted in blocks. While all sources last, they take turns in cycles of
-about CYCLE blocks, in which a source with weight w places its share. Its k-th
-block of a cycle may not run before its fluid share reaches k (the release) and
-must have run when it reaches k + 1 (the deadline). Taking the earliest deadline
-among released blocks meets all deadlines, so at any time each source is less
-than one block away from its target. When a source runs out, the others go on
-at their weights among themselves; no row is dropped or repeated.
+Time is counted in blocks. At any time each source is due its share by weight of
+the blocks so far; when a source runs out, the others share at their weights. A
+source's k-th block may not run before k blocks of it are due (the release) and
+must have run when k + 1 are (the deadline). Taking the earliest deadline among
+released blocks meets all deadlines, so at any time each source is less than one
+block away from its target, however long the mix is. No row is dropped or repeated.
+
+Cycles of slots are scheduled side by side. Which blocks have run when a cycle
+begins depends only on blocks released since the longest wait before, so each
+cycle's schedule starts one cycle early, with the right number of blocks run.
 """
 
 from __future__ import annotations
@@ -16,10 +19,12 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.words import prepare, read_documents
 
-#: Rows in a block, and blocks in a cycle: weights are rounded to one CYCLE-th.
+#: Rows in a block, and the fewest blocks in a cycle.
 BLOCK_ROWS, CYCLE = 16, 500
 #: Rows of one source that are numbered together, on average.
 NUMBERED = 4096
+#: Shares this close to a whole number of blocks count as whole.
+ROUNDING = 1e-6
 
 
 def root_weights(frame: DataFrame, source: str = "source", power: float = 0.5) -> DataFrame:
@@ -42,64 +47,79 @@ def _numbered(frame: DataFrame, source: str, id: str) -> DataFrame:
     return rows.withColumn("_number", number).join(offsets, ["_source", "_part"]).withColumn("_number", F.col("_number") + F.col("_offset"))
 
 
-def _earliest_deadlines(takes: Column, length: Column) -> Column:
-    """Which source runs in each slot of a cycle, as places in `takes`, the blocks that each source has in it."""
+def _blocks(sources: DataFrame, totals: DataFrame) -> DataFrame:
+    """_source, block, release, deadline of every block, and the columns `total` and `length` of `totals`."""
+    spread = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = sources.withColumn("part", F.explode(F.expr(f"sequence(0L, (blocks - 1) div {NUMBERED})"))).repartition(spread, "_source", "part")
+    each = parts.withColumn("block", F.explode(F.expr(f"sequence(part * {NUMBERED}, least(blocks, (part + 1) * {NUMBERED}) - 1)")))
+    # When a source is due `done` blocks, each other one is due as many for its weight, or all it has.
+    due = lambda done: F.aggregate("every", F.lit(0.0), lambda sum, x: sum + F.least(x["blocks"].cast("double"), x["weight"] * (done / F.col("weight"))))
+    return each.crossJoin(F.broadcast(totals)).select(
+        "_source",
+        "block",
+        F.floor(due(F.col("block")) + ROUNDING).alias("release"),
+        F.ceil(due(F.col("block") + 1) - ROUNDING).alias("deadline"),
+        "total",
+        "length",
+    )
 
-    def slot(state: Column, t: Column) -> Column:
-        def waiting(take: Column, i: Column) -> Column:
-            done = F.get(state["done"], i)
-            released = (done < take) & (F.floor(done * length / take) <= t)
-            return F.when(released, F.struct(F.ceil((done + 1) * length / take).alias("deadline"), i.alias("i")))
 
-        first = F.array_min(F.filter(F.transform(takes, waiting), lambda x: x.isNotNull()))["i"]
+def _earliest_deadlines(events: Column, ahead: Column, start: Column, end: Column) -> Column:
+    """The block that runs in each slot from `start` to `end`.
+
+    `events` has the blocks released at each slot, in order; those released
+    before the start come first, at -1, and the first `ahead` of them have run.
+    """
+
+    def slot(state: Column, t: Column) -> Column:
+        event = F.get(events, state["next"])
+        due = F.coalesce(event["at"] == t, F.lit(False))
+        waiting = F.when(due, F.concat(state["waiting"], event["released"])).otherwise(state["waiting"])
+        run = lambda x: F.struct(x.alias("waiting"), F.array_min(x).alias("first"))
         return F.transform(
-            F.array(first),
-            lambda i: F.struct(
-                F.transform(state["done"], lambda n, at: n + (at == i).cast("int")).alias("done"),
-                F.concat(state["order"], F.array(i)).alias("order"),
+            F.transform(F.array(waiting), run),
+            lambda x: F.struct(
+                F.filter(x["waiting"], lambda y: y != x["first"]).alias("waiting"),
+                (state["next"] + due.cast("int")).alias("next"),
+                F.concat(state["order"], F.array(x["first"])).alias("order"),
             ),
         )[0]
 
-    start = F.struct(F.transform(takes, lambda x: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0), length - 1), start, slot, lambda state: state["order"])
+    def piece(state: Column, first: Column) -> Column:
+        # Orders are built in short pieces, as appending copies an array.
+        begin = F.struct(state["waiting"], state["next"], F.slice(events[0]["released"], 1, 0).alias("order"))
+        done = F.aggregate(F.sequence(first, F.least(first + CYCLE, end) - 1), begin, slot)
+        return F.transform(F.array(done), lambda x: F.struct(x["waiting"], x["next"], F.concat(state["orders"], F.array(x["order"])).alias("orders")))[0]
+
+    early, released = events[0]["at"] == -1, events[0]["released"]
+    left = F.when(early, F.slice(released, ahead + 1, F.size(released))).otherwise(F.slice(released, 1, 0))
+    begin = F.struct(left.alias("waiting"), early.cast("int").alias("next"), F.slice(F.array(released), 1, 0).alias("orders"))
+    return F.aggregate(F.sequence(start, end - 1, F.lit(CYCLE).cast("long")), begin, piece, lambda state: F.flatten(state["orders"]))
 
 
 def schedule_blocks(sources: DataFrame, cycle: int = CYCLE) -> DataFrame:
     """_source, block, release, deadline, slot of every block of every source.
 
     `sources`: _source, blocks (how many it has), weight (above 0). Releases,
-    deadlines and slots count blocks from the start of the mix. The tables built
-    here hold up to (2 x sources + 1) cycles, whatever the number of rows.
+    deadlines and slots count blocks from the start of the mix. Cycles have
+    `cycle` slots, or as many as the longest time from a release to its deadline.
     """
-    share = F.greatest(F.lit(1), F.round(F.col("weight") / F.sum("weight").over(Window.partitionBy()) * cycle)).cast("long")
-    sources = sources.select("_source", F.col("blocks").cast("long"), share.alias("share"))
-    every = sources.agg(F.array_sort(F.collect_list(F.struct("_source", "blocks", "share"))).alias("every"))
-    # Cycles are alike until a source has less than its share left: spans of equal cycles.
-    turns = F.flatten(F.transform("every", lambda x: F.array(F.lit(0), F.floor(x.blocks / x.share), F.floor(x.blocks / x.share) + 1)))
-    total = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda x, y: x + y)
-    take = lambda x: F.greatest(F.lit(0), F.least(x.share, x.blocks - F.col("start") * x.share))
-    spans = every.select("every", F.explode(F.array_distinct(turns)).alias("start")).select(
-        "start",
-        F.filter(F.transform("every", lambda x: F.struct(x["_source"].alias("_source"), take(x).alias("take"))), lambda x: x["take"] > 0).alias("members"),
-        total(F.transform("every", lambda x: F.least(x.blocks, F.col("start") * x.share))).alias("base"),
-    )
-    spans = spans.withColumn("length", total(F.col("members.take"))).where("length > 0")
-    order = _earliest_deadlines(F.col("members.take"), F.col("length"))
-    slots = spans.select("start", "length", "base", "members", F.posexplode(order).alias("at", "i")).select("start", "length", "base", "at", F.expr("members[i]._source").alias("_source"), F.expr("members[i].take").alias("take"))
-    k = F.row_number().over(Window.partitionBy("start", "_source").orderBy("at")) - 1
-    slots = slots.withColumn("k", k)
-    # A span's first cycle, repeated for all its cycles.
-    ends = spans.select("start", F.lead("start").over(Window.partitionBy().orderBy("start")).alias("end")).select("start", F.coalesce("end", F.col("start") + 1).alias("end"))
-    whole = slots.join(ends, "start").join(sources.select("_source", "share"), "_source")
-    each = whole.select("*", F.explode(F.expr("sequence(start, end - 1)")).alias("cycle"))
-    base = F.col("base") + (F.col("cycle") - F.col("start")) * F.col("length")
-    return each.select(
-        "_source",
-        (F.col("cycle") * F.col("share") + F.col("k")).cast("long").alias("block"),
-        (base + F.floor(F.col("k") * F.col("length") / F.col("take"))).alias("release"),
-        (base + F.ceil((F.col("k") + 1) * F.col("length") / F.col("take"))).alias("deadline"),
-        (base + F.col("at")).alias("slot"),
-    )
+    sources = sources.select("_source", F.col("blocks").cast("long"), F.col("weight").cast("double"))
+    longest = F.ceil(F.least(F.sum("blocks").cast("double"), F.sum("weight") / F.min("weight"))) + 2
+    totals = sources.agg(F.collect_list(F.struct("blocks", "weight")).alias("every"), F.sum("blocks").alias("total"), F.greatest(F.lit(cycle), longest).cast("long").alias("length"))
+    blocks = _blocks(sources, totals)
+    # Blocks that have run by the start of the cycle before, besides those that were due by then.
+    past = Window.partitionBy().orderBy("cycle").rangeBetween(Window.unboundedPreceding, -2)
+    ended = blocks.groupBy(F.expr("(deadline - 1) div length").alias("cycle")).agg(F.count("*").alias("n"), F.first("length").alias("length"))
+    ahead = ended.select("cycle", (F.greatest(F.lit(0), F.col("cycle") - 1) * F.col("length") - F.coalesce(F.sum("n").over(past), F.lit(0))).cast("int").alias("ahead"))
+    seen = blocks.withColumn("cycle", F.explode(F.expr("sequence(release div length, least((deadline - 1) div length + 1, (total - 1) div length))")))
+    seen = seen.withColumn("start", F.greatest(F.lit(0), F.col("cycle") - 1) * F.col("length")).withColumn("end", F.least("total", (F.col("cycle") + 1) * F.col("length")))
+    at = F.when(F.col("release") < F.col("start"), F.lit(-1)).otherwise(F.col("release")).cast("long").alias("at")
+    released = seen.groupBy("cycle", "start", "end", "length", at).agg(F.array_sort(F.collect_list(F.struct("deadline", "_source", "block", "release"))).alias("released"))
+    cycles = released.groupBy("cycle", "start", "end", "length").agg(F.array_sort(F.collect_list(F.struct("at", "released"))).alias("events")).join(ahead, "cycle")
+    order = _earliest_deadlines(F.col("events"), F.col("ahead"), F.col("start"), F.col("end"))
+    slots = cycles.select("cycle", "start", "length", F.posexplode(order).alias("place", "run")).withColumn("slot", F.col("start") + F.col("place"))
+    return slots.where("slot >= cycle * length").select("run._source", "run.block", "run.release", "run.deadline", "slot")
 
 
 def mix_sources(frame: DataFrame, weights: DataFrame | None = None, source: str = "source", id: str = "doc_id", block_rows: int = BLOCK_ROWS) -> DataFrame:
