@@ -20,9 +20,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 # Tokens that end in six base-62 digits, the CRC-32 of the 30 characters before.
 _CHECKED = re.compile(r"(?:gh[pousr]|npm)_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])")
 # A key block to its end mark, or, where that is missing, to its last full line of base64.
+# In quoted strings, such as those of JSON, line breaks are written as \n or \r\n.
 _PRIVATE_KEY = re.compile(
     r"-----BEGIN (?P<kind>(?:[A-Z]+ ){0,3})PRIVATE KEY-----"
-    r"(?:(?:\r?\n[A-Za-z-]+: [^\r\n]*+)*+[A-Za-z0-9+/=\s]*+-----END (?P=kind)PRIVATE KEY-----|(?:\s*+[A-Za-z0-9+/=]{60,}+)*+)"
+    r"(?:(?:(?:\r?\n|(?:\\r)?\\n)[A-Za-z-]+: (?:[^\r\n\\]|\\(?!n|r\\n))*+)*+(?:[A-Za-z0-9+/=\s]|(?:\\r)?\\n)*+-----END (?P=kind)PRIVATE KEY-----"
+    r"|(?:(?:\s|(?:\\r)?\\n)*+[A-Za-z0-9+/=]{60,}+)*+)"
 )
 _HEX = re.compile(r"[0-9a-f]{32,}")
 KEYWORDS = {
