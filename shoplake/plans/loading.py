@@ -29,7 +29,7 @@ ITEM_FILE_NAMES = ("item.csv", "item_old.csv")
 
 def discover_event_files(spark: SparkSession, folder: str) -> DataFrame:
     """Event files the month loader takes; creates an empty table per valid new name."""
-    found = landed.discover_event_files(tables.csv_lines(spark, folder))
+    found = landed.discover_event_files(tables.landed_files(spark, folder))
     wh = Warehouse.for_run(spark, "discover_event_files")
     listing = found.collect()  # one row per landed file
     for row in sorted({r.table_name for r in listing if r.valid}):
@@ -72,8 +72,8 @@ def file_verdicts(staged: DataFrame, files: DataFrame) -> list:
     )
 
 
-def valid_event_files(lines: DataFrame) -> DataFrame:
-    return landed.discover_event_files(lines).where("valid").select("path", "table_name")
+def valid_event_files(files: DataFrame) -> DataFrame:
+    return landed.discover_event_files(files).where("valid").select("path", "table_name")
 
 
 def load_staged_files(wh: Warehouse, staged: DataFrame, files: DataFrame) -> list[tuple[str, str, str, int]]:
@@ -108,7 +108,7 @@ def load_month_files(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "load_month_files")
     lines = tables.csv_lines(spark, folder)
     staged = stage_event_records(lines)
-    load_staged_files(wh, staged, valid_event_files(lines))
+    load_staged_files(wh, staged, valid_event_files(tables.landed_files(spark, folder)))
     return accepted_records(staged)
 
 
@@ -200,7 +200,7 @@ def resume_month_load(spark: SparkSession, folder: str, root: str | None = None)
     last_attempt, last_run = prior.agg(F.coalesce(F.max("attempt_id"), F.lit(-1)), F.coalesce(F.max("run_id"), F.lit(-1))).first()
     done = prior.where(F.col("status") == LOADED).select("path").distinct()
     lines = tables.csv_lines(spark, folder)
-    files = valid_event_files(lines)
+    files = valid_event_files(tables.landed_files(spark, folder))
     staged = stage_event_records(lines.join(done, "path", "left_anti"))
     report = load_staged_files(Warehouse(spark, wh.path("_landed")), staged, files.join(done, "path", "left_anti"))
     attempts = [
@@ -217,14 +217,21 @@ def resume_month_load(spark: SparkSession, folder: str, root: str | None = None)
 
 
 def build_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole build: landed CSV files to the enriched customers table."""
+    """The whole build: landed CSV files to the enriched customers table.
+
+    `folder` holds the table csv_lines, or the files themselves: event files in
+    folders below events/ and item files in folders below items/.
+    """
     wh = Warehouse.for_run(spark, "build_customers")
     lines = tables.csv_lines(spark, folder)
+    found = landed.discover_event_files(tables.landed_files(spark, folder))
+    for r in found.where("NOT valid").collect():  # one row per such file
+        log.warning("rejected %s: it gives no valid table name (%r)", r.path, r.table_name)
     # Landed tables have a folder of their own: a file may be named like one of this job's tables.
     month_files = Warehouse(spark, wh.path("_landed"))
-    load_staged_files(month_files, stage_event_records(lines), valid_event_files(lines))
+    load_staged_files(month_files, stage_event_records(lines), found.where("valid").select("path", "table_name"))
     load_items_table(wh, lines)
-    month_tables = [t for t in month_files.tables() if matches_month_pattern(spark, t)]
+    month_tables = in_union(spark, month_files.tables())
     wh.create("customers", EVENT)
     if month_tables:
         union = reduce(DataFrame.unionAll, [month_files.read(t).select(*EVENT_COLUMNS) for t in month_tables])
@@ -240,6 +247,7 @@ def build_customers(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("customers")
 
 
-def matches_month_pattern(spark: SparkSession, name: str) -> bool:
-    """Whether a stored table's name enters the customers union (checked by Spark's regex)."""
-    return bool(spark.range(1).select(in_month_union(F.lit(name))).first()[0])
+def in_union(spark: SparkSession, names: list[str]) -> list[str]:
+    """Those of the given tables whose names let them enter the customers union."""
+    listed = spark.createDataFrame([(n,) for n in names], "name string")
+    return [r.name for r in listed.where(in_month_union(F.col("name"))).orderBy("name").collect()]

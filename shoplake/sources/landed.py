@@ -30,35 +30,38 @@ ITEM_FIELDS = [("product_id", "int"), ("category_id", "bigint"), ("category_code
 
 def file_name(path: Column) -> Column:
     """The part of a path after its last '/'."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
-def discover_event_files(lines: DataFrame) -> DataFrame:
+def is_event_file(path: Column) -> Column:
+    """Whether the month loader takes a file: one under events/ whose name contains '.csv' (case-sensitive)."""
+    return path.startswith("events/") & file_name(path).contains(".csv")
+
+
+def event_table(path: Column) -> Column:
+    """The table an event file loads into: its name with every '.csv' removed, lower-cased."""
+    return F.lower(F.replace(file_name(path), F.lit(".csv"), F.lit("")))
+
+
+def is_item_file(path: Column, names: tuple[str, ...] = ("item.csv",)) -> Column:
+    """Whether a file lies under items/ and its name is exactly one of `names`."""
+    return path.startswith("items/") & file_name(path).isin(*names)
+
+
+def discover_event_files(files: DataFrame) -> DataFrame:
     """Event files the month loader takes, with the table each loads into.
 
-    Files under events/ whose name contains '.csv' (case-sensitive) are taken.
-    The table name is the file name with every '.csv' removed, lower-cased; it is
+    `files` has a column path, in any number of rows a file. The table name is
     valid when it is a plain identifier. Output: path, file_name, table_name, valid.
     """
-    paths = lines.where(F.col("path").startswith("events/")).select("path").distinct()
-    name = file_name(F.col("path"))
-    table = F.lower(F.replace(name, F.lit(".csv"), F.lit("")))
-    return (
-        paths.withColumn("file_name", name)
-        .where(F.col("file_name").contains(".csv"))
-        .withColumn("table_name", table)
-        .withColumn("valid", is_plain_identifier(F.col("table_name")))
-        .select("path", "file_name", "table_name", "valid")
-    )
+    path = F.col("path")
+    return files.where(is_event_file(path)).select("path").distinct().select(
+        "path", file_name(path).alias("file_name"), event_table(path).alias("table_name"), is_plain_identifier(event_table(path)).alias("valid"))
 
 
-def item_files(lines: DataFrame, names: tuple[str, ...] = ("item.csv",)) -> DataFrame:
+def item_files(files: DataFrame, names: tuple[str, ...] = ("item.csv",)) -> DataFrame:
     """Paths under items/ whose file name is exactly one of `names`."""
-    return (
-        lines.where(F.col("path").startswith("items/"))
-        .select("path").distinct()
-        .where(file_name(F.col("path")).isin(*names))
-    )
+    return files.where(is_item_file(F.col("path"), names)).select("path").distinct()
 
 
 def split_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK, open_text: bool = True) -> DataFrame:
@@ -69,6 +72,8 @@ def split_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK, open
     a line break), n_lines, closed (False when a quote is still open at the end
     of the file). Such an open record runs from its quote to the end of the file;
     without `open_text` its text is left empty, so no task holds the rest of a file.
+    Where a file's first line ends in a carriage return, its lines end in both
+    marks, and each record loses the one at its end; those within quotes stay.
     """
     blk = F.floor(F.col("line_no") / F.lit(lines_per_block))
     base = lines.select("path", "line_no", "line").withColumn("_blk", blk)
@@ -93,6 +98,7 @@ def split_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK, open
         (F.sum("_q") % 2).cast("int").alias("_tot"),
         F.max(F.when(F.col("_x") == 0, F.col("line_no"))).alias("_b0"),
         F.max(F.when(F.col("_x") == 1, F.col("line_no"))).alias("_b1"),
+        F.max((F.col("line_no") == 1) & F.col("line").endswith("\r")).alias("_cr"),
     )
     bw = Window.partitionBy("path").orderBy("_blk")
     blocks = (
@@ -102,7 +108,8 @@ def split_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK, open
         .withColumn("_before", F.max("_bstart").over(bw.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("_open", (F.sum("_tot").over(Window.partitionBy("path")) % 2) == 1)
         .withColumn("_last", F.max("_bstart").over(Window.partitionBy("path")))
-        .select("path", "_blk", "_carry", "_before", F.when(F.col("_open"), F.col("_last")).alias("_open_rec"))
+        .withColumn("_cr", F.max("_cr").over(Window.partitionBy("path")))
+        .select("path", "_blk", "_carry", "_before", "_cr", F.when(F.col("_open"), F.col("_last")).alias("_open_rec"))
     )
     tagged = (
         scanned.join(blocks, ["path", "_blk"])
@@ -110,9 +117,10 @@ def split_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK, open
         .withColumn("_rec", F.coalesce(F.when(F.col("_carry") == 0, F.col("_last0")).otherwise(F.col("_last1")),
                                        F.col("_before")))
     )
+    text = lambda found: F.when(F.col("_cr") & found.endswith("\r"), F.left(found, F.length(found) - 1)).otherwise(found)
     one_line = F.col("_start") & (F.col("_q") == 0)
     single = tagged.where(one_line).select(
-        "path", "line_no", F.col("line").alias("text"), F.lit(1).cast("long").alias("n_lines"),
+        "path", "line_no", text(F.col("line")).alias("text"), F.lit(1).cast("long").alias("n_lines"),
         F.lit(True).alias("closed"),
     )
     part = F.struct("line_no", "line")
@@ -126,8 +134,9 @@ def split_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK, open
             F.sort_array(F.collect_list(part)).alias("_parts"),
             F.count(F.lit(1)).alias("n_lines"),
             (F.sum("_q") % 2 == 0).alias("closed"),
+            F.max("_cr").alias("_cr"),
         )
-        .select("path", "line_no", F.array_join(F.col("_parts.line"), "\n").alias("text"), "n_lines", "closed")
+        .select("path", "line_no", text(F.array_join(F.col("_parts.line"), "\n")).alias("text"), "n_lines", "closed")
     )
     return single.unionByName(multi)
 
@@ -165,14 +174,13 @@ def check_records(records: DataFrame, fields: list[tuple[str, str]], materialize
 
 def event_file_records(lines: DataFrame, materialize: bool = True, open_text: bool = True) -> DataFrame:
     """Typed records of every valid event file, with table_name and reason."""
-    files = discover_event_files(lines).where("valid").select("path", "table_name")
-    chosen = lines.join(files.select("path"), "path", "left_semi")
+    path = F.col("path")
+    chosen = lines.where(is_event_file(path) & is_plain_identifier(event_table(path)))
     recs = check_records(split_records(chosen, open_text=open_text), EVENT_FIELDS, materialize)
-    return recs.join(files, "path")
+    return recs.withColumn("table_name", event_table(path))
 
 
 def item_file_records(lines: DataFrame, names: tuple[str, ...] = ("item.csv",), open_text: bool = True) -> DataFrame:
     """Typed records of the chosen item files, with reason."""
-    files = item_files(lines, names)
-    chosen = lines.join(files, "path", "left_semi")
+    chosen = lines.where(is_item_file(F.col("path"), names))
     return check_records(split_records(chosen, open_text=open_text), ITEM_FIELDS)

@@ -111,3 +111,27 @@ def test_event_type_reaches_the_scan(spark, data_root, capsys):
     analytics.monthly_revenue(spark, f"{data_root}/sf0.001").explain("formatted")
     scan = next(x for x in capsys.readouterr().out.splitlines() if "PushedFilters" in x)
     assert "EqualTo(event_type,purchase)" in scan and "StringStartsWith(source_table,data_202)" in scan
+
+
+def test_carriage_returns_stay_in_quoted_text_of_files(spark, tmp_path):
+    header = "product_id,category_id,category_code,brand"
+    files = {"items/b1/item.csv": f'{header}\n1,2,"a\rb","c\r\nd"\n2,3,x\r,\n',
+             "items/b2/item.csv": f'{header}\r\n3,2,"a\rb","c\r\nd"\r\n4,3,x,\r\n5,3,x,"y\r"\r\n'}  # line ends as on Windows
+    for path, text in files.items():
+        file = tmp_path / path
+        file.parent.mkdir(parents=True)
+        file.write_bytes(text.encode())
+    found = {r.product_id: (r.line_no, r.category_code, r.brand) for r in loading.load_item_catalogue(spark, str(tmp_path)).collect()}
+    assert found == {1: (2, "a\rb", "c\r\nd"), 2: (4, "x\r", None), 3: (2, "a\rb", "c\r\nd"), 4: (4, "x", None), 5: (5, "x", "y\r")}
+
+
+def test_files_are_listed_and_numbered_without_moving_their_text(spark, tmp_path, capsys):
+    for name, text in {"data_2022_nov.csv": f"{HEADER}\n{EVENT.format(1)}\n", "_half.csv": "x", ".~lock.a.csv#": "x", "data_2022_oct.csv": "", "notes.txt": "x"}.items():
+        (tmp_path / "events/b1").mkdir(parents=True, exist_ok=True)
+        (tmp_path / "events/b1" / name).write_text(text)
+    tables.csv_file_lines(spark, str(tmp_path)).explain("formatted")
+    plan = capsys.readouterr().out.split("\n\n")[0]
+    assert "BroadcastHashJoin" in plan and "Exchange hash" not in plan.split("BroadcastExchange")[0] and "Sort" not in plan.split("BroadcastExchange")[0]
+    assert {r.path: r.valid for r in loading.discover_event_files(spark, str(tmp_path)).collect()} == {
+        "events/b1/data_2022_nov.csv": True, "events/b1/.~lock.a.csv#": False, "events/b1/data_2022_oct.csv": True}
+    assert loading.build_customers(spark, str(tmp_path)).count() == 1
