@@ -103,20 +103,38 @@ def kept_events(customers: DataFrame) -> DataFrame:
     return remove_repeat_events(customers.select(*EVENT_COLUMNS), ties=["price"])
 
 
+def late_repeats(df: DataFrame, merge: str, keys: list[str] = EVENT_KEY, time: str = "event_time", price: str = "price",
+                 tolerance_us: int = TOLERANCE_US, bucket_us: int = BUCKET_US) -> DataFrame:
+    """Events that one merge stored and a later one removed: removed_by (that merge), time, keys, price.
+
+    Rows enter in merges, one for each value of `merge`, in ascending order, and
+    repeats are removed after each. An event goes with the first merge that
+    brings a row of its key at most the tolerance before it, so all merges are
+    judged at once. If that merge is not later than the event's own, the event
+    was never stored. The price is the lowest of the event's first merge.
+    """
+    first = F.min(F.struct(merge, F.col(price).isNull().alias("_none"), price)).alias("_first")
+    instants = _bucketed(df.where(F.col(time).isNotNull()), time, bucket_us).groupBy(*keys, time, "_us", "_b").agg(first)
+    just_before = Window.partitionBy(*keys, "_b").orderBy("_us").rangeBetween(-tolerance_us, -1)
+    found = _with_lookback(instants, tolerance_us, bucket_us).withColumn("removed_by", F.min(f"_first.{merge}").over(just_before))
+    return found.where(~F.col("_ghost") & (F.col("removed_by") > F.col(f"_first.{merge}"))).select(
+        "removed_by", time, *keys, F.col(f"_first.{price}").alias(price))
+
+
 def previous_event_time(df: DataFrame, keys: list[str] = EVENT_KEY, time: str = "event_time",
                         ties: list[str] | None = None, bucket_us: int = BUCKET_US) -> DataFrame:
     """Add `prev_time`, the time of the preceding row of the same key (NULL times last).
 
     Each key's rows are split into time buckets. A small per-bucket summary (its
     latest time) is windowed per key to find each bucket's predecessor value,
-    which is carried into the bucket as a look-back row. NULL-time rows form the
-    key's last bucket; its look-back is the key's latest time.
+    which is carried into the bucket as a look-back row. NULL-time rows come after
+    all others, spread over many buckets, and each gets the key's latest time.
     """
     order = _tie_order(df, keys, time, ties)
     rows = (
         df.withColumn("_us", F.unix_micros(F.col(time)))
         .withColumn("_b", F.when(F.col("_us").isNotNull(), F.floor(F.col("_us") / F.lit(bucket_us)))
-                    .otherwise(F.lit(9223372036854775807)))
+                    .otherwise(F.lit(9223372036854775807) - F.pmod(F.xxhash64(*df.columns), F.lit(NULL_TIME_SPREAD))))
     )
     summary = rows.groupBy(*keys, "_b").agg(F.max("_us").alias("_mx"))
     kw = Window.partitionBy(*keys).orderBy("_b")
@@ -128,7 +146,7 @@ def previous_event_time(df: DataFrame, keys: list[str] = EVENT_KEY, time: str =
     w = Window.partitionBy(*keys, "_b").orderBy(F.col("_ghost").desc(), F.col("_us").asc_nulls_last(), *order)
     both = rows.withColumn("_ghost", F.lit(False)).unionByName(carried, allowMissingColumns=True)
     return (
-        both.withColumn("_prev", F.lag("_us").over(w))
+        both.withColumn("_prev", F.when(F.col("_us").isNull(), F.max("_us").over(w)).otherwise(F.lag("_us").over(w)))
         .where(~F.col("_ghost"))
         .withColumn("prev_time", F.timestamp_micros(F.col("_prev")))
         .select(*df.columns, "prev_time")

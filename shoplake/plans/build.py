@@ -116,6 +116,12 @@ def cross_table_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return in_union.exceptAll(alone.where("is_repeat").select(*cols))
 
 
+def late_repeat_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored events that the merge of a later month table turned into repeats and removed."""
+    found = dedup.late_repeats(month_rows(tables.shop_events(spark, folder), with_table=True), "source_table")
+    return found.select("removed_by", *EVENT_COLUMNS)
+
+
 # ---------------------------------------------------------------- catalogue
 
 def completeness_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,7 +277,7 @@ def paged_fuse_customers(spark: SparkSession, folder: str, page_size: int = PAGE
     return paged_fuse(wh, kept_events(spark, folder), best, page_size, max_pages)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
     cond = None
     for k in keys:
@@ -306,6 +312,33 @@ def merge_new_rows(wh: Warehouse, label: str, new_rows: DataFrame, catalog: Data
     refresh_kept(wh, new, wh.read("customers_raw"), catalog)
 
 
+def days_to_rebuild(changed: DataFrame) -> list:
+    """The UTC days whose kept rows may change with the given rows: at most one entry a calendar day, plus None."""
+    tol = F.expr(f"INTERVAL {dedup.TOLERANCE_US} MICROSECONDS")
+    t = F.col("event_time")
+    days = F.array_distinct(F.array(F.to_date(t), F.to_date(t + tol)))
+    return [r.d for r in changed.select(F.explode_outer(days).alias("d")).distinct().collect()]
+
+
+def rows_near(raw: DataFrame, days: list) -> DataFrame:
+    """Rows of the given days and of the day before each, which decides what is a repeat just after midnight."""
+    dated, t = {d for d in days if d is not None}, F.col("event_time")
+    context = sorted(dated | {d - dt.timedelta(days=1) for d in dated})
+    # The plain bounds reach the Parquet scan also where `day` is computed.
+    in_time = t.isNull() | ((t >= F.lit(context[0])) & (t < F.lit(context[-1] + dt.timedelta(days=1)))) if context else t.isNull()
+    return raw.where(in_time & on_days([*context, *([None] if None in days else [])]))
+
+
+def enrich_again(wh: Warehouse, products: DataFrame, catalog: DataFrame) -> None:
+    """Enrich the stored `customers` anew on the days that have events of the given products."""
+    stored = stored_customers(wh)
+    days = [r.day for r in stored.join(products, "product_id", "left_semi").select("day").distinct().collect()]
+    if not days:
+        return
+    enriched = enrich.fuse_customers(stored.where(on_days(days)), catalog)
+    wh.replace_partitions("customers", enriched.withColumn("day", F.to_date("event_time")), "day", days)
+
+
 def refresh_kept(wh: Warehouse, changed: DataFrame, raw: DataFrame, catalog: DataFrame | None = None) -> None:
     """Bring `customers` up to date after rows were added to or removed from `raw`, rewriting only what can change.
 
@@ -319,26 +352,18 @@ def refresh_kept(wh: Warehouse, changed: DataFrame, raw: DataFrame, catalog: Dat
     partition by partition. Rows without a time live in their own partition and
     are always kept.
     """
-    tol = F.expr(f"INTERVAL {dedup.TOLERANCE_US} MICROSECONDS")
-    t = F.col("event_time")
-    days_col = F.array_distinct(F.array(F.to_date(t), F.to_date(t + tol)))
-    # At most one row per calendar day, plus None.
-    days = [r.d for r in changed.select(F.explode_outer(days_col).alias("d")).distinct().collect()]
+    days = days_to_rebuild(changed)
     if not days:
         return
-    dated = {d for d in days if d is not None}
-    context = sorted(dated | {d - dt.timedelta(days=1) for d in dated})
-    # The plain bounds reach the Parquet scan also where `day` is computed.
-    in_time = t.isNull() | ((t >= F.lit(context[0])) & (t < F.lit(context[-1] + dt.timedelta(days=1)))) if context else t.isNull()
-    near = raw.where(in_time & on_days([*context, *([None] if None in days else [])])).select(*EVENT_COLUMNS)
+    near = rows_near(raw, days).select(*EVENT_COLUMNS)
     touched = changed.select(*EVENT_KEY).distinct()
-    rebuilt = dedup.remove_repeat_events(_null_safe_join(near, touched, EVENT_KEY, "left_semi"), ties=["price"])
+    rebuilt = dedup.remove_repeat_events(null_safe_join(near, touched, EVENT_KEY, "left_semi"), ties=["price"])
     if catalog is not None:
         rebuilt = enrich.fuse_customers(rebuilt, catalog)
     result = rebuilt.withColumn("day", F.to_date("event_time")).where(on_days(days))
     if wh.exists("customers"):
         old = stored_customers(wh, EVENT if catalog is None else FUSED).where(on_days(days))
-        result = _null_safe_join(old, touched, EVENT_KEY, "left_anti").unionByName(result)
+        result = null_safe_join(old, touched, EVENT_KEY, "left_anti").unionByName(result)
     # Range-partitioning by time makes each task write one or two day folders of
     # the kept table (read again by every later merge), while a large day still
     # spreads over many tasks.
@@ -482,7 +507,9 @@ SELECT load_seq, product_id,
 FROM catalog_rows"""
 
 PREVIOUS_EVENT_TIME_SQL = KEPT_AND_FUSED_CTES_SQL + """
-SELECT event_time, event_type, product_id, price, user_id, user_session, prev_time FROM ordered"""
+SELECT event_time, event_type, product_id, price, user_id, user_session, CASE WHEN event_time IS NULL
+  THEN max(event_time) OVER (PARTITION BY user_id, user_session, event_type, product_id) ELSE prev_time END AS prev_time
+FROM ordered"""
 
 REPEAT_SHARE_BY_TABLE_SQL = f"""
 WITH t AS (
@@ -543,3 +570,20 @@ WITH u AS (
 )
 SELECT source_table, event_time, event_type, product_id, price, user_id, user_session
 FROM c, range(union_repeats - alone_repeats)"""
+
+LATE_REPEAT_AUDIT_SQL = KEPT_AND_FUSED_CTES_SQL + """
+, instants AS (
+  SELECT user_id, user_session, event_type, product_id, event_time, min(source_table) AS first_table FROM union_rows
+  WHERE event_time IS NOT NULL GROUP BY ALL
+), caused AS (
+  SELECT *, min(first_table) OVER (
+    PARTITION BY user_id, user_session, event_type, product_id ORDER BY event_time
+    RANGE BETWEEN INTERVAL 1 SECOND PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS removed_by
+  FROM instants
+)
+SELECT removed_by, event_time, event_type, product_id,
+  (SELECT min(price) FROM union_rows u WHERE u.source_table = c.first_table AND u.event_time = c.event_time
+     AND u.user_id IS NOT DISTINCT FROM c.user_id AND u.user_session IS NOT DISTINCT FROM c.user_session
+     AND u.event_type IS NOT DISTINCT FROM c.event_type AND u.product_id IS NOT DISTINCT FROM c.product_id) AS price,
+  user_id, user_session
+FROM caused c WHERE removed_by > first_table"""

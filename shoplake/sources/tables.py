@@ -31,6 +31,11 @@ def catalog_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "catalog_rows")
 
 
+def batch_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed CSV files of several landing batches, one physical line per row; `batch` is the folder below events/ or items/."""
+    return read_table(spark, folder, "batch_lines").withColumn("batch", F.split_part("path", F.lit("/"), F.lit(2)))
+
+
 def _has_line_table(spark: SparkSession, folder: str) -> bool:
     table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/csv_lines.parquet")
     return table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(table)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.names import in_month_union
-from shoplake.operators import dedup, enrich, items, rows
+from shoplake.operators import dedup, rows
 from shoplake.plans import analytics, build, loading
 from shoplake.schemas import EVENT_COLUMNS, FUSED_COLUMNS
 from shoplake.sources import landed, tables
@@ -236,10 +236,7 @@ def stream_build_customers(spark: SparkSession, folder: str, root: str | None =
         touched = lines.select("path").distinct()
         if has_items and wh.exists("customers"):
             products = wh.read("item_records").join(touched, "path", "left_semi").select("product_id").distinct()
-            stored = build.stored_customers(wh)
-            days = [r.day for r in stored.join(products, "product_id", "left_semi").select("day").distinct().collect()]
-            enriched = enrich.fuse_customers(stored.where(build.on_days(days)), catalog)
-            wh.replace_partitions("customers", enriched.withColumn("day", F.to_date("event_time")), "day", days)
+            build.enrich_again(wh, products, catalog)
         if report:
             loaded = dedup.canonical_sessions(wh.read("loaded_records").where(in_month_union(F.col("table_name"))))
             # The touched files' rows as they are now and as they were merged before.

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from shoplake.plans import analytics, build, quality
+from shoplake.plans import analytics, build, prices, quality
 from tests.compare import compare
 
-MODULES = [build, analytics, quality]
+MODULES = [build, analytics, quality, prices]
 CASES = sorted((name[:-4].lower(), getattr(m, name)) for m in MODULES for name in dir(m)
                if name.endswith("_SQL") and name.isupper() and not name.startswith("KEPT_")
                and name != "SESSION_CANONICAL_SQL" and callable(getattr(m, name[:-4].lower(), None)))
