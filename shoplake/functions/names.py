@@ -22,9 +22,9 @@ def in_month_union(name: Column) -> Column:
 
 def month_start_of_table(name: Column) -> Column:
     """First day of the month a data_YYYY_mon table name stands for; NULL for other names."""
-    parts = F.regexp_extract(name, r"^data_([0-9]{4})_(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)$", 0)
-    year = F.regexp_extract(name, r"^data_([0-9]{4})_[a-z]{3}$", 1)
-    mon = F.regexp_extract(name, r"^data_[0-9]{4}_([a-z]{3})$", 1)
+    parts = F.regexp_extract(name, r"^data_([0-9]{4})_(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)\z", 0)
+    year = F.regexp_extract(name, r"^data_([0-9]{4})_[a-z]{3}\z", 1)
+    mon = F.regexp_extract(name, r"^data_[0-9]{4}_([a-z]{3})\z", 1)
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), mon)
     return F.when(
         parts != "",

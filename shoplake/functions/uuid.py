@@ -44,14 +44,14 @@ def canonical_uuid_or_text(col: Column) -> Column:
 
 def session_text_form(col: Column) -> Column:
     """Classify how a session id is spelt: null, canonical, upper, braces, bare or other."""
-    lower_form = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
-    any_case = rf"^{_HEX}{{8}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{12}}$"
-    braced = rf"^\{{{_HEX}{{8}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{12}}\}}$"
+    lower_form = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+    any_case = rf"^{_HEX}{{8}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{12}}\z"
+    braced = rf"^\{{{_HEX}{{8}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{12}}\}}\z"
     return (
         F.when(col.isNull(), F.lit("null"))
         .when(col.rlike(lower_form), F.lit("canonical"))
         .when(col.rlike(any_case), F.lit("upper"))
         .when(col.rlike(braced), F.lit("braces"))
-        .when(col.rlike(rf"^{_HEX}{{32}}$"), F.lit("bare"))
+        .when(col.rlike(rf"^{_HEX}{{32}}\z"), F.lit("bare"))
         .otherwise(F.lit("other"))
     )

@@ -16,6 +16,8 @@ from shoplake.schemas import MONEY_TYPE
 VISIT_GAP_US = 30 * 60 * 1_000_000
 # Rows of one user within a minute always share a visit.
 VISIT_CELL_US = 60 * 1_000_000
+# Items of a block when the pairs of a large group are spread over tasks.
+PAIR_BLOCK = 1000
 
 
 def _count_type(kind: str) -> Column:
@@ -61,6 +63,8 @@ def co_carted_pairs(spark: SparkSession, folder: str, min_sessions: int = 2) ->
     A product carted in fewer sessions than the threshold cannot be in a
     qualifying pair, so such products are dropped before sessions are paired
     (the a-priori rule); pair counts are then partially aggregated map-side.
+    The products of a large session are dealt into blocks, and each pair of
+    blocks is joined on its own, so one session's pairs spread over many tasks.
     """
     e = kept_events(spark, folder)
     carts = (
@@ -69,15 +73,29 @@ def co_carted_pairs(spark: SparkSession, folder: str, min_sessions: int = 2) ->
     )
     frequent = carts.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_sessions)
     pruned = carts.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = pruned.select("user_session", F.col("product_id").alias("product_a"))
-    b = pruned.select("user_session", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "user_session").where(F.col("product_a") < F.col("product_b"))
+    pairs = _pairs_within(pruned, "user_session", "product_id")
     return (
         pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sessions"))
         .where(F.col("sessions") >= min_sessions)
     )
 
 
+def _pairs_within(rows: DataFrame, group: str, item: str, block_items: int = PAIR_BLOCK) -> DataFrame:
+    """product_a < product_b: every pair of distinct items of a group, once per group.
+
+    A group of n items has ceil(n / block_items) blocks. An item is copied once
+    for each pair of blocks that its own belongs to, and two items meet where
+    the pair is that of their blocks.
+    """
+    sizes = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_items)).cast("int").alias("_blocks"))
+    own = F.pmod(F.xxhash64(item), F.col("_blocks")).cast("int")
+    dealt = rows.join(sizes, group).select(group, item, own.alias("_own"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other"))
+    side = lambda name: dealt.select(
+        group, F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high"), F.col(item).alias(f"product_{name}"), F.col("_own").alias(f"_{name}"))
+    met = (F.least("_a", "_b") == F.col("_low")) & (F.greatest("_a", "_b") == F.col("_high"))
+    return side("a").join(side("b"), [group, "_low", "_high"]).where(met & (F.col("product_a") < F.col("product_b"))).select("product_a", "product_b")
+
+
 def revenue_by_category_level(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases and revenue rolled up each prefix level of the dotted category code."""
     p = fused_events(spark, folder).where(F.col("event_type") == "purchase")
@@ -200,16 +218,23 @@ def top_products_per_category(spark: SparkSession, folder: str, top: int = 5) ->
         "category_code", "rank", "product_id", "purchases", "revenue")
 
 
-def session_summary_of(e: DataFrame) -> DataFrame:
-    """One row per non-NULL session of kept events: user, span, counts and revenue."""
+def session_summary_of(e: DataFrame, *parts: str) -> DataFrame:
+    """One row per non-NULL session of kept events, and value of `parts`: user, span, counts and revenue."""
     purchase_price = F.when(F.col("event_type") == "purchase", F.col("price"))
-    return e.where(F.col("user_session").isNotNull()).groupBy("user_session").agg(
+    return e.where(F.col("user_session").isNotNull()).groupBy("user_session", *parts).agg(
         F.min("user_id").alias("user_id"), F.min("event_time").alias("started_at"),
         F.max("event_time").alias("ended_at"), F.count(F.lit(1)).alias("events"),
         _count_type("view").alias("views"), _count_type("cart").alias("carts"),
         _count_type("purchase").alias("purchases"), _money(F.sum(purchase_price)).alias("revenue"))
 
 
+def merged_sessions(parts: DataFrame) -> DataFrame:
+    """One row per session from summaries of parts of it, such as its days."""
+    return parts.groupBy("user_session").agg(
+        F.min("user_id").alias("user_id"), F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        *(F.sum(c).alias(c) for c in ("events", "views", "carts", "purchases")), _money(F.sum("revenue")).alias("revenue"))
+
+
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise each visit (session id): user, start, end, counts and revenue."""
     return session_summary_of(kept_events(spark, folder))

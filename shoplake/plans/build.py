@@ -299,17 +299,17 @@ def stored_customers(wh: Warehouse, columns: T.StructType = FUSED) -> DataFrame:
     return wh.spark.read.schema(schema).parquet(wh.path("customers"))
 
 
-def merge_new_rows(wh: Warehouse, label: str, new_rows: DataFrame, catalog: DataFrame | None = None) -> None:
+def merge_new_rows(wh: Warehouse, label: str, new_rows: DataFrame, catalog: DataFrame | None = None) -> list:
     """Store new event rows and bring the kept (optionally enriched) table `customers` up to date.
 
     Raw rows are stored per UTC event day and `label`, so merging the same label
-    again overwrites rather than duplicates.
+    again overwrites rather than duplicates. Returns the days of `customers` that were rewritten.
     """
     new = new_rows.select(*EVENT_COLUMNS)
     (new.withColumn("day", F.to_date("event_time")).withColumn("part", F.lit(str(label)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "part").parquet(wh.path("customers_raw")))
-    refresh_kept(wh, new, wh.read("customers_raw"), catalog)
+    return refresh_kept(wh, new, wh.read("customers_raw"), catalog)
 
 
 def days_to_rebuild(changed: DataFrame) -> list:
@@ -339,7 +339,7 @@ def enrich_again(wh: Warehouse, products: DataFrame, catalog: DataFrame) -> None
     wh.replace_partitions("customers", enriched.withColumn("day", F.to_date("event_time")), "day", days)
 
 
-def refresh_kept(wh: Warehouse, changed: DataFrame, raw: DataFrame, catalog: DataFrame | None = None) -> None:
+def refresh_kept(wh: Warehouse, changed: DataFrame, raw: DataFrame, catalog: DataFrame | None = None) -> list:
     """Bring `customers` up to date after rows were added to or removed from `raw`, rewriting only what can change.
 
     `changed` holds the added and removed rows, `raw` all rows as they now stand,
@@ -350,11 +350,11 @@ def refresh_kept(wh: Warehouse, changed: DataFrame, raw: DataFrame, catalog: Dat
     within the tolerance of midnight) are recomputed, from the raw rows of the
     touched keys in those days plus the day before as context, and swapped in
     partition by partition. Rows without a time live in their own partition and
-    are always kept.
+    are always kept. Returns the rewritten days.
     """
     days = days_to_rebuild(changed)
     if not days:
-        return
+        return days
     near = rows_near(raw, days).select(*EVENT_COLUMNS)
     touched = changed.select(*EVENT_KEY).distinct()
     rebuilt = dedup.remove_repeat_events(null_safe_join(near, touched, EVENT_KEY, "left_semi"), ties=["price"])
@@ -368,6 +368,7 @@ def refresh_kept(wh: Warehouse, changed: DataFrame, raw: DataFrame, catalog: Dat
     # the kept table (read again by every later merge), while a large day still
     # spreads over many tasks.
     wh.replace_partitions("customers", result.repartitionByRange("day", "event_time"), "day", days)
+    return days
 
 
 def merge_month(wh: Warehouse, month: str, new_rows: DataFrame, catalog: DataFrame) -> None:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.names import in_month_union
@@ -89,22 +89,19 @@ def _merge_stream(spark: SparkSession, folder: str, job: str, catalog: DataFrame
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        build.merge_new_rows(wh, str(batch_id), batch, catalog)
-        if with_sessions:
-            _update_session_totals(wh, batch, batch_id)
+        days = build.merge_new_rows(wh, str(batch_id), batch, catalog)
+        if with_sessions and days:
+            _update_session_days(wh, days)
         batch.unpersist()
 
     run_to_end(_month_rows(table_stream(spark, folder, "shop_events")), wh, job, handle)
     return wh
 
 
-def _update_session_totals(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Write new totals of the sessions a batch touched; those of earlier batches stay as they are."""
-    touched = batch.where(F.col("user_session").isNotNull()).select("user_session").distinct()
-    if not wh.exists("customers"):  # no batch has had a month row yet
-        return
-    kept = wh.read("customers").join(touched, "user_session", "left_semi")
-    analytics.session_summary_of(kept).write.mode("overwrite").parquet(wh.path(f"session_totals/batch={batch_id}"))
+def _update_session_days(wh: Warehouse, days: list) -> None:
+    """Replace the totals that sessions have on the given days; other days are not read."""
+    kept = build.stored_customers(wh, build.EVENT).where(build.on_days(days))
+    wh.replace_partitions("session_days", analytics.session_summary_of(kept, "day"), "day", days)
 
 
 def stream_remove_repeat_events(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -128,11 +125,10 @@ def stream_fuse_events(spark: SparkSession, folder: str, root: str | None = None
 def stream_session_totals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Per-session totals, updated when a session's kept rows change."""
     wh = _merge_stream(spark, folder, "stream_session_totals", None, with_sessions=True, root=root)
-    if not wh.exists("session_totals"):
-        return analytics.session_summary_of(spark.createDataFrame([], build.EVENT))
-    totals = wh.read("session_totals")
-    row = F.struct(*(c for c in totals.columns if c != "batch"))
-    return totals.groupBy("user_session").agg(F.max_by(row, "batch").alias("newest")).select("newest.*")
+    nothing = analytics.session_summary_of(spark.createDataFrame([], build.EVENT))
+    if not wh.exists("session_days"):
+        return nothing
+    return analytics.merged_sessions(spark.read.schema(nothing.schema).parquet(wh.path("session_days")))
 
 
 def _record_batch_files(wh: Warehouse, batch_id: int, report: list[tuple[str, str, str, int]]) -> None:
@@ -140,15 +136,23 @@ def _record_batch_files(wh: Warehouse, batch_id: int, report: list[tuple[str, st
         "overwrite").parquet(wh.path(f"handled_files/batch={batch_id}"))
 
 
+def _batches_of(files: DataFrame, touched: DataFrame) -> Column:
+    """A condition on `batch` that holds for the batches with any of the touched files; it prunes partitions."""
+    found = files.join(touched, "path", "left_semi").select("batch").distinct()
+    return F.col("batch").isin([r.batch for r in found.collect()])  # mostly one: files arrive complete
+
+
 def _lines_so_far(wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
     """Store a batch's lines; give all lines up to now of the files it touches.
 
     A file's lines may arrive in several batches, so each touched file is judged
-    again as a whole.
+    again as a whole. Only the batches that had lines of these files are read.
     """
     batch.select("path", "line_no", "line").write.mode("overwrite").parquet(wh.path(f"landed_lines/batch={batch_id}"))
-    lines = wh.read("landed_lines").where(F.col("batch") <= batch_id).drop("batch")
-    return lines.join(batch.select("path").distinct(), "path", "left_semi")
+    wh.read(f"landed_lines/batch={batch_id}").select("path").distinct().write.mode("overwrite").parquet(wh.path(f"landed_files/batch={batch_id}"))
+    touched = wh.read(f"landed_files/batch={batch_id}")
+    held = _batches_of(wh.read("landed_files").where(F.col("batch") <= batch_id), touched)
+    return wh.read("landed_lines").where(held).join(touched, "path", "left_semi").select("path", "line_no", "line")
 
 
 def _latest(records: DataFrame, judged: DataFrame) -> DataFrame:
@@ -156,24 +160,38 @@ def _latest(records: DataFrame, judged: DataFrame) -> DataFrame:
     return records.join(judged.groupBy("path").agg(F.max("batch").alias("batch")), ["path", "batch"], "left_semi")
 
 
+def _loaded_records(wh: Warehouse) -> DataFrame:
+    """Records of accepted files by batch and UTC day; a file that was judged again has some in several batches."""
+    schema = f"{loading.landed_record_schema()}, batch int, day date"
+    return wh.spark.read.schema(schema).parquet(wh.path("loaded_records"))
+
+
 def _load_batch_files(wh: Warehouse, lines: DataFrame, batch_id: int) -> list[tuple[str, str, str, int]]:
-    """Parse and judge the event files with the given lines, and bring their tables up to date."""
+    """Parse and judge the event files with the given lines, and put their rows into their tables.
+
+    Each file has a folder of its own in its table. Only the folders of these
+    files are replaced.
+    """
     recs = landed.event_file_records(lines, materialize=False, open_text=False).select(
         "table_name", "path", "line_no", "reason", *EVENT_COLUMNS)
     recs.write.mode("overwrite").parquet(wh.path(f"staged_event_records/batch={batch_id}"))
     staged = wh.read(f"staged_event_records/batch={batch_id}")
-    report = []
+    good = loading.accepted_records(staged).withColumn("day", F.to_date("event_time"))
+    good.repartitionByRange("day", "event_time").write.mode("overwrite").partitionBy("day").parquet(wh.path(f"loaded_records/batch={batch_id}"))
+    month_tables, report, files = Warehouse(wh.spark, wh.path("_landed")), [], {}
     for v in loading.file_verdicts(staged, loading.valid_event_files(lines)):  # one row per file of the batch
         if v.bad:
             log.warning("rejected %s: %d bad records", v.path, v.bad)
         report.append((v.path, v.table_name, loading.REJECTED if v.bad else loading.LOADED, 0 if v.bad else int(v.records)))
-    bad = staged.where(F.col("reason").isNotNull()).select("path").distinct()
-    staged.join(bad, "path", "left_anti").select("table_name", "path", "line_no", *EVENT_COLUMNS).write.mode(
-        "overwrite").parquet(wh.path(f"loaded_records/batch={batch_id}"))
+        if not v.bad or month_tables.exists(v.table_name):  # a rejected file alone makes no table
+            files.setdefault(v.table_name, []).append(v.file)
+    for table, parts in files.items():
+        rows_of = good.where(F.col("table_name") == table).select(F.md5("path").alias("file"), *EVENT_COLUMNS)
+        month_tables.replace_partitions(table, rows_of, "file", parts)
+        for part in parts:
+            if not month_tables.exists(f"{table}/file={part}"):  # keeps a table without rows readable
+                month_tables.write_new(f"{table}/file={part}", wh.spark.createDataFrame([], build.EVENT))
     _record_batch_files(wh, batch_id, report)
-    loaded = _latest(wh.read("loaded_records"), wh.read("handled_files")) if report else None
-    for table in sorted({t for _, t, _, _ in report}):
-        Warehouse(wh.spark, wh.path("_landed")).replace(table, loaded.where(F.col("table_name") == table).select(*EVENT_COLUMNS))
     return report
 
 
@@ -185,7 +203,7 @@ def stream_load_landed_files(spark: SparkSession, folder: str, root: str | None
     cols = ["table_name", "path", "line_no", *EVENT_COLUMNS]
     if not wh.exists("loaded_records"):
         return spark.createDataFrame([], loading.landed_record_schema())
-    return _latest(wh.read("loaded_records"), wh.read("handled_files")).select(*cols)
+    return _latest(_loaded_records(wh), wh.read("handled_files")).select(*cols)
 
 
 def stream_quarantine_bad_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -199,8 +217,7 @@ def stream_quarantine_bad_lines(spark: SparkSession, folder: str, root: str | No
     run_to_end(table_stream(spark, folder, "csv_lines"), wh, "quarantine", handle)
     if not wh.exists("quarantine"):
         return spark.createDataFrame([], "path string, line_no long, line string, reason string")
-    judged = wh.read("landed_lines").select("path", "batch")
-    return _latest(wh.read("quarantine"), judged).select("path", "line_no", "line", "reason")
+    return _latest(wh.read("quarantine"), wh.read("landed_files")).select("path", "line_no", "line", "reason")
 
 
 def stream_build_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -216,7 +233,7 @@ def stream_build_customers(spark: SparkSession, folder: str, root: str | None =
         """Accepted item records numbered in load order, as catalogue rows."""
         if not wh.exists("item_records"):
             return None
-        recs = _latest(wh.read("item_records"), wh.read("landed_lines").select("path", "batch"))
+        recs = _latest(wh.read("item_records"), wh.read("landed_files"))
         good = recs.join(recs.where(F.col("reason").isNotNull()).select("path").distinct(), "path", "left_anti")
         numbered = rows.number_rows(
             good, ["path", "line_no"], [F.col("path"), F.floor(F.col("line_no") / F.lit(rows.ROWS_PER_BLOCK))],
@@ -233,15 +250,16 @@ def stream_build_customers(spark: SparkSession, folder: str, root: str | None =
         catalog = catalogue()
         if catalog is None:
             catalog = spark.createDataFrame([], build.CATALOG_ROW)
-        touched = lines.select("path").distinct()
+        touched = wh.read(f"landed_files/batch={batch_id}")
         if has_items and wh.exists("customers"):
-            products = wh.read("item_records").join(touched, "path", "left_semi").select("product_id").distinct()
+            products = wh.read("item_records").where(_batches_of(wh.read("landed_files"), touched)).join(touched, "path", "left_semi").select("product_id").distinct()
             build.enrich_again(wh, products, catalog)
         if report:
-            loaded = dedup.canonical_sessions(wh.read("loaded_records").where(in_month_union(F.col("table_name"))))
+            loaded = _loaded_records(wh).where(in_month_union(F.col("table_name")))
+            judged = wh.read("handled_files")
             # The touched files' rows as they are now and as they were merged before.
-            changed = loaded.join(touched, "path", "left_semi")
-            now = _latest(loaded, wh.read("handled_files")).withColumn("day", F.to_date("event_time"))
+            changed = loaded.where(_batches_of(judged, touched)).join(touched, "path", "left_semi")
+            now = _latest(loaded, judged)
             build.refresh_kept(wh, changed, now, catalog)
 
     run_to_end(table_stream(spark, folder, "csv_lines"), wh, "build", handle)

@@ -1,6 +1,7 @@
 """Whole jobs on the small tables: laws the outputs must obey."""
 
 import bisect
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -126,3 +127,20 @@ def test_segments_cover_every_shopper(spark, data_root):
     users = build.kept_events(spark, folder).where("user_id IS NOT NULL").select("user_id").distinct().count()
     assert seg.count() == users and seg.select("segment").distinct().count() <= 3
     assert quality.top_users_by_events(spark, folder).count() <= 10
+
+
+def test_propensity_without_earlier_visits(spark, tmp_path):
+    late = dt.datetime(2023, 2, 3, 10, tzinfo=dt.timezone.utc)
+    rows = [("data_2023_feb", late, "view", 1, None, 7, "a"), ("data_2023_feb", late, "purchase", 1, None, 7, "b")]
+    schema = "source_table string, event_time timestamp, event_type string, product_id int, price decimal(8,2), user_id long, user_session string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/shop_events.parquet")
+    score = lambda: {r.user_session: r.probability for r in models.purchase_propensity(spark, str(tmp_path)).collect()}
+    assert score() == {"a": 0.5, "b": 0.5}
+    spark.createDataFrame([("data_2023_jan", late.replace(month=1), "purchase", 1, None, 7, "c")], schema).write.mode("append").parquet(f"{tmp_path}/shop_events.parquet")
+    assert score() == {"a": 1.0, "b": 1.0}
+
+
+def test_pairs_of_a_large_group_meet_once_over_many_tasks(spark):
+    rows = spark.createDataFrame([("big", i) for i in range(130)] + [("small", 5), ("small", 3), ("one", 1)], "visit string, item int")
+    found = sorted(map(tuple, analytics._pairs_within(rows, "visit", "item", block_items=20).collect()))
+    assert found == sorted([(a, b) for b in range(130) for a in range(b)] + [(3, 5)])

@@ -135,3 +135,12 @@ def test_files_are_listed_and_numbered_without_moving_their_text(spark, tmp_path
     assert {r.path: r.valid for r in loading.discover_event_files(spark, str(tmp_path)).collect()} == {
         "events/b1/data_2022_nov.csv": True, "events/b1/.~lock.a.csv#": False, "events/b1/data_2022_oct.csv": True}
     assert loading.build_customers(spark, str(tmp_path)).count() == 1
+
+
+def test_a_stream_batch_reads_only_batches_with_its_files(spark, tmp_path, capsys):
+    wh = build.Warehouse(spark, str(tmp_path))
+    batch = lambda *names: spark.createDataFrame([(f"events/b1/{n}.csv", i, "x") for n in names for i in (1, 2)], "path string, line_no long, line string")
+    counts = [jobs._lines_so_far(wh, batch(*names), i).count() for i, names in enumerate([["a", "b"], ["c"], ["b", "d"]])]
+    assert counts == [4, 2, 6]
+    jobs._lines_so_far(wh, batch("e"), 3).explain("formatted")
+    assert "PartitionFilters: [isnotnull(batch" in (plan := capsys.readouterr().out) and "= 3)" in plan

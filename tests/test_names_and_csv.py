@@ -111,3 +111,11 @@ def test_discovery_rules(spark):
         "data_2022_nov.csv.bak": ("data_2022_nov.bak", False),
         ".~lock.data_2022_oct.csv#": (".~lock.data_2022_oct#", False),
     }
+
+
+def test_a_line_break_at_the_end_is_part_of_a_name(spark):
+    session = "0f0e0d0c-0000-4000-8000-000000000001"
+    row = spark.range(1).select(
+        session_text_form(F.lit(session)).alias("a"), session_text_form(F.lit(session + "\n")).alias("b"),
+        month_start_of_table(F.lit("data_2022_nov")).isNull().alias("c"), month_start_of_table(F.lit("data_2022_nov\n")).isNull().alias("d")).first()
+    assert tuple(row) == ("canonical", "other", False, True)
