@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.words import prepare, read_documents
+from shoplake.llm.words import packed, prepare, read_documents, unpacked
 
 #: Rows in a block, and the fewest blocks in a cycle.
 BLOCK_ROWS, CYCLE = 16, 500
@@ -134,13 +134,15 @@ def mix_sources(frame: DataFrame, weights: DataFrame | None = None, source: str
     prepare(frame.sparkSession)
     weights = root_weights(frame, source) if weights is None else weights
     given = weights.where("weight > 0").groupBy(_key("source")).agg(F.max("weight").alias("weight"))
-    rows = _numbered(frame, source, id).withColumn("block", F.floor(F.col("_number") / block_rows))
+    made = ["block", "release", "deadline", "slot", "position"]
+    kept = [c for c in frame.columns if c not in made]
+    marked = frame.select(packed(kept), F.col(f"`{source}`").alias("source"), F.col(f"`{id}`").alias("id"))
+    rows = _numbered(marked, "source", "id").withColumn("block", F.floor(F.col("_number") / block_rows))
     sizes = frame.groupBy(_key(source)).agg(F.ceil(F.count("*") / block_rows).alias("blocks")).join(given, "_source", "left")
     least = F.coalesce(F.min("weight").over(Window.partitionBy()), F.lit(1.0))
     blocks = schedule_blocks(sizes.withColumn("weight", F.coalesce("weight", least)))
-    made = ["block", "release", "deadline", "slot", "position"]
     position = (F.col("slot") * block_rows + F.col("_number") % block_rows).alias("position")
-    return rows.join(blocks, ["_source", "block"]).select(*(F.col(f"`{c}`") for c in frame.columns if c not in made), *made[:4], position)
+    return rows.join(blocks, ["_source", "block"]).select(*unpacked(kept), *made[:4], position)
 
 
 def in_mixed_order(frame: DataFrame, weights: DataFrame | None = None, source: str = "source", id: str = "doc_id") -> DataFrame:
@@ -155,11 +157,12 @@ def with_file_positions(frame: DataFrame) -> DataFrame:
     `frame` is what was read back from that write. Spark reads large files
     first, so the order of the rows that it returns says nothing.
     """
-    rows = frame.select(*(F.col(f"`{c}`") for c in frame.columns if c != "position"), F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    kept, file = [c for c in frame.columns if c != "position"], frame.metadataColumn("_metadata")
+    rows = frame.select(packed(kept), file["file_name"].alias("_file"), file["row_index"].alias("_row"))
     # Task numbers, and the numbers of a task's files, grow longer than their padding.
     written = Window.orderBy(F.regexp_extract("_file", r"^part-(\d+)", 1).try_cast("long"), F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("_file").agg(F.count("*").alias("n")).select("_file", F.coalesce(F.sum("n").over(written), F.lit(0)).alias("_before"))
-    return rows.join(F.broadcast(files), "_file").withColumn("position", F.col("_before") + F.col("_row")).drop("_file", "_row", "_before")
+    return rows.join(F.broadcast(files), "_file").select(*unpacked(kept), (F.col("_before") + F.col("_row")).alias("position"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

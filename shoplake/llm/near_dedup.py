@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.bpe import lists
 from shoplake.llm.components import connected_components
-from shoplake.llm.words import extended, mixed, prepare, read_documents, span_hashes, word_hashes
+from shoplake.llm.words import extended, free_name, mixed, prepare, read_documents, span_hashes, word_hashes
 from shoplake.session import cut_lineage
 
 SHINGLE, SIMILAR = 5, 0.8
@@ -245,11 +245,16 @@ def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(frame: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, similar: float = SIMILAR) -> DataFrame:
-    """Keep one document of each group, that with the smallest id, and all documents without an id."""
+    """Keep one document of each group, that with the smallest id, and all documents without an id.
+
+    Of rows that repeat the id of a kept document, any one stays.
+    """
     groups = near_duplicate_groups(frame, id, text, shingle, similar)
     gone = groups.where(F.col(f"`{id}`") > F.col("component")).select(id)
     unnamed = F.when(F.col(f"`{id}`").isNull(), F.monotonically_increasing_id())
-    return frame.join(gone, id, "left_anti").withColumn("_unnamed", unnamed).dropDuplicates([id, "_unnamed"]).select(frame.columns)
+    number = free_name(frame, "_unnamed")
+    kept = frame.join(gone, id, "left_anti").withColumn(number, unnamed).dropDuplicates([id, number])
+    return kept.select(*(F.col(f"`{c}`") for c in frame.columns))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.words import add_columns, extended, prepare, read_documents, span_hashes, split_words, utf8, word_hashes
+from shoplake.llm.words import add_columns, extended, free_name, prepare, read_documents, span_hashes, split_words, utf8, word_hashes
 from shoplake.session import cut_lineage
 
 WINDOW = 50
@@ -147,9 +147,10 @@ def drop_repeated_passages(frame: DataFrame, id: str = "doc_id", text: str = "te
     """
     prepare(frame.sparkSession)
     documents = frame.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"))
-    spans = repeated_spans(documents.where("id is not null"), window).withColumnRenamed("id", id).withColumnRenamed("spans", "_spans")
+    name = free_name(frame, "_spans")
+    spans = repeated_spans(documents.where("id is not null"), window).toDF(id, name)
     fields = {"n_words": "long", "n_removed": "long", "kept_text": "string"}
-    return add_columns(frame.join(spans, id, "left"), fields, kept_words, [text, "_spans"]).drop("_spans")
+    return add_columns(frame.join(spans, id, "left"), fields, kept_words, [text, name]).drop(name)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

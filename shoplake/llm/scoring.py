@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.bpe import lists
-from shoplake.llm.words import extended, lowered, prepare, read_documents, span_hashes, split_words, utf8
+from shoplake.llm.words import extended, lowered, packed, prepare, read_documents, span_hashes, split_words, unpacked, utf8
 from shoplake.session import cut_lineage
 
 #: Words that are classes of their own, groups of other words, and length of the vectors.
@@ -224,18 +224,17 @@ def score_texts(frame: DataFrame, training: DataFrame, text: str = "text") -> Da
     vocabulary = build_vocabulary(counts, training.count())
     near, far, norm = train(training, vocabulary).tables()
     sent = frame.sparkSession.sparkContext.broadcast((vocabulary, near, far, norm))
-    kept = [c for c in frame.columns if c not in ("n_tokens", "n_known", "train_tokens", "base_score", "score")]
-    source = frame.select(*(F.col(f"`{c}`") for c in kept if c != text), F.col(f"`{text}`"))
-    others = [c for c in kept if c != text]
+    kept = [c for c in frame.columns if c not in (text, "n_tokens", "n_known", "train_tokens", "base_score", "score")]
+    source = frame.select(packed(kept), F.col(f"`{text}`").alias("text"))
     fields = {"_tokens": "long", "_known": "long", "_base": "double", "_score": "double", "_rare": "array<long>"}
-    schema = extended(source, others, fields)
+    schema = extended(source, ["_given"], fields)
 
     def run(batches):
         vocabulary, near, far, norm = sent.value
         end_known, log_end = int(vocabulary.texts > 0), np.log10(vocabulary.texts + SMOOTHING)
         log_groups = np.log10(vocabulary.groups)
         for batch in batches:
-            hashes, ending, first = _words(batch.column(len(others)))
+            hashes, ending, first = _words(batch.column(1))
             n, kinds = vocabulary.look_up(hashes, ending)
             row, at, ends = _sequence(kinds, first)
             share = np.zeros(len(row))
@@ -251,7 +250,7 @@ def score_texts(frame: DataFrame, training: DataFrame, text: str = "text") -> Da
             unknown = hashes[rare]
             missing = np.concatenate([[0], np.cumsum(rare)])[first]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in range(len(others))), pa.array(np.diff(first) + 1), pa.array(inside(~rare) + end_known), pa.array(inside(count) + log_end), pa.array(whole), lists([unknown[i:j] for i, j in zip(missing[:-1], missing[1:])], np.int64)],
+                [batch.column(0), pa.array(np.diff(first) + 1), pa.array(inside(~rare) + end_known), pa.array(inside(count) + log_end), pa.array(whole), lists([unknown[i:j] for i, j in zip(missing[:-1], missing[1:])], np.int64)],
                 names=schema.names,
             )
 
@@ -260,7 +259,7 @@ def score_texts(frame: DataFrame, training: DataFrame, text: str = "text") -> Da
     rare = rare.groupBy("_row").agg(F.count("n").alias("_more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(SMOOTHING))).alias("_logs"))
     logs, all_ = F.coalesce("_logs", F.lit(0.0)), vocabulary.tokens + SMOOTHING * (vocabulary.distinct + 1)
     return scored.drop("_rare").join(rare, "_row", "left").select(
-        *others,
+        *unpacked(kept),
         F.col("_tokens").alias("n_tokens"),
         (F.col("_known") + F.coalesce("_more", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),

@@ -22,8 +22,8 @@ _CHECKED = re.compile(r"(?:gh[pousr]|npm)_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A
 # A key block to its end mark, or, where that is missing, to its last full line of base64.
 # In quoted strings, such as those of JSON, line breaks are written as \n or \r\n.
 _PRIVATE_KEY = re.compile(
-    r"-----BEGIN (?P<kind>(?:[A-Z]+ ){0,3})PRIVATE KEY-----"
-    r"(?:(?:(?:\r?\n|(?:\\r)?\\n)[A-Za-z-]+: (?:[^\r\n\\]|\\(?!n|r\\n))*+)*+(?:[A-Za-z0-9+/=\s]|(?:\\r)?\\n)*+-----END (?P=kind)PRIVATE KEY-----"
+    r"-----BEGIN (?P<kind>(?:[A-Z]+ ){0,3})PRIVATE KEY(?P<block>(?: BLOCK)?)-----"
+    r"(?:(?:(?:\r?\n|(?:\\r)?\\n)[A-Za-z-]+: (?:[^\r\n\\]|\\(?!n|r\\n))*+)*+(?:[A-Za-z0-9+/=\s]|(?:\\r)?\\n)*+-----END (?P=kind)PRIVATE KEY(?P=block)-----"
     r"|(?:(?:\s|(?:\\r)?\\n)*+[A-Za-z0-9+/=]{60,}+)*+)"
 )
 _HEX = re.compile(r"[0-9a-f]{32,}")
@@ -111,7 +111,7 @@ def mask_secrets(frame: DataFrame, text: str = "text") -> DataFrame:
     def compute(texts):
         return ([x and masked(x, find_secrets(x)) for x in texts.to_pylist()],)
 
-    return add_columns(frame, {text: "string"}, compute, [text]).select(frame.columns)
+    return add_columns(frame, {text: "string"}, compute, [text]).select(*(F.col(f"`{c}`") for c in frame.columns))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ def section_token_counts(
 
     `sections` names an array<int> column with the code point at which each
     section starts, ascending; what precedes the first start belongs to it.
-    Without it, or where it is null or empty, sections are the lines of the
+    Nulls among them don't count. Without it, or where it has no start, sections are the lines of the
     text, each with its line break.
 
     A token belongs to the section that holds its first byte, so the counts of
@@ -45,6 +45,7 @@ def section_token_counts(
     def count(text: str, given: list | None) -> np.ndarray:
         data = text.encode()
         chars = np.concatenate([[0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)])
+        given = [x for x in given or () if x is not None]
         if given:
             starts = np.searchsorted(chars[1:], np.clip(given, 0, len(text)), "right")
             starts[0] = 0

@@ -11,7 +11,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -129,6 +130,24 @@ def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.n
     return span_hashes(lowered(data) if lower else data, starts, ends), first
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """`name`, with underscores before it until no column of the frame has it: for helper columns."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def packed(columns: list[str], name: str = "_given") -> Column:
+    """These columns as one struct, so that none of them can clash with a helper column."""
+    return (F.struct(*(F.col(f"`{c}`") for c in columns)) if columns else F.lit(None).cast("int")).alias(name)
+
+
+def unpacked(columns: list[str], name: str = "_given") -> list[Column]:
+    """What `packed` has put away."""
+    return [F.col(name).getField(c).alias(c) for c in columns]
+
+
 def extended(frame: DataFrame, kept: list[str], fields: dict[str, str]) -> StructType:
     """Schema of the columns `kept` of a frame, then of `fields` (name: SQL type)."""
     return StructType([*(frame.schema[c] for c in kept), *(StructType.fromDDL(f"`{n}` {t}")[0] for n, t in fields.items())])
@@ -154,4 +173,5 @@ def add_columns(frame: DataFrame, fields: dict[str, str], compute, needs: list[s
             ]
             yield pa.RecordBatch.from_arrays(columns, names=types.names)
 
-    return frame.mapInArrow(run, schema)
+    # Columns are found by their place, as Spark can't pass on names with a dot in them here.
+    return frame.toDF(*map(str, range(len(frame.columns)))).mapInArrow(run, schema)
