@@ -1,13 +1,16 @@
 """Log-bilinear language model: trained with noise-contrastive estimation, scored with exact normalisation.
 
 The vector of a context is the sum of one vector for each of the two tokens
-before, and its product with an output vector is a class's strength. Classes are
-the most frequent words, the end of a text, and groups of the other words by
-their last two bytes. Within a group a word has its smoothed share of the
-group's training tokens, so every probability is that of a token, known or not.
-
-Sizes of the model and of the tables sent to tasks are fixed. Counts of rarer
-words stay in a distributed table and are joined to the tokens that need them.
+before, and its product with an output vector is a choice's strength. A token is
+chosen in two steps. The first is among classes: the most frequent words, the end
+of a text, and groups of the other words by their last two bytes. The second is
+among the members of a group: words with vectors of their own, whose number
+grows with the training text, and one member for all rarer words. These share its
+probability by their smoothed counts, so every probability is that of a token,
+known or not.
+
+Counts of rarer words stay in a distributed table and are joined to the tokens
+that need them.
 """
 
 from __future__ import annotations
@@ -27,12 +30,18 @@ from shoplake.session import cut_lineage
 OWN_WORDS, ENDINGS, WIDTH = 768, 255, 32
 CLASSES = OWN_WORDS + ENDINGS + 1
 END, START = CLASSES - 1, CLASSES
-#: Frequent words whose counts every task gets (16 bytes each).
+#: Members of groups with vectors of their own: so many times the cube root of the training tokens (150 bytes each).
+MEMBERS = 64
+#: Frequent words whose counts every task gets (16 bytes each); all members in any case.
 FREQUENT = 1 << 17
 #: Models trained side by side and then averaged: up to TRAINERS, and beyond that one for so many tokens.
 TRAINERS, TRAINER_TOKENS = 256, 500_000_000
-BATCH, NOISE, RATE = 2048, 64, 0.07
+BATCH, NOISE, RATE = 1024, 64, 0.2
+#: Noise words for each token when its group's members are told apart.
+INNER_NOISE = 4
 SMOOTHING = 0.1
+# Strengths computed at once when members of a group are scored.
+_INNER_CELLS = 1 << 20
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,19 +70,21 @@ class Vocabulary:
     hashes: np.ndarray  # of frequent words, sorted
     counts: np.ndarray
     own: np.ndarray  # their class, or -1 for those in a group
-    groups: np.ndarray  # smoothed number of tokens of each group, one unknown word included
+    member: np.ndarray  # their number among all members, or -1 for classes and rarer words
+    first: np.ndarray  # number of each group's first member, which stands for its rarer words; their total at the end
+    inner: np.ndarray  # smoothed number of tokens of each member, one unknown word included among the rarer ones
     tokens: int
     distinct: int
     texts: int
 
-    def look_up(self, hashes: np.ndarray, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Training count (0 if not frequent) and class of each word."""
+    def look_up(self, hashes: np.ndarray, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Training count (0 if not frequent), class and member of each word; the member means nothing for words that are classes."""
         if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64), OWN_WORDS + ending
+            return np.zeros(len(hashes), np.int64), OWN_WORDS + ending, self.first[ending]
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         found = self.hashes[at] == hashes
-        own = np.where(found, self.own[at], -1)
-        return np.where(found, self.counts[at], 0), np.where(own >= 0, own, OWN_WORDS + ending)
+        own, member = np.where(found, self.own[at], -1), np.where(found, self.member[at], -1)
+        return np.where(found, self.counts[at], 0), np.where(own >= 0, own, OWN_WORDS + ending), np.where(member >= 0, member, self.first[ending])
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -90,19 +101,26 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
-    """Fetch what tasks need of the word counts: FREQUENT words and one total for each ending."""
-    top = counts.orderBy(F.desc("n"), "hash").limit(FREQUENT).select("hash", "ending", "n").toArrow()
+    """Fetch what tasks need of the word counts: those of frequent words and one total for each ending."""
+    rest, total, distinct = np.full(ENDINGS, SMOOTHING), texts, int(texts > 0)
+    for e, tokens, words in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
+        rest[e] += tokens + SMOOTHING * words
+        total, distinct = total + tokens, distinct + words
+    named = OWN_WORDS + round(MEMBERS * total ** (1 / 3))
+    top = counts.orderBy(F.desc("n"), "hash").limit(max(FREQUENT, named)).select("hash", "ending", "n").toArrow()
     hashes, ending, n = (top[c].to_numpy() for c in ("hash", "ending", "n"))
     ranked = np.lexsort((hashes, -n))
-    own = np.full(len(n), -1)
+    own, member = np.full(len(n), -1), np.full(len(n), -1)
     own[ranked[:OWN_WORDS]] = np.arange(min(OWN_WORDS, len(n)))
-    groups, total, distinct = np.full(ENDINGS, SMOOTHING), texts, 1
-    for e, tokens, words in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-        groups[e] += tokens + SMOOTHING * words
-        total, distinct = total + tokens, distinct + words
-    np.subtract.at(groups, ending[own >= 0], n[own >= 0] + SMOOTHING)
+    np.subtract.at(rest, ending[ranked[:named]], n[ranked[:named]] + SMOOTHING)
+    inside = ranked[OWN_WORDS:named]
+    inside = inside[np.argsort(ending[inside], kind="stable")]
+    member[inside] = np.arange(len(inside)) + ending[inside] + 1  # after the first member of each group up to its own
+    first = np.searchsorted(ending[inside], np.arange(ENDINGS + 1)) + np.arange(ENDINGS + 1)
+    inner = np.empty(first[-1])
+    inner[first[:-1]], inner[member[inside]] = np.maximum(rest, SMOOTHING), n[inside] + SMOOTHING
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], n[order], own[order], groups, int(total), int(distinct), texts)
+    return Vocabulary(hashes[order], n[order], own[order], member[order], first, inner, int(total), int(distinct), texts)
 
 
 def class_shares(vocabulary: Vocabulary) -> np.ndarray:
@@ -110,34 +128,53 @@ def class_shares(vocabulary: Vocabulary) -> np.ndarray:
     shares = np.full(CLASSES, SMOOTHING)
     own = vocabulary.own >= 0
     shares[vocabulary.own[own]] += vocabulary.counts[own]
-    shares[OWN_WORDS:END] += vocabulary.groups
+    shares[OWN_WORDS:END] += np.add.reduceat(vocabulary.inner, vocabulary.first[:-1])
     shares[END] += vocabulary.texts
     return shares / shares.sum()
 
 
 @dataclass
 class LogBilinear:
-    """Vectors of the last token and the one before (START included), output vectors and biases."""
+    """Vectors of the last token and the one before (START included); output vectors and biases of classes and of members."""
 
     last: np.ndarray
     before: np.ndarray
     output: np.ndarray
     bias: np.ndarray
+    inner: np.ndarray
+    inner_bias: np.ndarray
 
     @staticmethod
-    def fresh(shares: np.ndarray, seed: int = 5) -> LogBilinear:
+    def fresh(shares: np.ndarray, inner: np.ndarray, seed: int = 5) -> LogBilinear:
+        """The start of training: every choice about as likely as its share."""
         draw = np.random.default_rng(seed)
         small = lambda n: draw.normal(0, 0.1, (n, WIDTH)).astype(np.float32)
-        return LogBilinear(small(CLASSES + 1), small(CLASSES + 1), small(CLASSES), np.log(shares).astype(np.float32))
+        return LogBilinear(small(CLASSES + 1), small(CLASSES + 1), small(CLASSES), np.log(shares).astype(np.float32), small(len(inner)), np.log(inner).astype(np.float32))
 
     def flat(self) -> np.ndarray:
-        return np.concatenate([x.ravel() for x in (self.last, self.before, self.output, self.bias)])
+        return np.concatenate([x.ravel() for x in (self.last, self.before, self.output, self.bias, self.inner, self.inner_bias)])
 
     @staticmethod
     def of(flat: np.ndarray) -> LogBilinear:
         a, b = (CLASSES + 1) * WIDTH, CLASSES * WIDTH
-        last, before, output, bias = np.split(flat.astype(np.float32), [a, 2 * a, 2 * a + b])
-        return LogBilinear(last.reshape(-1, WIDTH), before.reshape(-1, WIDTH), output.reshape(-1, WIDTH), bias)
+        c = 2 * a + b + CLASSES
+        last, before, output, bias, inner, inner_bias = np.split(flat.astype(np.float32), [a, 2 * a, 2 * a + b, c, c + (len(flat) - c) // (WIDTH + 1) * WIDTH])
+        return LogBilinear(last.reshape(-1, WIDTH), before.reshape(-1, WIDTH), output.reshape(-1, WIDTH), bias, inner.reshape(-1, WIDTH), inner_bias)
+
+    def log_inner(self, first: np.ndarray, group: np.ndarray, member: np.ndarray, last: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Log-probability of each member within its group, given the two tokens before it."""
+        found, order = np.empty(len(group)), np.argsort(group, kind="stable")
+        bounds = np.searchsorted(group[order], np.arange(len(first)))
+        for g in range(len(first) - 1):
+            a, b = first[g], first[g + 1]
+            step = max(1, _INNER_CELLS // (b - a))
+            for i in range(bounds[g], bounds[g + 1], step):
+                at = order[i : min(i + step, bounds[g + 1])]
+                strength = (self.last[last[at]] + self.before[before[at]]) @ self.inner[a:b].T + self.inner_bias[a:b]
+                high = strength.max(axis=1)
+                own = strength[np.arange(len(at)), member[at] - a]
+                found[at] = own - high - np.log(np.exp(strength - high[:, None]).sum(axis=1))
+        return found
 
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Strength of each class after each last token and each token before; log-normaliser of each pair of these."""
@@ -151,10 +188,14 @@ class LogBilinear:
 class Trainer:
     """One model in training: noise-contrastive estimation with steps scaled by past slopes."""
 
-    def __init__(self, model: LogBilinear, shares: np.ndarray):
+    def __init__(self, model: LogBilinear, shares: np.ndarray, first: np.ndarray, inner: np.ndarray):
+        self.first = first
+        group = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        within = inner / np.add.reduceat(inner, first[:-1])[group]
+        self.log_inner_noise, self.inner_edges = np.log(INNER_NOISE * within).astype(np.float32), np.cumsum(within)
         self.model, self.log_noise = model, np.log(NOISE * shares).astype(np.float32)
         self.edges, self.draw = np.cumsum(shares), np.random.default_rng(9)
-        self.past = {k: np.full(len(getattr(model, k)), 1e-3, np.float32) for k in ("last", "before", "output", "bias")}
+        self.past = {k: np.full(len(getattr(model, k)), 1e-3, np.float32) for k in ("last", "before", "output", "bias", "inner", "inner_bias")}
 
     def _step(self, name: str, rows: np.ndarray, slopes: np.ndarray) -> None:
         order = np.argsort(rows, kind="stable")
@@ -166,14 +207,33 @@ class Trainer:
         rate = RATE / np.sqrt(self.past[name][rows])
         getattr(self.model, name)[rows] += total * (rate if total.ndim == 1 else rate[:, None])
 
-    def learn(self, token: np.ndarray, last: np.ndarray, before: np.ndarray) -> None:
-        """Tell each token from noise drawn from the class shares, given the two tokens before it."""
+    def _learn_inner(self, member: np.ndarray, group: np.ndarray, context: np.ndarray) -> np.ndarray:
+        """Tell members from others drawn from their groups' shares; returns the slopes of the contexts."""
+        m, first = self.model, self.first
+        start = np.where(first[group] > 0, self.inner_edges[first[group] - 1], 0)
+        drawn = start[:, None] + self.draw.random((len(member), INNER_NOISE)) * (self.inner_edges[first[group + 1] - 1] - start)[:, None]
+        noise = np.clip(np.searchsorted(self.inner_edges, drawn), first[group][:, None], first[group + 1][:, None] - 1)
+        rows = np.concatenate([member[:, None], noise], axis=1)
+        vectors = m.inner[rows]
+        strength = np.einsum("ij,ikj->ik", context, vectors) + (m.inner_bias - self.log_inner_noise)[rows]
+        missed = -1 / (1 + np.exp(-np.clip(strength, -30, 30)))
+        missed[:, 0] += 1
+        slope = np.einsum("ik,ikj->ij", missed, vectors)
+        self._step("inner", rows.ravel(), (missed[:, :, None] * context[:, None]).reshape(-1, WIDTH))
+        self._step("inner_bias", rows.ravel(), missed.ravel())
+        return slope
+
+    def learn(self, token: np.ndarray, last: np.ndarray, before: np.ndarray, member: np.ndarray) -> None:
+        """Tell each token from noise drawn from the class shares, given the two tokens before it; then members of groups."""
         m = self.model
         noise = np.minimum(np.searchsorted(self.edges, self.draw.random(NOISE)), CLASSES - 1)
         context, true, false = m.last[last] + m.before[before], m.output[token], m.output[noise]
         missed = 1 / (1 + np.exp(np.clip((context * true).sum(axis=1) + m.bias[token] - self.log_noise[token], -30, 30)))
         taken = -1 / (1 + np.exp(-np.clip(context @ false.T + (m.bias - self.log_noise)[noise], -30, 30)))
         slope = missed[:, None] * true + taken @ false
+        grouped = np.flatnonzero((token >= OWN_WORDS) & (token < END))
+        if len(grouped):
+            slope[grouped] += self._learn_inner(member[grouped], token[grouped] - OWN_WORDS, context[grouped])
         self._step("output", np.append(token, noise), np.concatenate([missed[:, None] * context, taken.T @ context]))
         self._step("bias", np.append(token, noise), np.append(missed, taken.sum(axis=0)))
         self._step("last", last, slope)
@@ -187,14 +247,17 @@ def train(documents: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
     sent = spark.sparkContext.broadcast(vocabulary)
 
     def run(batches):
-        trainer, seen = Trainer(LogBilinear.fresh(shares), shares), 0
+        words = sent.value
+        trainer, seen = Trainer(LogBilinear.fresh(shares, words.inner), shares, words.first, words.inner), 0
         for batch in batches:
             hashes, ending, first = _words(batch.column(0))
-            row, at, ends = _sequence(sent.value.look_up(hashes, ending)[1], first)
-            places = np.sort(np.append(at, ends))
+            _, kinds, member = words.look_up(hashes, ending)
+            row, at, ends = _sequence(kinds, first)
+            places, members = np.sort(np.append(at, ends)), np.zeros(len(row), np.int64)
+            members[at] = member
             for i in range(0, len(places), BATCH):
                 p = places[i : i + BATCH]
-                trainer.learn(row[p], row[p - 1], row[p - 2])
+                trainer.learn(row[p], row[p - 1], row[p - 2], members[p])
             seen += len(places)
         if seen:
             parts = np.array_split(trainer.model.flat().astype(float) * seen, pieces)
@@ -207,7 +270,14 @@ def train(documents: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
     trainers = max(TRAINERS, vocabulary.tokens // TRAINER_TOKENS)
     trained = documents.select("text").coalesce(trainers).mapInArrow(run, "piece int, seen double, weights array<double>")
     found = trained.groupBy("piece").applyInArrow(average, "piece int, weights array<double>").orderBy("piece").collect()
-    return LogBilinear.of(np.concatenate([x.weights for x in found])) if found else LogBilinear.fresh(shares)
+    return LogBilinear.of(np.concatenate([x.weights for x in found])) if found else LogBilinear.fresh(shares, vocabulary.inner)
+
+
+def fit(training: DataFrame) -> tuple[DataFrame, Vocabulary, LogBilinear]:
+    """Word counts of the texts (column text), what tasks need of them, and the trained model."""
+    counts = cut_lineage(count_words(training), "word-counts")
+    vocabulary = build_vocabulary(counts, training.count())
+    return counts, vocabulary, train(training, vocabulary)
 
 
 def score_texts(frame: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
@@ -219,23 +289,20 @@ def score_texts(frame: DataFrame, training: DataFrame, text: str = "text") -> Da
     which is one end. Without training texts every token is unknown.
     """
     prepare(frame.sparkSession)
-    training = training.select(F.col(f"`{text}`").alias("text"))
-    counts = cut_lineage(count_words(training), "word-counts")
-    vocabulary = build_vocabulary(counts, training.count())
-    near, far, norm = train(training, vocabulary).tables()
-    sent = frame.sparkSession.sparkContext.broadcast((vocabulary, near, far, norm))
+    counts, vocabulary, model = fit(training.select(F.col(f"`{text}`").alias("text")))
+    sent = frame.sparkSession.sparkContext.broadcast((vocabulary, model, *model.tables()))
     kept = [c for c in frame.columns if c not in (text, "n_tokens", "n_known", "train_tokens", "base_score", "score")]
     source = frame.select(packed(kept), F.col(f"`{text}`").alias("text"))
     fields = {"_tokens": "long", "_known": "long", "_base": "double", "_score": "double", "_rare": "array<long>"}
     schema = extended(source, ["_given"], fields)
 
     def run(batches):
-        vocabulary, near, far, norm = sent.value
+        vocabulary, model, near, far, norm = sent.value
         end_known, log_end = int(vocabulary.texts > 0), np.log10(vocabulary.texts + SMOOTHING)
-        log_groups = np.log10(vocabulary.groups)
+        log_rest = np.log10(vocabulary.inner[vocabulary.first[:-1]])
         for batch in batches:
             hashes, ending, first = _words(batch.column(1))
-            n, kinds = vocabulary.look_up(hashes, ending)
+            n, kinds, member = vocabulary.look_up(hashes, ending)
             row, at, ends = _sequence(kinds, first)
             share = np.zeros(len(row))
             places = np.sort(np.append(at, ends))
@@ -243,8 +310,11 @@ def score_texts(frame: DataFrame, training: DataFrame, text: str = "text") -> Da
             share[places] = (near[b, a] + far[c, a] - norm[b, c]) / np.log(10)
             rare = n == 0
             count = np.where(rare, 0, np.log10(n + SMOOTHING))
-            grouped = kinds >= OWN_WORDS
-            share[at] += np.where(grouped, count - log_groups[ending], 0)
+            grouped = np.flatnonzero(kinds >= OWN_WORDS)
+            place, group = at[grouped], ending[grouped]
+            rarer = member[grouped] == vocabulary.first[group]
+            share[place] += model.log_inner(vocabulary.first, group, member[grouped], row[place - 1], row[place - 2]) / np.log(10)
+            share[place] += np.where(rarer, count[grouped] - log_rest[group], 0)
             inside = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[first])
             whole = np.diff(np.concatenate([[0], np.cumsum(share)])[np.append(0, ends + 1)])
             unknown = hashes[rare]
