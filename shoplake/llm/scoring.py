@@ -41,7 +41,7 @@ BATCH, NOISE, RATE = 1024, 64, 0.2
 INNER_NOISE = 4
 SMOOTHING = 0.1
 # Strengths computed at once when members of a group are scored.
-_INNER_CELLS = 1 << 20
+_INNER_CELLS = 1 << 17
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,18 +163,22 @@ class LogBilinear:
 
     def log_inner(self, first: np.ndarray, group: np.ndarray, member: np.ndarray, last: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Log-probability of each member within its group, given the two tokens before it."""
-        found, order = np.empty(len(group)), np.argsort(group, kind="stable")
-        bounds = np.searchsorted(group[order], np.arange(len(first)))
+        # Each group and context is normalised once, however many tokens have it.
+        contexts, which = np.unique((group * (CLASSES + 1) + last) * (CLASSES + 1) + before, return_inverse=True)
+        pair, norm = contexts % (CLASSES + 1) ** 2, np.empty(len(contexts), np.float32)
+        vectors = self.last[pair // (CLASSES + 1)] + self.before[pair % (CLASSES + 1)]
+        bounds = np.searchsorted(contexts, np.arange(len(first)) * (CLASSES + 1) ** 2)
         for g in range(len(first) - 1):
             a, b = first[g], first[g + 1]
             step = max(1, _INNER_CELLS // (b - a))
             for i in range(bounds[g], bounds[g + 1], step):
-                at = order[i : min(i + step, bounds[g + 1])]
-                strength = (self.last[last[at]] + self.before[before[at]]) @ self.inner[a:b].T + self.inner_bias[a:b]
+                part = slice(i, min(i + step, bounds[g + 1]))
+                strength = vectors[part] @ self.inner[a:b].T
+                strength += self.inner_bias[a:b]
                 high = strength.max(axis=1)
-                own = strength[np.arange(len(at)), member[at] - a]
-                found[at] = own - high - np.log(np.exp(strength - high[:, None]).sum(axis=1))
-        return found
+                strength -= high[:, None]
+                norm[part] = np.log(np.exp(strength, out=strength).sum(axis=1)) + high
+        return np.einsum("ij,ij->i", vectors[which], self.inner[member]) + self.inner_bias[member] - norm[which]
 
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Strength of each class after each last token and each token before; log-normaliser of each pair of these."""
@@ -197,15 +201,17 @@ class Trainer:
         self.edges, self.draw = np.cumsum(shares), np.random.default_rng(9)
         self.past = {k: np.full(len(getattr(model, k)), 1e-3, np.float32) for k in ("last", "before", "output", "bias", "inner", "inner_bias")}
 
-    def _step(self, name: str, rows: np.ndarray, slopes: np.ndarray) -> None:
-        order = np.argsort(rows, kind="stable")
+    def _step(self, rows: np.ndarray, **slopes: np.ndarray) -> None:
+        """Move these rows of the named parts of the model along their slopes; those of a repeated row add up."""
+        order = np.argsort(rows.astype(np.uint16) if len(self.log_inner_noise) < 1 << 16 else rows, kind="stable")  # 16 bits sort faster
         rows = rows[order]
         cut = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-        total, rows = np.add.reduceat(slopes[order], cut, axis=0), rows[cut]
-        square = total * total
-        self.past[name][rows] += square if square.ndim == 1 else square.mean(axis=1)
-        rate = RATE / np.sqrt(self.past[name][rows])
-        getattr(self.model, name)[rows] += total * (rate if total.ndim == 1 else rate[:, None])
+        rows = rows[cut]
+        for name, slope in slopes.items():
+            total, past = np.add.reduceat(slope[order], cut, axis=0), self.past[name]
+            past[rows] += total * total if total.ndim == 1 else np.einsum("ij,ij->i", total, total) / WIDTH
+            rate = RATE / np.sqrt(past[rows])
+            getattr(self.model, name)[rows] += total * (rate if total.ndim == 1 else rate[:, None])
 
     def _learn_inner(self, member: np.ndarray, group: np.ndarray, context: np.ndarray) -> np.ndarray:
         """Tell members from others drawn from their groups' shares; returns the slopes of the contexts."""
@@ -215,12 +221,11 @@ class Trainer:
         noise = np.clip(np.searchsorted(self.inner_edges, drawn), first[group][:, None], first[group + 1][:, None] - 1)
         rows = np.concatenate([member[:, None], noise], axis=1)
         vectors = m.inner[rows]
-        strength = np.einsum("ij,ikj->ik", context, vectors) + (m.inner_bias - self.log_inner_noise)[rows]
+        strength = np.einsum("ij,ikj->ik", context, vectors) + m.inner_bias[rows] - self.log_inner_noise[rows]
         missed = -1 / (1 + np.exp(-np.clip(strength, -30, 30)))
         missed[:, 0] += 1
         slope = np.einsum("ik,ikj->ij", missed, vectors)
-        self._step("inner", rows.ravel(), (missed[:, :, None] * context[:, None]).reshape(-1, WIDTH))
-        self._step("inner_bias", rows.ravel(), missed.ravel())
+        self._step(rows.ravel(), inner=(missed[:, :, None] * context[:, None]).reshape(-1, WIDTH), inner_bias=missed.ravel())
         return slope
 
     def learn(self, token: np.ndarray, last: np.ndarray, before: np.ndarray, member: np.ndarray) -> None:
@@ -234,10 +239,9 @@ class Trainer:
         grouped = np.flatnonzero((token >= OWN_WORDS) & (token < END))
         if len(grouped):
             slope[grouped] += self._learn_inner(member[grouped], token[grouped] - OWN_WORDS, context[grouped])
-        self._step("output", np.append(token, noise), np.concatenate([missed[:, None] * context, taken.T @ context]))
-        self._step("bias", np.append(token, noise), np.append(missed, taken.sum(axis=0)))
-        self._step("last", last, slope)
-        self._step("before", before, slope)
+        self._step(np.append(token, noise), output=np.concatenate([missed[:, None] * context, taken.T @ context]), bias=np.append(missed, taken.sum(axis=0)))
+        self._step(last, last=slope)
+        self._step(before, before=slope)
 
 
 def train(documents: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
