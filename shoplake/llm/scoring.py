@@ -222,7 +222,7 @@ class Trainer:
         rows = np.concatenate([member[:, None], noise], axis=1)
         vectors = m.inner[rows]
         strength = np.einsum("ij,ikj->ik", context, vectors) + m.inner_bias[rows] - self.log_inner_noise[rows]
-        missed = -1 / (1 + np.exp(-np.clip(strength, -30, 30)))
+        missed = -1 / (1 + np.exp(-strength))
         missed[:, 0] += 1
         slope = np.einsum("ik,ikj->ij", missed, vectors)
         self._step(rows.ravel(), inner=(missed[:, :, None] * context[:, None]).reshape(-1, WIDTH), inner_bias=missed.ravel())
@@ -233,8 +233,8 @@ class Trainer:
         m = self.model
         noise = np.minimum(np.searchsorted(self.edges, self.draw.random(NOISE)), CLASSES - 1)
         context, true, false = m.last[last] + m.before[before], m.output[token], m.output[noise]
-        missed = 1 / (1 + np.exp(np.clip((context * true).sum(axis=1) + m.bias[token] - self.log_noise[token], -30, 30)))
-        taken = -1 / (1 + np.exp(-np.clip(context @ false.T + (m.bias - self.log_noise)[noise], -30, 30)))
+        missed = 1 / (1 + np.exp(np.einsum("ij,ij->i", context, true) + m.bias[token] - self.log_noise[token]))
+        taken = -1 / (1 + np.exp(-(context @ false.T + (m.bias[noise] - self.log_noise[noise]))))
         slope = missed[:, None] * true + taken @ false
         grouped = np.flatnonzero((token >= OWN_WORDS) & (token < END))
         if len(grouped):
@@ -259,9 +259,10 @@ def train(documents: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
             row, at, ends = _sequence(kinds, first)
             places, members = np.sort(np.append(at, ends)), np.zeros(len(row), np.int64)
             members[at] = member
-            for i in range(0, len(places), BATCH):
-                p = places[i : i + BATCH]
-                trainer.learn(row[p], row[p - 1], row[p - 2], members[p])
+            with np.errstate(over="ignore"):  # where exp is infinite, its inverse is the right 0
+                for i in range(0, len(places), BATCH):
+                    p = places[i : i + BATCH]
+                    trainer.learn(row[p], row[p - 1], row[p - 2], members[p])
             seen += len(places)
         if seen:
             parts = np.array_split(trainer.model.flat().astype(float) * seen, pieces)
