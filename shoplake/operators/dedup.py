@@ -121,6 +121,66 @@ def late_repeats(df: DataFrame, merge: str, keys: list[str] = EVENT_KEY, time: s
         "removed_by", time, *keys, F.col(f"_first.{price}").alias(price))
 
 
+def changes_by_merge(df: DataFrame, merge: str, keys: list[str] = EVENT_KEY, time: str = "event_time", price: str = "price",
+                     tolerance_us: int = TOLERANCE_US, bucket_us: int = BUCKET_US) -> DataFrame:
+    """What each merge changes in the kept events: merge, time, events (1, 0 or -1) and amount.
+
+    Rows enter in merges, in ascending order, and repeats are removed after each.
+    An event enters with its first row, its price falls when a later merge brings
+    a lower one at the same instant, and it leaves with the first merge that
+    brings a row of its key at most the tolerance before it. Missing prices count
+    as 0. All merges are judged at once; rows without a time are left out.
+    """
+    landed = _bucketed(df.where(F.col(time).isNotNull()), time, bucket_us).groupBy(*keys, time, "_us", "_b", merge).agg(F.min(price).alias("_price"))
+    just_before = Window.partitionBy(*keys, "_b").orderBy("_us").rangeBetween(-tolerance_us, -1)
+    judged = _with_lookback(landed, tolerance_us, bucket_us).withColumn("_end", F.min(merge).over(just_before)).where(~F.col("_ghost"))
+    event = Window.partitionBy(*keys, "_b", "_us").orderBy(merge)
+    lowest = lambda last: F.coalesce(F.min("_price").over(event.rowsBetween(Window.unboundedPreceding, last)), F.lit(0))
+    stored = judged.where(F.col("_end").isNull() | (F.col(merge) < F.col("_end"))).select(
+        merge, time, "_end", lowest(0).alias("_now"), lowest(-1).alias("_before"),
+        F.lag(merge).over(event).isNull().alias("_enters"), F.lead(merge).over(event).isNull().alias("_last"))
+    change = lambda at, events, amount: F.struct(F.col(at).alias(merge), events.alias("events"), amount.alias("amount"))
+    enters = change(merge, F.col("_enters").cast("int"), F.col("_now") - F.col("_before"))
+    leaves = change("_end", F.lit(-1), F.lit(0) - F.col("_now"))
+    both = F.when(F.col("_last") & F.col("_end").isNotNull(), F.array(enters, leaves)).otherwise(F.array(enters))
+    return stored.select(time, F.explode(both).alias("_change")).select(f"_change.{merge}", time, "_change.events", "_change.amount")
+
+
+def stored_with_and_without(df: DataFrame, rest: Column, keys: list[str] = EVENT_KEY, time: str = "event_time",
+                            tolerance_us: int = TOLERANCE_US, bucket_us: int = BUCKET_US) -> DataFrame:
+    """For each key and instant: whether repeat removal stores an event there (`stored`), and whether it would
+    if only the rows that meet `rest` existed (`stored_without`). Rows without a time are left out."""
+    timed = _bucketed(df.where(F.col(time).isNotNull()), time, bucket_us)
+    instants = timed.groupBy(*keys, time, "_us", "_b").agg(F.max(rest).alias("_rest"))
+    just_before = Window.partitionBy(*keys, "_b").orderBy("_us").rangeBetween(-tolerance_us, -1)
+    free = lambda rows: F.count(rows).over(just_before) == 0
+    judged = _with_lookback(instants, tolerance_us, bucket_us).select(
+        time, *keys, "_ghost", free(F.col("_us")).alias("stored"), (F.col("_rest") & free(F.when(F.col("_rest"), 1))).alias("stored_without"))
+    return judged.where(~F.col("_ghost")).drop("_ghost")
+
+
+def with_kept_time(df: DataFrame, keys: list[str] = EVENT_KEY, time: str = "event_time", name: str = "kept_time",
+                   tolerance_us: int = TOLERANCE_US, bucket_us: int = BUCKET_US) -> DataFrame:
+    """Add the time of the kept event that stands for each row: its key's latest one at or before the row.
+
+    NULL where the row has no time. Bursts may be longer than a time bucket, so
+    the last kept time of the buckets before is carried into each as a small row.
+    """
+    us = F.unix_micros(F.col(time))
+    spread = -1 - F.pmod(F.xxhash64(*df.columns), F.lit(NULL_TIME_SPREAD))
+    timed = df.withColumn("_us", us).withColumn("_b", F.coalesce(F.floor(us / F.lit(bucket_us)), spread))
+    of_bucket = Window.partitionBy(*keys, "_b").orderBy("_us")
+    alone = F.count("_us").over(of_bucket.rangeBetween(-tolerance_us, -1)) == 0
+    judged = _with_lookback(timed, tolerance_us, bucket_us).withColumn("_kept", F.when(alone, F.col("_us"))).where(~F.col("_ghost"))
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    ends = judged.groupBy(*keys, "_b").agg(F.max("_kept").alias("_kept"))
+    carried = ends.select(*keys, "_b", F.max("_kept").over(earlier).alias("_kept")).where("_kept IS NOT NULL")
+    both = judged.unionByName(carried.select("*", F.col("_kept").alias("_us"), F.lit(True).alias("_ghost")), allowMissingColumns=True)
+    latest = F.max("_kept").over(of_bucket.rangeBetween(Window.unboundedPreceding, 0))
+    found = both.withColumn(name, F.when(F.col("_us").isNotNull(), F.timestamp_micros(latest)))
+    return found.where(~F.col("_ghost")).select(*df.columns, name)
+
+
 def previous_event_time(df: DataFrame, keys: list[str] = EVENT_KEY, time: str = "event_time",
                         ties: list[str] | None = None, bucket_us: int = BUCKET_US) -> DataFrame:
     """Add `prev_time`, the time of the preceding row of the same key (NULL times last).

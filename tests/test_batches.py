@@ -1,25 +1,11 @@
 """Landing batches one by one against whole builds over the batches so far."""
 
-import pytest
-from pyspark.sql import functions as F
-
-from shoplake.plans import batches, loading
+from shoplake.plans import batches
 from shoplake.schemas import EVENT_KEY, ITEM_ATTRS
 
 KEY = ["event_time", *EVENT_KEY]
 
 
-@pytest.fixture(scope="module")
-def versions(spark, data_root, tmp_path_factory):
-    """The rows of `customers` after each batch, from a whole build over the files landed so far."""
-    lines, found = spark.read.parquet(f"{data_root}/sf0.01/batch_lines.parquet"), {}
-    for batch in ["b0001", "b0002", "b0003", "b0004"]:
-        folder = str(tmp_path_factory.mktemp(batch))
-        lines.where(F.split("path", "/")[1] <= batch).write.parquet(f"{folder}/csv_lines.parquet")
-        found[batch] = [r.asDict() for r in loading.build_customers(spark, folder).collect()]
-    return found
-
-
 def test_reports_match_a_comparison_of_whole_builds(spark, data_root, versions, tmp_path):
     root, folder = f"{tmp_path}/warehouse", f"{data_root}/sf0.01"
     batches.refresh_customers_by_batch(spark, folder, root=root, max_batches=2)
