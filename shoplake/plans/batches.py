@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from shoplake.functions.names import in_month_union
 from shoplake.operators import dedup, enrich, items
 from shoplake.plans import build, loading
-from shoplake.schemas import EVENT_COLUMNS, EVENT_KEY, FUSED, ITEM, ITEM_ATTRS, ITEM_COLUMNS
+from shoplake.schemas import EVENT_COLUMNS, EVENT_KEY, FUSED, FUSED_COLUMNS, ITEM, ITEM_ATTRS, ITEM_COLUMNS
 from shoplake.session import cut_lineage
 from shoplake.sources import landed, tables
 from shoplake.sources.warehouse import Warehouse
@@ -113,7 +113,7 @@ def refresh_customers_by_batch(spark: SparkSession, folder: str, root: str | Non
     return reports.join(ends, "batch").select(*(c.split()[0] for c in REPORT.split(", ")), "customers_rows")
 
 
-CHANGE_COLUMNS = ["change", "event_time", *EVENT_KEY, *ITEM_ATTRS]
+CHANGE_COLUMNS = ["change", *(c for c in FUSED_COLUMNS if c != "price")]
 
 
 def best_items_of(records: DataFrame) -> DataFrame:
