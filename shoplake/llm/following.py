@@ -48,7 +48,8 @@ def with_following(frame: DataFrame, order: str, columns: list[str], rows_per_ra
     """
     ends = range_ends(frame.select(F.col(f"`{order}`").cast("long").alias("id")), rows_per_range)
     kept = [c for c in frame.columns if c not in {f"next_{x}" for x in columns}]
-    given = frame.select(packed(kept), F.col(f"`{order}`").cast("long").alias("_id"), *(F.col(f"`{c}`").alias(f"_value{i}") for i, c in enumerate(columns)))
+    given = frame.select(packed(frame.columns), F.col(f"`{order}`").cast("long").alias("_id"))
+    values = unpacked(columns)
     placed = given.withColumn("_range", _range_of(F.col("_id"), ends))
     if ends:
         is_end = F.get(_array(ends, "bigint"), F.col("_range")) == F.col("_id")
@@ -56,6 +57,6 @@ def with_following(frame: DataFrame, order: str, columns: list[str], rows_per_ra
     else:
         homes = F.array("_range")
     copied = placed.select("*", F.posexplode(homes).alias("_copy", "_part")).drop("_range")
-    along = Window.partitionBy("_part").orderBy("_copy", F.desc_nulls_last("_id"), *(f"_value{i}" for i in range(len(columns))))
-    found = copied.select("_given", "_copy", *(F.lead(f"_value{i}").over(along).alias(f"_next{i}") for i in range(len(columns))))
+    along = Window.partitionBy("_part").orderBy("_copy", F.desc_nulls_last("_id"), *values)
+    found = copied.select("_given", "_copy", *(F.lead(value).over(along).alias(f"_next{i}") for i, value in enumerate(values)))
     return found.where("_copy = 0").select(*unpacked(kept), *(F.col(f"_next{i}").alias(f"next_{c}") for i, c in enumerate(columns)))
