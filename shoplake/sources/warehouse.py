@@ -1,9 +1,14 @@
 """Warehouse tables: Parquet folders under one root, with append and safe replace.
 
-Every table is a folder `<root>/<name>`. Appends add files in one write (one
-commit); a replace writes a staging folder, moves the old table aside, moves the
-staging folder in, and only then deletes the old copy, restoring it if any step
-fails. The root lies in the shared folder the cluster names for checkpoints, so
+A table is a folder `<root>/<name>` until it is first replaced, and then the
+newest folder of `<root>/_versions/<name>`. Appends add files in one write (one
+commit). A replace writes a staging folder and makes it the newest version by one
+move, so readers find the old table or the new one at any time. The version
+before stays for readers that began earlier, until the next replace.
+
+Only what the same `Warehouse` object wrote is ever deleted; what earlier runs
+wrote stays, under `_versions` or `_old_...`, for the warehouse's owner to remove.
+The root lies in the shared folder the cluster names for checkpoints, so
 executors on any machine see the same tables.
 """
 
@@ -28,6 +33,8 @@ class Warehouse:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(self._conf)
+        self._made: set[str] = set()  # tables, versions and partitions that this object wrote, by path
+        self._before: dict[str, str] = {}  # the version before the newest one of each table
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str, root: str | None = None) -> "Warehouse":
@@ -42,8 +49,9 @@ class Warehouse:
     def restore_backups(self) -> None:
         """Move back what a run that stopped within a swap had moved aside.
 
-        A table or partition is restored only where nothing has taken its place;
-        what is left of the backup is set aside under another name.
+        A partition is restored only where nothing has taken its place; what is
+        left of the backup is set aside under another name. So is a whole table,
+        as earlier releases moved tables aside to replace them.
         """
         root = self._Path(self.root)
         for found in self._fs.listStatus(root) if self._fs.exists(root) else []:
@@ -64,18 +72,26 @@ class Warehouse:
             self._rename(backup, f"_old{backup}")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Where a table, or a part of one (`table/column=value`), is now."""
+        table, *part = name.split("/", 1)
+        versions = self._versions(table)
+        return "/".join([self.root, *(["_versions", table, versions[-1]] if versions else [table]), *part])
+
+    def _versions(self, table: str) -> list[str]:
+        """Names of the versions that replaced a table, oldest first."""
+        return [] if table.startswith("_") else sorted(self._folders(f"_versions/{table}"))
+
+    def _folders(self, name: str = "") -> list[str]:
+        """Names of the folders inside `<root>/<name>`."""
+        inside = self._Path(f"{self.root}/{name}")
+        return [s.getPath().getName() for s in self._fs.listStatus(inside) if s.isDirectory()] if self._fs.exists(inside) else []
 
     def exists(self, name: str) -> bool:
         return bool(self._fs.exists(self._Path(self.path(name))))
 
     def tables(self) -> list[str]:
         """Names of the tables present, sorted."""
-        root = self._Path(self.root)
-        if not self._fs.exists(root):
-            return []
-        names = [s.getPath().getName() for s in self._fs.listStatus(root) if s.isDirectory()]
-        return sorted(n for n in names if not n.startswith(("_", ".")))
+        return sorted({n for n in self._folders() if not n.startswith(("_", "."))} | set(self._folders("_versions")))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -88,6 +104,7 @@ class Warehouse:
         if self.exists(name):
             return False
         self.spark.createDataFrame([], schema).write.parquet(self.path(name))
+        self._made.add(self.path(name))
         return True
 
     def stage(self, df: DataFrame, *columns: str) -> str:
@@ -106,6 +123,7 @@ class Warehouse:
         if self.exists(name):
             raise FileExistsError(f"table {name} already exists")
         self.move_in(self.stage(df), name)
+        self._made.add(self.path(name))
 
     def append(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> None:
         """Append rows by position, creating the table if absent.
@@ -127,23 +145,18 @@ class Warehouse:
         df.select(*cols).write.mode("append").parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Replace a table with `df` (which may be derived from it) through a staging table.
+        """Replace a table with `df` (which may be derived from it) in one step.
 
-        The old table is kept if writing or swapping fails.
+        The old table stays the current one if writing fails or the run stops.
         """
-        staging, backup = self._scratch("staging", name), self._scratch("backup", name)
-        df.write.mode("errorifexists").parquet(self.path(staging))
-        had_old = self.exists(name)
-        if had_old:
-            self._rename(name, backup)
-        try:
-            self._rename(staging, name)
-        except Exception:
-            if had_old:
-                self._rename(backup, name)
-            raise
-        if had_old:
-            self._delete(backup)
+        older = self._before.pop(name, None)
+        if older in self._made:
+            self._delete(older)
+        staged, versions = self.stage(df), self._versions(name)
+        if self.exists(name):
+            self._before[name] = self.path(name)
+        self.move_in(staged, f"_versions/{name}/{int(versions[-1]) + 1 if versions else 1:09d}")
+        self._made.add(self.path(name))
 
     def replace_partitions(self, name: str, df: DataFrame, column: str, values: list) -> None:
         """Replace the partitions `column` = each of `values` of table `name` with the rows of `df`.
@@ -159,21 +172,28 @@ class Warehouse:
         self._mkdirs(name)
         self._mkdirs(backup)
         moved: list[str] = []
+        placed: list[str] = []
         try:
             for v in values:
                 part = f"{column}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
-                if self._fs.exists(self._Path(self.path(f"{name}/{part}"))):
+                if self.exists(f"{name}/{part}"):
                     self._rename(f"{name}/{part}", f"{backup}/{part}")
                     moved.append(part)
-                if self._fs.exists(self._Path(self.path(f"{staging}/{part}"))):
+                if self.exists(f"{staging}/{part}"):
                     self._rename(f"{staging}/{part}", f"{name}/{part}")
+                    placed.append(part)
         except Exception:
+            for part in placed:
+                self._rename(f"{name}/{part}", f"{staging}/{part}")
             for part in moved:
-                self._delete(f"{name}/{part}")
                 self._rename(f"{backup}/{part}", f"{name}/{part}")
             raise
-        self._delete(backup)
-        self._delete(staging)
+        self._rename(backup, f"_old{backup}")  # from here on nothing is moved back
+        for part in moved:
+            if self.path(f"{name}/{part}") in self._made:
+                self._delete(self.path(f"_old{backup}/{part}"))
+        self._made.update(self.path(f"{name}/{part}") for part in placed)
+        self._delete(self.path(staging))
 
     def _mkdirs(self, name: str) -> None:
         self._fs.mkdirs(self._Path(self.path(name)))
@@ -187,7 +207,5 @@ class Warehouse:
         if not self._fs.rename(self._Path(self.path(src)), self._Path(self.path(dst))):
             raise OSError(f"could not move table {src} to {dst}")
 
-    def _delete(self, name: str) -> None:
-        p = self._Path(self.path(name))
-        if self._fs.exists(p):
-            self._fs.delete(p, True)
+    def _delete(self, path: str) -> None:
+        self._fs.delete(self._Path(path), True)

@@ -144,10 +144,10 @@ def test_file_load_stopped_at_every_step_loads_each_file_once(spark, tmp_path, m
     assert products() == [2, 4, 5]
 
 
-@pytest.mark.parametrize("swap", ["table", "partition"])
-def test_a_swap_stopped_at_any_step_leaves_the_old_or_the_new_rows(spark, tmp_path, monkeypatch, swap):
+@pytest.mark.parametrize("swap, steps", [("table", 2), ("partition", 4)])
+def test_a_swap_stopped_at_any_step_leaves_the_old_or_the_new_rows(spark, tmp_path, monkeypatch, swap, steps):
     move = Warehouse._rename
-    for stop in range(4):
+    for stop in range(steps):  # before and after each move
         root = f"{tmp_path}/{stop}"
         wh = Warehouse(spark, root)
         spark.createDataFrame([(1, "a")], "x int, day string").write.partitionBy("day").parquet(f"{root}/t")
@@ -165,4 +165,4 @@ def test_a_swap_stopped_at_any_step_leaves_the_old_or_the_new_rows(spark, tmp_pa
             patched.setattr(Warehouse, "_rename", stopped)
             wh.replace("t", new) if swap == "table" else wh.replace_partitions("t", new, "day", ["a"])
         found = [r.x for r in Warehouse.for_run(spark, "any", root).read("t").collect()]
-        assert found == ([2] if stop == 3 else [1])
+        assert found == ([2] if stop == steps - 1 else [1])
