@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from shoplake.llm.words import prepare, read_documents
 
 #: Rows in a block of queries and of candidates, on average.
-QUERY_BLOCK, CANDIDATE_BLOCK = 8192, 16384
+QUERY_BLOCK, CANDIDATE_BLOCK = 32768, 16384
+#: Most tasks that share the pairs of blocks; a task takes its pairs one at a time.
+TASKS = 10_000
 _TILE = 512, 4096
 
 
@@ -117,7 +119,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 20, id: str = "v
         q, c, s = zip(*found) if found else ((), (), ())
         return pa.table({"query_id": pa.array(q, pa.int64()), "id": pa.array(c, pa.int64()), "score": pa.array(s, pa.float64())})
 
-    parts = dealt(queries, True).unionByName(dealt(candidates, False)).repartition(max(lefts * rights, 1), "left", "right")
+    parts = dealt(queries, True).unionByName(dealt(candidates, False)).repartition(min(lefts * rights, TASKS), "left", "right")
     found = parts.groupBy("left", "right").applyInArrow(run, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id), "score")
