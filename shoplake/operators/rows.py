@@ -39,6 +39,32 @@ def number_by_position(df: DataFrame, position: str, name: str = "row_id",
     return number_rows(df, [position], [F.floor(F.col(position) / F.lit(rows_per_block))], name)
 
 
+def position_runs(df: DataFrame, position: str) -> list[tuple[int, int]]:
+    """Where each run of positions begins and how many rows it has, in order.
+
+    `position` holds stored values of `monotonically_increasing_id`: they rise by
+    one within each task that wrote rows and jump from task to task.
+    """
+    runs = df.groupBy(F.shiftright(position, 33)).agg(F.min(position).alias("first"), F.count(F.lit(1)).alias("size"))
+    return sorted((r["first"], r["size"]) for r in runs.collect())  # one small row a task
+
+
+def rows_by_position(df: DataFrame, position: str, runs: list[tuple[int, int]], first: int, last: int, name: str = "row_id") -> DataFrame:
+    """The rows with ids `first` to `last` (from 1, without gaps, in the order of `position`), with the id as `name`.
+
+    Only the stored positions are compared, so a scan skips files without such rows.
+    """
+    before, found, row_id = 0, F.lit(False), None
+    for start, size in runs:
+        low, high = max(first, before + 1), min(last, before + size)
+        if low <= high:
+            here = F.col(position).between(start + low - before - 1, start + high - before - 1)
+            found, shifted = found | here, F.col(position) + F.lit(before + 1 - start)
+            row_id = F.when(here, shifted) if row_id is None else row_id.when(here, shifted)
+        before += size
+    return df.where(found).withColumn(name, F.lit(None).cast("long") if row_id is None else row_id)
+
+
 def slice_by_id_range(df: DataFrame, start: int = 1, size: int = 100_000, id_col: str = "row_id") -> DataFrame:
     """Rows whose id lies in [start, start + size)."""
     return df.where((F.col(id_col) >= F.lit(start)) & (F.col(id_col) < F.lit(start + size)))

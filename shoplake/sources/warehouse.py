@@ -125,6 +125,14 @@ class Warehouse:
         self.move_in(self.stage(df), name)
         self._made.add(self.path(name))
 
+    def write_parts(self, name: str, df: DataFrame, column: str, values: list) -> None:
+        """Write new parts `column` = each of `values` of a table in one job; they appear one after another, each complete."""
+        staged = self.stage(df, column)
+        for v in values:
+            self.move_in(f"{staged}/{column}={v}", f"{name}/{column}={v}")
+            self._made.add(self.path(f"{name}/{column}={v}"))
+        self._delete(self.path(staged))
+
     def append(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> None:
         """Append rows by position, creating the table if absent.
 

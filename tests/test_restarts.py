@@ -68,6 +68,18 @@ def test_paged_fuse_resumes_after_last_page(spark, data_root):
     assert final == rowset(build.fuse_customers(spark, source))
 
 
+def test_neighbouring_pages_share_their_jobs(spark, data_root):
+    source, root = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh"
+    spark.sparkContext.setJobGroup("pages", "many small pages")
+    found = build.paged_fuse_customers(spark, source, page_size=50, root=root)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("pages"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    sizes = [r["count"] for r in spark.read.parquet(f"{root}/customers").groupBy("page").count().orderBy("page").collect()]
+    assert set(sizes[:-1]) == {50} and 1 <= sizes[-1] <= 50 and sum(sizes) == found.count()
+    assert jobs < len(sizes)
+    assert rowset(found) == rowset(build.fused_events(spark, source))
+
+
 def test_month_merge_resumes_after_last_month(spark, data_root):
     source = f"{data_root}/sf0.001"
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh"
