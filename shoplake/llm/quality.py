@@ -4,7 +4,8 @@ Features describe form, not content: how often each kind of character follows
 each other kind, and how often a word repeats the one before. Pairs of a good
 and a bad document give preferences; logistic loss on their feature differences
 gives weights, and the weighted sum of a document's features is its strength.
-The threshold is the quantile of strengths at the share of bad documents.
+The threshold is the quantile of strengths at the share of bad documents. Every
+labelled document takes part in pairs and in the threshold.
 """
 
 from __future__ import annotations
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.bpe import lists
 from shoplake.llm.words import add_columns, free_name, prepare, read_documents, word_hashes, utf8
+from shoplake.session import cut_lineage
 
-#: Labelled documents the model is fitted to, at most; they are drawn by a hash of their ids.
-SAMPLE = 20_000
-#: Preference pairs drawn from the sample.
-PAIRS = 40_000
+#: Labelled documents, about, among which pairs are made: a few MB of features.
+GROUP = 2_000
+#: Documents of the rarer label in each group, about; the same ones meet several groups where there are fewer.
+RARER = 50
+#: Values around the threshold are searched within this share of all strengths.
+SHARE = 1e-4
 
 _GROUPS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n", ".,", "'\"-", "!?", "|", "()[]{}<>", "#$%&*@^~", ":;/\\_=+`")
 _KIND = np.zeros(256, np.uint8)
@@ -63,38 +67,93 @@ class QualityModel:
         return 1 / (1 + np.exp(self.threshold - text_features(texts).astype(float) @ self.weights))
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, ridge: float = 1.0, seed: int = 3) -> QualityModel:
-    """Fit to labelled documents; without a pair of a good and a bad one every document scores 0.5."""
-    weights = np.zeros(features.shape[1])
-    if good.all() or not good.any():
-        return QualityModel(weights, 0.0)
-    draw = np.random.default_rng(seed)
-    better, worse = (draw.choice(np.flatnonzero(x), PAIRS) for x in (good, ~good))
-    ahead = features[better].astype(float) - features[worse]
-    for _ in range(12):  # Newton's method on the logistic loss
-        lost = 1 / (1 + np.exp(np.clip(ahead @ weights, -50, 50)))
-        slope = ahead.T @ lost - ridge * weights
-        bend = (ahead * (lost * (1 - lost))[:, None]).T @ ahead + ridge * np.eye(len(weights))
-        weights += np.linalg.solve(bend, slope)
-    ranked = np.sort(features @ weights)
-    n_bad = int((~good).sum())
-    return QualityModel(weights, float(ranked[n_bad - 1 : n_bad + 1].mean()))
+def preferences(features: np.ndarray, good: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """How far a good document is ahead of a bad one in each feature, for pairs that hold every document at least once."""
+    ranked = np.argsort(order, kind="stable")
+    better, worse = ranked[good[ranked]], ranked[~good[ranked]]
+    pairs = max(len(better), len(worse)) if len(better) and len(worse) else 0
+    return features[np.resize(better, pairs)] - features[np.resize(worse, pairs)]
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return flat.flatten().to_numpy(zero_copy_only=False).reshape(-1, N_FEATURES)
+
+
+def _pairs_of_group(group: pa.Table) -> pa.Table:
+    ahead = preferences(_matrix(group["features"]), group["good"].to_numpy(), group["order"].to_numpy())
+    return pa.table({"ahead": lists(list(ahead), np.float32)})
+
+
+def all_preferences(told: DataFrame, n_good: int, n_bad: int) -> DataFrame:
+    """ahead: the feature differences of pairs that hold every row of `told` (id, good, features)."""
+    groups = max(1, (n_good + n_bad) // GROUP)
+    copies = min(groups, max(1, round(RARER * groups / min(n_good, n_bad))))
+    order = F.xxhash64("id", "features")
+    meets = F.when(F.col("good") == F.lit(n_good <= n_bad), F.lit(copies)).otherwise(F.lit(1))
+    spread = told.select("good", "features", order.alias("order"), F.explode(F.sequence(F.lit(0), meets - 1)).alias("copy"))
+    placed = spread.withColumn("group", F.pmod(F.col("order") + F.col("copy"), F.lit(groups))).drop("copy")
+    return placed.groupBy("group").applyInArrow(_pairs_of_group, "ahead array<float>")
+
+
+def _summed(pairs: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slope and bend of the logistic loss over all pairs; each task returns one row of sums."""
+    def sums(batches):
+        slope, bend = np.zeros(N_FEATURES), np.zeros((N_FEATURES, N_FEATURES))
+        for batch in batches:
+            ahead = _matrix(batch["ahead"]).astype(float)
+            lost = 1 / (1 + np.exp(np.clip(ahead @ weights, -50, 50)))
+            slope += ahead.T @ lost
+            bend += (ahead * (lost * (1 - lost))[:, None]).T @ ahead
+        yield pa.record_batch({"at": pa.array(np.arange(N_FEATURES), pa.int32()), "sums": lists(list(np.column_stack([slope, bend])), np.float64)})
+
+    parts = pairs.mapInArrow(sums, "at int, sums array<double>").select("at", F.posexplode("sums").alias("column", "value"))
+    total = parts.groupBy("at", "column").agg(F.sum("value").alias("value")).toArrow().sort_by([("at", "ascending"), ("column", "ascending")])
+    found = total["value"].to_numpy().reshape(N_FEATURES, N_FEATURES + 1)
+    return found[:, 0], found[:, 1:]
+
+
+def fit_weights(pairs: DataFrame, ridge: float = 1.0) -> np.ndarray:
+    """Weights by Newton's method on the logistic loss of all pairs."""
+    weights = np.zeros(N_FEATURES)
+    for _ in range(12):
+        slope, bend = _summed(pairs, weights)
+        step = np.linalg.solve(bend + ridge * np.eye(N_FEATURES), slope - ridge * weights)
+        weights += step
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights
+
+
+def middle_at(values: DataFrame, rank: int, n: int) -> float:
+    """The mean of the values with ranks `rank` and `rank` + 1 (from 1) of the `n` values in the column `value`."""
+    near = [min(1.0, max(0.0, rank / n + way * SHARE)) for way in (-1, 1)]
+    low, high = values.agg(F.percentile_approx("value", near, int(4 / SHARE))).first()[0]
+    before = values.where(F.col("value") < low).count()
+    # Equal texts have equal values, so these are counted and not listed one by one.
+    inside = values.where(F.col("value").between(low, high)).groupBy("value").count().orderBy("value").toArrow()
+    ends = before + np.cumsum(inside["count"].to_numpy())
+    at = np.searchsorted(ends, [rank, min(rank + 1, n)])
+    return float(inside["value"].to_numpy()[at].mean())
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
-    """Fit to the documents that `labels` marks as good (1) or bad (0).
+    """Fit to all documents that `labels` marks as good (1) or bad (0).
 
-    Of more than SAMPLE labels, those with the smallest hashes of their ids are
-    taken. Labels that are null or name no document do not count.
+    Labels that are null or name no document do not count. Without a pair of a
+    good and a bad document every text scores 0.5.
     """
     prepare(documents.sparkSession)
-    drawn = labels.where(F.col(f"`{id}`").isNotNull()).select(F.col(f"`{id}`").alias("id"), (F.col(f"`{label}`") == 1).alias("good")).dropna()
-    drawn = drawn.orderBy(F.xxhash64("id"), "id", "good").limit(SAMPLE)
-    texts = documents.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text")).join(F.broadcast(drawn), "id")
-    told = add_columns(texts, {"features": "array<float>"}, lambda x: (lists(list(text_features(x)), np.float32),), ["text"])
-    rows = told.select("id", "good", "features").toArrow().sort_by([("id", "ascending"), ("good", "ascending")])
-    features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
-    return fit_preferences(features, rows["good"].to_numpy())
+    marks = labels.where(F.col(f"`{id}`").isNotNull()).select(F.col(f"`{id}`").alias("id"), (F.col(f"`{label}`") == 1).alias("good")).dropna()
+    texts = documents.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text")).join(marks, "id")
+    features = add_columns(texts, {"features": "array<float>"}, lambda x: (lists(list(text_features(x)), np.float32),), ["text"])
+    told = cut_lineage(features.select("id", "good", "features"), "labelled-features")
+    n, n_good = told.agg(F.count(F.lit(1)), F.count_if("good")).first()
+    if n_good in (0, n):
+        return QualityModel(np.zeros(N_FEATURES), 0.0)
+    weights = fit_weights(cut_lineage(all_preferences(told, n_good, n - n_good), "preferences"))
+    strengths = add_columns(told.select("features"), {"value": "double"}, lambda x: (pa.array(_matrix(x).astype(float) @ weights),), ["features"])
+    return QualityModel(weights, middle_at(cut_lineage(strengths.select("value"), "strengths"), n - n_good, n))
 
 
 def score_quality(frame: DataFrame, model: QualityModel, text: str = "text", score: str = "quality_score") -> DataFrame:
