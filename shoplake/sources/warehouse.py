@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.session import checkpoint_dir, configure
+from shoplake.session import checkpoint_dir, configure_tables
 
 
 class Warehouse:
     """A set of named Parquet tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = configure(spark)
+        self.spark = configure_tables(spark)
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path

@@ -18,6 +18,17 @@ def test_repeat_removal_has_one_exchange_and_no_python(spark):
     assert "Python" not in p and "ArrowEval" not in p
 
 
+def test_merges_shuffle_event_rows_once(spark):
+    late = spark.createDataFrame([], EVENT).selectExpr("'a' AS entry", "*")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = [plan(dedup.remove_repeat_events(spark.createDataFrame([], EVENT), ties=["price"], by_time=True)), plan(dedup.late_repeats(late, "entry"))]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert [p.count("Exchange") for p in found] == [1, 1]
+    assert "Exchange rangepartitioning" in found[0]
+
+
 def test_best_item_aggregates_before_the_shuffle(spark):
     p = plan(items.best_item_per_product(spark.createDataFrame([], CATALOG_ROW)))
     assert "partial_min" in p
