@@ -29,6 +29,16 @@ def test_merges_shuffle_event_rows_once(spark):
     assert "Exchange rangepartitioning" in found[0]
 
 
+def test_rows_of_a_visit_are_shuffled_together(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = plan(dedup.remove_repeat_events(spark.createDataFrame([], EVENT), ties=["price"]))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    keys = found.split("Exchange hashpartitioning(")[1].split(")")[0]
+    assert [k.split("#")[0].strip() for k in keys.split(",")][:3] == ["user_id", "user_session", "_b"]
+
+
 def test_best_item_aggregates_before_the_shuffle(spark):
     p = plan(items.best_item_per_product(spark.createDataFrame([], CATALOG_ROW)))
     assert "partial_min" in p
