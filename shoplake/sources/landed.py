@@ -19,6 +19,8 @@ from shoplake.session import cut_lineage
 
 # Lines per scan block: bounds the rows any one task sorts when splitting records.
 LINES_PER_BLOCK = 1 << 16
+# Lines of records with line breaks whose numbers are broadcast, at most: about 100 bytes each.
+BROADCAST_LINES = 1_000_000
 
 # Column layout of the two landed file kinds: (name, kind) in file order.
 EVENT_FIELDS = [
@@ -141,6 +143,27 @@ def split_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK, open
     return single.unionByName(multi)
 
 
+def join_broken_lines(lines: DataFrame) -> DataFrame:
+    """Group physical lines into CSV records, without a shuffle of records that have one line.
+
+    For files that hold each line once, close every quote and have a bounded size,
+    such as exported ones. Columns as in `split_records`. Only the numbers of lines
+    with an odd number of quotes, at which texts with line breaks begin and end, are sorted.
+    """
+    ends = lines.where(csvtext.quote_parity(F.col("line")) == 1).select("path", "line_no")
+    in_file = Window.partitionBy("path").orderBy("line_no")
+    spans = ends.select("path", F.col("line_no").alias("first"), F.lead("line_no").over(in_file).alias("last"), (F.row_number().over(in_file) % 2 == 1).alias("opens"))
+    of_record = F.explode(F.sequence("first", F.coalesce("last", "first"))).alias("line_no")
+    inner = cut_lineage(spans.where("opens").select("path", "first", F.col("last").isNotNull().alias("closed"), of_record), "broken-lines")
+    if inner.count() <= BROADCAST_LINES:
+        inner = F.broadcast(inner)
+    whole = lines.join(inner, ["path", "line_no"], "left_anti").select(
+        "path", "line_no", F.col("line").alias("text"), F.lit(1).cast("long").alias("n_lines"), F.lit(True).alias("closed"))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    joined = lines.join(inner, ["path", "line_no"]).groupBy("path", "first", "closed").agg(parts.alias("parts"), F.count(F.lit(1)).alias("n_lines"))
+    return whole.unionByName(joined.select("path", F.col("first").alias("line_no"), F.array_join("parts.line", "\n").alias("text"), "n_lines", "closed"))
+
+
 def check_records(records: DataFrame, fields: list[tuple[str, str]], materialize: bool = True) -> DataFrame:
     """Decode and type-check data records (the header record at line 1 is dropped).
 

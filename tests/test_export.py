@@ -1,11 +1,13 @@
 """Exported CSV files give back every value exactly."""
 
 import datetime as dt
+import re
 from collections import Counter
 from decimal import Decimal
 
 from shoplake.plans import build, export
 from shoplake.schemas import FUSED
+from shoplake.sources import landed
 
 # Made-up texts that CSV writers and readers like to change.
 TEXTS = [None, "", " ", " a ", "\t", '"', '""', 'a"b', "a,b", ",", "\\", '\\"', "a\\", "x\ny", "x\ry", "x\r\ny", "\n", "\r", "é漢", "NULL", "\x01", "#c", "'"]
@@ -34,3 +36,15 @@ def test_export_holds_the_enriched_table(spark, data_root):
     folder = f"{data_root}/sf0.001"
     found = export.export_customers_to_csv(spark, folder).drop("month").collect()
     assert Counter(found) == Counter(build.fused_events(spark, folder).collect())
+
+
+def test_only_records_with_line_breaks_are_shuffled(spark, tmp_path, monkeypatch):
+    rows = [(None, "view", i, None, i, "a\nb" if i == 3 else "a", None, None, None) for i in range(9)]  # made-up events
+    export.write_monthly_csv(spark.createDataFrame(rows, FUSED), f"{tmp_path}/out")
+    copied, cut = [], landed.cut_lineage
+    monkeypatch.setattr(landed, "cut_lineage", lambda df, tag: copied.extend(df.columns) or cut(df, tag))
+    found = export.read_monthly_csv(spark, f"{tmp_path}/out")
+    assert not {"line", "text"} & set(copied)
+    keys = set(re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", found._jdf.queryExecution().executedPlan().toString())))
+    assert keys <= {"path", "path, first, closed"}
+    assert Counter(tuple(r)[1:] for r in found.collect()) == Counter(rows)
