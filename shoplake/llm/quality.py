@@ -145,9 +145,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id: str = "doc_id", tex
     """
     prepare(documents.sparkSession)
     marks = labels.where(F.col(f"`{id}`").isNotNull()).select(F.col(f"`{id}`").alias("id"), (F.col(f"`{label}`") == 1).alias("good")).dropna()
-    texts = documents.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text")).join(marks, "id")
+    texts = documents.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"))
     features = add_columns(texts, {"features": "array<float>"}, lambda x: (lists(list(text_features(x)), np.float32),), ["text"])
-    told = cut_lineage(features.select("id", "good", "features"), "labelled-features")
+    # Labels grow with the documents, so both are shuffled; features are far smaller than texts.
+    told = cut_lineage(features.select("id", "features").join(marks.hint("merge"), "id").select("id", "good", "features"), "labelled-features")
     n, n_good = told.agg(F.count(F.lit(1)), F.count_if("good")).first()
     if n_good in (0, n):
         return QualityModel(np.zeros(N_FEATURES), 0.0)
