@@ -1,10 +1,13 @@
 """Session ids travel in a short form and come back as they were."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from shoplake.functions.uuid import packed_text, unpacked_text
 from shoplake.operators import enrich
-from shoplake.schemas import EVENT, ITEM
+from shoplake.plans import build
+from shoplake.schemas import CATALOG_ROW, EVENT, ITEM
 from tests.test_plans import plan
 
 # Made-up session ids: canonical ones, other spellings, and texts as long as a packed id.
@@ -30,3 +33,26 @@ def test_events_are_joined_with_short_sessions(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Exchange" in found and "unhex" in found[found.index("Exchange"):] and "hex(" in found[:found.index("Exchange")]
+
+
+def test_kept_events_are_enriched_with_short_sessions(spark):
+    """Session ids are shortened before the first shuffle of events and written out after the last."""
+    events, items = spark.createDataFrame([], EVENT), spark.createDataFrame([], CATALOG_ROW)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = plan(build.fused_kept(events, items))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    above_window, below_window = found.split("Window", 1)
+    assert "Exchange" in above_window and "unhex" not in above_window
+    assert "unhex" in below_window[below_window.index("Exchange"):] and "hex(" in above_window[:above_window.index("Exchange")]
+
+
+def test_kept_events_get_their_sessions_back(spark):
+    start = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(start + dt.timedelta(milliseconds=600 * i), "view", 1, None, 7, s) for s in SESSIONS for i in range(2)]
+    catalog = spark.createDataFrame([(1, 1, 5, "a.b", "x")], CATALOG_ROW)
+    found = build.fused_kept(spark.createDataFrame(rows, EVENT), catalog).collect()
+    assert sorted(map(repr, (tuple(r)[5:] for r in found))) == sorted(repr((s, 5, "a.b", "x")) for s in SESSIONS)
