@@ -12,11 +12,13 @@ can still turn a stored row into a repeat.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.names import in_month_union
+from shoplake.functions.uuid import packed_text, unpacked_text
 from shoplake.operators import dedup, rows
 from shoplake.plans import analytics, build, loading
 from shoplake.schemas import EVENT_COLUMNS, FUSED_COLUMNS
@@ -83,25 +85,32 @@ def stream_events_per_minute(spark: SparkSession, folder: str, root: str | None
         F.sum("events").cast("long").alias("events"))
 
 
-def _merge_stream(spark: SparkSession, folder: str, job: str, catalog: DataFrame | None,
-                  with_sessions: bool = False, root: str | None = None) -> Warehouse:
+def _merge_stream(spark: SparkSession, folder: str, job: str, catalog: DataFrame | None, root: str | None = None) -> Warehouse:
     wh = Warehouse.for_run(spark, job, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        days = build.merge_new_rows(wh, str(batch_id), batch, catalog)
-        if with_sessions and days:
-            _update_session_days(wh, days)
+        build.merge_new_rows(wh, str(batch_id), batch, catalog)
         batch.unpersist()
 
     run_to_end(_month_rows(table_stream(spark, folder, "shop_events")), wh, job, handle)
     return wh
 
 
-def _update_session_days(wh: Warehouse, days: list) -> None:
-    """Replace the totals that sessions have on the given days; other days are not read."""
-    kept = build.stored_customers(wh, build.EVENT).where(build.on_days(days))
-    wh.replace_partitions("session_days", analytics.session_summary_of(kept, "day"), "day", days)
+def _with_short_sessions(rows_: DataFrame, totals: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Totals of rows, computed with session ids in their short form."""
+    found = totals(rows_.withColumn("user_session", packed_text(F.col("user_session"))))
+    return found.withColumn("user_session", unpacked_text(F.col("user_session")))
+
+
+def _update_session_days(wh: Warehouse, raw: DataFrame, days: list) -> None:
+    """Replace the totals that sessions have on the given days, from the kept ones of their raw rows; other days are not read."""
+    def totals(near: DataFrame) -> DataFrame:
+        kept = dedup.remove_repeat_events(near.select(*EVENT_COLUMNS), ties=["price"], by_day_of="user_session")
+        return analytics.session_summary_of(kept.where(build.on_days(days)), "day")
+
+    of_sessions = build.rows_near(raw, days).where(F.col("user_session").isNotNull())
+    wh.replace_partitions("session_days", _with_short_sessions(of_sessions, totals), "day", days)
 
 
 def stream_remove_repeat_events(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -124,11 +133,20 @@ def stream_fuse_events(spark: SparkSession, folder: str, root: str | None = None
 
 def stream_session_totals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Per-session totals, updated when a session's kept rows change."""
-    wh = _merge_stream(spark, folder, "stream_session_totals", None, with_sessions=True, root=root)
+    wh = Warehouse.for_run(spark, "stream_session_totals", root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        raw, days = build.store_raw_rows(wh, str(batch_id), batch), build.days_to_rebuild(batch)
+        if days:
+            _update_session_days(wh, raw, days)
+        batch.unpersist()
+
+    run_to_end(_month_rows(table_stream(spark, folder, "shop_events")), wh, "stream_session_totals", handle)
     nothing = analytics.session_summary_of(spark.createDataFrame([], build.EVENT))
     if not wh.exists("session_days"):
         return nothing
-    return analytics.merged_sessions(spark.read.schema(nothing.schema).parquet(wh.path("session_days")))
+    return _with_short_sessions(spark.read.schema(nothing.schema).parquet(wh.path("session_days")), analytics.merged_sessions)
 
 
 def _record_batch_files(wh: Warehouse, batch_id: int, report: list[tuple[str, str, str, int]]) -> None:

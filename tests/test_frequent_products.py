@@ -5,8 +5,8 @@ import datetime as dt
 import pytest
 
 from shoplake.operators import dedup, enrich, items
-from shoplake.plans import build
-from shoplake.schemas import CATALOG_ROW, EVENT, FUSED_COLUMNS
+from shoplake.plans import analytics, build
+from shoplake.schemas import CATALOG_ROW, EVENT, EVENT_COLUMNS, FUSED_COLUMNS
 from tests.test_plans import plan
 
 START = dt.datetime(2023, 1, 1, 23, 59, 50, tzinfo=dt.timezone.utc)
@@ -50,3 +50,15 @@ def test_events_of_frequent_products_stay_where_they_are(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Exchange" not in found[:found.index("BroadcastExchange")] and "BroadcastHashJoin" in found
+
+
+def test_totals_by_session_and_day_take_one_shuffle(spark):
+    events = spark.createDataFrame([*ROWS, event(9.5, 9), event(10.2, 9)], EVENT)  # the last one is a repeat after midnight
+    kept = dedup.remove_repeat_events(events, ties=["price"], by_day_of="user_session")
+    assert sorted(map(repr, kept.select(*EVENT_COLUMNS).collect())) == sorted(map(repr, dedup.kept_events(events).collect()))
+    assert kept.where("NOT day <=> to_date(event_time)").count() == 0
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert plan(analytics.session_summary_of(kept, "day")).count("Exchange") == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
