@@ -28,7 +28,7 @@ def test_frequent_products_have_their_share_of_events(spark):
     assert enrich.frequent_products(events.limit(0)).collect() == []
 
 
-@pytest.mark.parametrize("fuse", [build.fused_by_time])
+@pytest.mark.parametrize("fuse", [build.fused_kept, build.fused_by_time])
 @pytest.mark.parametrize("one_in", [1, 3, 1_000])
 def test_rows_are_the_same_whatever_is_frequent(spark, monkeypatch, fuse, one_in):
     find = enrich.frequent_products
